@@ -211,3 +211,36 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], GOLD_SCHEMA)
     result = gold_pipeline(spark, silver, f"{out}/gold")
     return spark.table(result["gold"])
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views by name) --------
+
+_RETRYABLE_SQL = "coalesce(({e}).kind IN ('connection_error', 'timeout') OR (({e}).kind = 'http_error' AND ({e}).status >= 500), false)"
+
+FETCH_WITH_RETRY_SQL = f"""
+WITH listed AS (
+  SELECT feed_id, page_no,
+         list(struct_pack(kind := reply_kind, status := http_status, ms := latency_ms) ORDER BY attempt_no) AS r
+  FROM (SELECT DISTINCT feed_id, page_no, attempt_no, reply_kind, http_status, latency_ms
+        FROM feed_replies WHERE attempt_no <= 3)
+  GROUP BY 1, 2),
+by_attempt AS (
+  SELECT feed_id, page_no, [r[least(1, len(r))], r[least(2, len(r))], r[least(3, len(r))]] AS x FROM listed),
+counted AS (
+  SELECT *, CASE WHEN NOT {_RETRYABLE_SQL.format(e="x[1]")} THEN 1
+                 WHEN NOT {_RETRYABLE_SQL.format(e="x[2]")} THEN 2 ELSE 3 END AS attempts
+  FROM by_attempt)
+SELECT feed_id, page_no, attempts::INT AS attempts,
+       CASE WHEN x[attempts].kind = 'ok' THEN 'ok' ELSE 'failed' END AS outcome,
+       x[attempts].kind AS last_reply_kind, x[attempts].status::INT AS http_status,
+       (2 * (pow(2, attempts - 1) - 1))::INT AS sleep_seconds,
+       (list_sum([coalesce(e.ms, 0) for e in x[1:attempts]]) + 1000 * (2 * (pow(2, attempts - 1) - 1)))::BIGINT AS wait_ms
+FROM counted
+"""
+
+DEDUPE_LANDED_PAGES_SQL = """
+SELECT feed_id, page_no, page_offset, page_limit, landed_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, page_no ORDER BY landed_at DESC, body DESC) AS rn
+  FROM landed_pages)
+WHERE rn = 1
+"""

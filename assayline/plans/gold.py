@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators import analytics, joins, quality, sinks
 from assayline.operators.ordering import with_position
-from assayline.plans.silver import STATUS, gold_rows, reconcile
+from assayline.plans.silver import GOLD_ROWS_SQL, STATUS, gold_rows, reconcile
 from assayline.functions.measures import presence_label
 from assayline.sources.tables import read_silver, read_table
 from assayline.sources.workspace import run_dir, run_table_name
@@ -115,3 +115,50 @@ def gold_pipeline(spark: SparkSession, silver: DataFrame, out: str) -> dict:
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     result = gold_pipeline(spark, read_silver(spark, data_dir), run_dir(spark, "build_gold"))
     return spark.table(result["gold"])
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views by name) --------
+
+GOLD_SQL = f"""(SELECT assay_id, target_id,
+       coalesce(list_sort(list(molecule_id) FILTER (WHERE molecule_id IS NOT NULL)), []) AS molecule_ids,
+       count(DISTINCT molecule_id)::BIGINT AS count_distinct_mol_id,
+       avg(standard_value) AS avg_standard_value
+FROM {GOLD_ROWS_SQL} GROUP BY 1, 2)"""
+
+BUILD_GOLD_SQL = f"SELECT * FROM {GOLD_SQL}"
+
+CHECK_GRAIN_SQL = f"""
+SELECT count(*)::BIGINT AS rows, (SELECT count(*) FROM (SELECT DISTINCT assay_id, target_id FROM {GOLD_SQL}))::BIGINT AS distinct_pairs,
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT assay_id, target_id FROM {GOLD_SQL})) AS passed
+FROM {GOLD_SQL}
+"""
+
+CHECK_GOLD_COUNTS_SQL = f"""
+SELECT 'count_null_or_negative' AS "check",
+       count_if(count_distinct_mol_id IS NULL OR count_distinct_mol_id < 0)::BIGINT AS violations FROM {GOLD_SQL}
+"""
+
+CHECK_GOLD_AVERAGES_SQL = f"""
+SELECT 'average_null_or_not_positive' AS "check",
+       count_if(avg_standard_value IS NULL OR avg_standard_value <= 0)::BIGINT AS violations FROM {GOLD_SQL}
+"""
+
+GOLD_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY avg_standard_value ASC, assay_id ASC NULLS FIRST, target_id ASC NULLS FIRST)::INT
+         AS position, *
+FROM {GOLD_SQL}
+"""
+
+GOLD_WITH_TARGETS_SQL = f"""
+SELECT g.*, t.pref_name, t.target_type, t.organism FROM {GOLD_SQL} g LEFT JOIN targets t ON g.target_id = t.target_id
+"""
+
+GOLD_EXCLUSIONS_SQL = """
+SELECT reason, standard_units, count(*)::BIGINT AS rows FROM (
+  SELECT standard_units, CASE WHEN standard_type <> 'IC50' THEN 'padded_type'
+                              WHEN standard_value IS NULL THEN 'missing_value'
+                              WHEN standard_units IS DISTINCT FROM 'nM' THEN 'other_units' END AS reason
+  FROM silver_history
+  WHERE snapshot_version = (SELECT max(snapshot_version) FROM silver_history) AND trim(standard_type) = 'IC50')
+WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -201,3 +201,148 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     except GateFailed as failure:
         log.warning("Silver not written: %s", failure)
         return spark.createDataFrame([], SILVER_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views by name) --------
+
+# A measurement text parsed by the record number rule; {c} is the column.
+NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+    "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) "
+    "WHEN regexp_full_match(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '[+-]?nan') THEN 'NaN'::DOUBLE "
+    "WHEN regexp_full_match(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '-(inf|infinity)') THEN '-Infinity'::DOUBLE "
+    "WHEN regexp_full_match(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '\\+?(inf|infinity)') THEN 'Infinity'::DOUBLE END"
+)
+VALUE_SQL = NUMBER_SQL.format(c="standard_value")
+POTENCY_SQL = NUMBER_SQL.format(c="log_potency")
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in TABLES
+)
+
+TYPE_FREQUENCIES_SQL = """
+SELECT standard_type, rows,
+       row_number() OVER (ORDER BY rows DESC, standard_type ASC NULLS LAST)::INT AS rank
+FROM (SELECT upper(standard_type) AS standard_type, count(*)::BIGINT AS rows
+      FROM activity_records GROUP BY 1)
+"""
+
+KEY_SKEW_COUNTS_SQL = "SELECT target_id, count(*)::BIGINT AS rows FROM activity_records GROUP BY 1"
+
+LOOKUP_JOIN_SQL = """
+SELECT r.activity_id, r.molecule_id, r.target_id, r.assay_id, r.standard_type, r.standard_value,
+       r.standard_units, r.log_potency, r.document_id, t.pref_name, t.target_type, t.organism
+FROM activity_records r JOIN targets t ON r.target_id = t.target_id
+"""
+
+INLINE_LOOKUP_JOIN_SQL = """
+SELECT l.standard_type, l.description, count(*)::BIGINT AS rows
+FROM activity_records r
+JOIN (VALUES ('IC50', 'half maximal inhibitory concentration'), ('KI', 'inhibition constant'),
+             ('EC50', 'half maximal effective concentration'), ('KD', 'dissociation constant'))
+     AS l(standard_type, description) ON upper(r.standard_type) = l.standard_type
+GROUP BY 1, 2
+"""
+
+ASSAY_TARGET_SUMMARY_SQL = f"""
+WITH kept AS (
+  SELECT assay_id, target_id, molecule_id, {VALUE_SQL} AS v FROM activity_records
+  WHERE upper(standard_type) = 'IC50' AND standard_units = 'nM' AND ({VALUE_SQL}) IS NOT NULL)
+SELECT assay_id, target_id,
+       coalesce(list_sort(list(molecule_id) FILTER (WHERE molecule_id IS NOT NULL)), []) AS molecule_ids,
+       count(DISTINCT molecule_id)::BIGINT AS count_distinct_mol_id,
+       avg(v) AS avg_standard_value
+FROM kept GROUP BY 1, 2
+"""
+
+TYPED_MEASUREMENTS_SQL = f"""
+SELECT activity_id, standard_value, {VALUE_SQL} AS value_num,
+       (standard_value IS NOT NULL AND ({VALUE_SQL}) IS NULL) AS value_parse_error,
+       log_potency, {POTENCY_SQL} AS log_potency_num,
+       (log_potency IS NOT NULL AND ({POTENCY_SQL}) IS NULL) AS log_potency_parse_error
+FROM activity_records
+"""
+
+MEASUREMENT_FLAGS_SQL = f"""
+SELECT activity_id, v IS NULL AS value_missing, v < 0 AS value_negative,
+       (p < 0 OR p > 14) AS potency_out_of_range,
+       (upper(standard_type) = 'IC50' AND v IS NOT NULL AND standard_units = 'nM') AS ic50_nm
+FROM (SELECT *, {VALUE_SQL} AS v, {POTENCY_SQL} AS p FROM activity_records)
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS nulls FROM activity_records" for c in RECORD_FIELDS
+)
+
+CHECK_REQUIRED_SQL = """
+SELECT 'required_ids' AS "check",
+       count_if(activity_id IS NULL OR molecule_id IS NULL OR target_id IS NULL)::BIGINT AS violations
+FROM activity_records
+"""
+
+CHECK_DUPLICATE_KEYS_SQL = """
+SELECT 'duplicate_ids' AS "check", count(*)::BIGINT AS violations
+FROM (SELECT activity_id FROM activity_records GROUP BY 1 HAVING count(*) > 1)
+"""
+
+CHECK_NUMERIC_SQL = f"""
+SELECT 'standard_value' AS column_name,
+       count_if(standard_value IS NOT NULL AND ({VALUE_SQL}) IS NULL)::BIGINT AS violations FROM activity_records
+UNION ALL
+SELECT 'log_potency', count_if(log_potency IS NOT NULL AND ({POTENCY_SQL}) IS NULL)::BIGINT FROM activity_records
+"""
+
+_GATE_COUNTS_SQL = f"""
+SELECT 1 AS check_order, 'value_numeric' AS "check", 'fail' AS severity,
+       count_if(standard_value IS NOT NULL AND ({VALUE_SQL}) IS NULL)::BIGINT AS violations FROM activity_records
+UNION ALL SELECT 2, 'potency_numeric', 'fail',
+       count_if(log_potency IS NOT NULL AND ({POTENCY_SQL}) IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 3, 'required_ids', 'fail',
+       count_if(activity_id IS NULL OR molecule_id IS NULL OR target_id IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 4, 'duplicate_ids', 'fail', count(*)::BIGINT
+       FROM (SELECT activity_id FROM activity_records GROUP BY 1 HAVING count(*) > 1)
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH g AS ({_GATE_COUNTS_SQL})
+SELECT check_order::INT AS check_order, "check", violations, violations = 0 AS passed,
+       coalesce(check_order = (SELECT min(check_order) FROM g WHERE violations > 0), false) AS first_failure
+FROM g
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT "check", severity, violations FROM ({_GATE_COUNTS_SQL})
+UNION ALL SELECT 'null_activity_id', 'warn', count_if(activity_id IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 'null_standard_type', 'warn', count_if(standard_type IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 'null_standard_value', 'warn', count_if(standard_value IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 'null_log_potency', 'warn', count_if(log_potency IS NULL)::BIGINT FROM activity_records
+UNION ALL SELECT 'value_null_or_negative', 'warn', count_if(v IS NULL OR v < 0)::BIGINT
+       FROM (SELECT {VALUE_SQL} AS v FROM activity_records)
+UNION ALL SELECT 'potency_out_of_range', 'warn', count_if(p < 0 OR p > 14)::BIGINT
+       FROM (SELECT {POTENCY_SQL} AS p FROM activity_records)
+"""
+
+DUPLICATE_KEY_ROWS_SQL = """
+SELECT activity_id, count(*)::BIGINT AS rows,
+       count(DISTINCT (molecule_id, target_id, assay_id, standard_type, standard_value, standard_units,
+                       log_potency, document_id))::BIGINT AS variants
+FROM activity_records WHERE activity_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT r.*, CASE
+  WHEN standard_value IS NOT NULL AND ({VALUE_SQL}) IS NULL THEN 'bad_value'
+  WHEN log_potency IS NOT NULL AND ({POTENCY_SQL}) IS NULL THEN 'bad_log_potency'
+  WHEN activity_id IS NULL OR molecule_id IS NULL OR target_id IS NULL THEN 'missing_id'
+  WHEN activity_id IN (SELECT activity_id FROM activity_records WHERE activity_id IS NOT NULL
+                       GROUP BY 1 HAVING count(*) > 1) THEN 'duplicate_id' END AS reason
+FROM activity_records r
+"""
+
+RECORDS_JSON_ROUNDTRIP_SQL = "SELECT * FROM activity_records"
+
+APPROX_HEAVY_TARGETS_SQL = """
+SELECT target_id, count(*)::BIGINT AS est_rows FROM activity_records WHERE target_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.02 * (SELECT count(*) FROM activity_records)
+"""

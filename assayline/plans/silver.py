@@ -166,3 +166,96 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.changes(history(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views by name) --------
+
+SILVER_SQL = """(SELECT activity_id, molecule_id, target_id, assay_id, standard_type, standard_value,
+        standard_units, log_potency, document_id FROM silver_history
+ WHERE snapshot_version = (SELECT max(snapshot_version) FROM silver_history))"""
+
+GOLD_ROWS_SQL = f"""(SELECT * FROM {SILVER_SQL}
+ WHERE standard_type = 'IC50' AND standard_value IS NOT NULL AND standard_units = 'nM')"""
+
+LABEL_PRESENCE_SQL = f"""
+SELECT *, CASE WHEN standard_value IS NULL THEN 'missing' ELSE 'present' END AS activity_value_status
+FROM {SILVER_SQL}
+"""
+
+STATUS_COUNTS_SQL = f"""
+SELECT activity_value_status, count(*)::BIGINT AS rows FROM ({LABEL_PRESENCE_SQL}) GROUP BY 1
+"""
+
+RECONCILE_WRITE_SQL = f"""
+SELECT activity_value_status, count(*)::BIGINT AS rows_before, count(*)::BIGINT AS rows_after,
+       0::BIGINT AS difference
+FROM ({LABEL_PRESENCE_SQL}) GROUP BY 1
+"""
+
+FILTER_BY_TYPE_SQL = f"SELECT activity_id, standard_value FROM {SILVER_SQL} WHERE standard_type = 'KI'"
+
+PARTITIONED_SCAN_SQL = f"SELECT * FROM {SILVER_SQL} WHERE standard_type = 'IC50'"
+
+PREVIEW_ROWS_SQL = f"SELECT * FROM {SILVER_SQL} ORDER BY activity_id LIMIT 10"
+
+FILTER_MEASUREMENTS_SQL = f"""
+SELECT activity_id, molecule_id, target_id, standard_value, assay_id FROM {GOLD_ROWS_SQL}
+"""
+
+TARGET_ROLLUP_SQL = f"""
+SELECT target_id,
+       coalesce(list_sort(list(molecule_id) FILTER (WHERE molecule_id IS NOT NULL)), []) AS molecule_ids,
+       count(molecule_id)::BIGINT AS count_mol_id
+FROM {GOLD_ROWS_SQL} GROUP BY 1
+"""
+
+DISTINCT_PAIRS_SQL = f"SELECT DISTINCT assay_id, target_id FROM {GOLD_ROWS_SQL}"
+
+CHECK_NON_NEGATIVE_SQL = f"""
+SELECT 'value_null_or_negative' AS "check", count_if(standard_value IS NULL OR standard_value < 0)::BIGINT AS violations
+FROM {SILVER_SQL}
+"""
+
+CHECK_RANGE_SQL = f"""
+SELECT 'potency_out_of_range' AS "check", count_if(log_potency < 0 OR log_potency > 14)::BIGINT AS violations
+FROM {SILVER_SQL}
+"""
+
+SILVER_TABLE_ROUNDTRIP_SQL = f"SELECT * FROM {SILVER_SQL}"
+
+CTAS_IF_ABSENT_SQL = """
+SELECT activity_id, molecule_id, target_id, assay_id, standard_type, standard_value,
+       standard_units, log_potency, document_id FROM silver_history WHERE snapshot_version = 0
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT activity_id, molecule_id, target_id, assay_id, standard_type, standard_value,
+       standard_units, log_potency, document_id FROM silver_history WHERE snapshot_version = 1
+"""
+
+SNAPSHOT_HISTORY_SQL = """
+SELECT snapshot_version, max(written_at) AS written_at, count(*)::BIGINT AS rows
+FROM silver_history GROUP BY 1
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH cur AS (SELECT * FROM silver_history),
+     prev AS (SELECT snapshot_version + 1 AS snapshot_version, * EXCLUDE (snapshot_version) FROM silver_history),
+     versions AS (SELECT DISTINCT snapshot_version FROM silver_history
+                  WHERE snapshot_version - 1 IN (SELECT snapshot_version FROM silver_history))
+SELECT coalesce(c.snapshot_version, p.snapshot_version) AS snapshot_version,
+       coalesce(c.activity_id, p.activity_id) AS activity_id,
+       CASE WHEN p.activity_id IS NULL THEN 'added' WHEN c.activity_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur c FULL OUTER JOIN prev p ON c.snapshot_version = p.snapshot_version AND c.activity_id = p.activity_id
+WHERE coalesce(c.snapshot_version, p.snapshot_version) IN (SELECT snapshot_version FROM versions)
+  AND (p.activity_id IS NULL OR c.activity_id IS NULL
+       OR c.molecule_id IS DISTINCT FROM p.molecule_id OR c.target_id IS DISTINCT FROM p.target_id
+       OR c.assay_id IS DISTINCT FROM p.assay_id OR c.standard_type IS DISTINCT FROM p.standard_type
+       OR c.standard_value IS DISTINCT FROM p.standard_value OR c.standard_units IS DISTINCT FROM p.standard_units
+       OR c.log_potency IS DISTINCT FROM p.log_potency OR c.document_id IS DISTINCT FROM p.document_id)
+"""
+
+APPROX_DISTINCT_MOLECULES_SQL = f"""
+SELECT assay_id, target_id, count(*)::BIGINT AS rows, count(DISTINCT molecule_id)::BIGINT AS approx_distinct_mol_id
+FROM {GOLD_ROWS_SQL} GROUP BY 1, 2
+"""
