@@ -87,12 +87,24 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact nulls and a HyperLogLog++ distinct estimate, one pass."""
+def approx_distinct(column: str | Column, lg_k: int = 14) -> Column:
+    """HyperLogLog distinct estimate of a column's non-null values.
+
+    Values are fed as 64-bit hashes, so every value counts (the sketch
+    itself would skip empty text). The sketch is exact while small and has
+    a relative standard error near 1.04 / sqrt(2**lg_k) beyond.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    hashed = F.when(c.isNotNull(), F.xxhash64(c))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k))
+
+
+def approx_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per column: exact nulls and a HyperLogLog distinct estimate, one pass."""
     cols = df.columns
     totals = df.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)],
+        *[approx_distinct(c, lg_k).alias(f"_d{i}") for i, c in enumerate(cols)],
     )
     return totals.select(
         F.explode(
@@ -184,11 +196,11 @@ def target_rollup(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_members(df: DataFrame, keys=("assay_id", "target_id"), member: str = "molecule_id", rsd: float = 0.02) -> DataFrame:
-    """Per group: exact row count and a HyperLogLog++ distinct-member estimate."""
+def approx_distinct_members(df: DataFrame, keys=("assay_id", "target_id"), member: str = "molecule_id", lg_k: int = 12) -> DataFrame:
+    """Per group: exact row count and a HyperLogLog distinct-member estimate."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(member, rsd).cast("long").alias("approx_distinct_mol_id"),
+        approx_distinct(member, lg_k).cast("long").alias("approx_distinct_mol_id"),
     )
 
 
