@@ -16,7 +16,9 @@ from assayline.schemas import MEASURE_FIELDS
 # any case. Surrounding blanks are allowed and stripped first.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)$"
-_EDGE_BLANKS = r"^\s+|\s+$"
+# Whitespace stripped from both ends: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+_BLANKS = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,7 +27,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    return F.btrim(_col(c), F.lit(_BLANKS))
 
 
 def parse_number(c: str | Column) -> Column:
@@ -36,12 +38,12 @@ def parse_number(c: str | Column) -> Column:
     """
     text = strip_blanks(c)
     lower = F.lower(text)
-    return (
-        F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-        .when(lower.rlike(SPECIAL_PATTERN) & lower.endswith("nan"), F.lit(float("nan")))
-        .when(lower.rlike(SPECIAL_PATTERN) & text.startswith("-"), F.lit(float("-inf")))
-        .when(lower.rlike(SPECIAL_PATTERN), F.lit(float("inf")))
+    special = (
+        F.when(lower.endswith("nan"), F.lit(float("nan")))
+        .when(text.startswith("-"), F.lit(float("-inf")))
+        .otherwise(F.lit(float("inf")))
     )
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).when(lower.rlike(SPECIAL_PATTERN), special)
 
 
 def parse_error(c: str | Column) -> Column:

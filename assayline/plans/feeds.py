@@ -163,7 +163,7 @@ def ingest_run(spark: SparkSession, feeds: DataFrame, landed: DataFrame, transpo
     sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable")
     known = spark.read.parquet(f"{out}/usable")
     feed_limits = feeds.groupBy("feed_id").agg(F.max("page_limit").alias("page_limit"))
-    sinks.write_parquet(page_ops.resume_points(feed_limits, landed), f"{out}/resume")
+    sinks.write_parquet(page_ops.resume_from_usable(feed_limits, known), f"{out}/resume")
     resume = spark.read.parquet(f"{out}/resume")
     start = feed_limits.join(resume.where(~F.col("completed")).select("feed_id", F.col("page").alias("cursor")), "feed_id")
     walked = ingest.walk(spark, start, transport, f"{out}/walk", known=known, landed_sink=sink)

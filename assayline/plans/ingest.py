@@ -1,12 +1,13 @@
 """Walking paged feeds in waves, landing pages, resuming after a stop.
 
 A feed's end is only known from its first short page, so pages are
-requested in waves: every open feed asks for its next ``size`` pages at
-once, the wave's results are written to the run folder (each request is
-made exactly once, and the written table cuts the lineage), and feeds that
-reached a short or failed page close. Wave sizes double, so a feed of P
-pages needs about log2(P) waves. Pages requested past a feed's end are never
-reported or landed.
+requested in waves: every open feed asks for its next pages at once, the
+wave's results are written to the run folder (each request is made exactly
+once, and the written table cuts the lineage), and feeds that reached a
+short or failed page close. A feed's next wave covers the pages its
+``page_meta.total_count`` announces, and at least double the last wave, so
+most feeds need two waves and none more than about log2(pages). Pages
+requested past a feed's end are never reported or landed.
 """
 
 from __future__ import annotations
@@ -41,11 +42,11 @@ class FeedWalkError(RuntimeError):
     pass
 
 
-def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None, size: int) -> DataFrame:
+def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) -> DataFrame:
     pages = open_feeds.select(
         "feed_id",
         "page_limit",
-        F.explode(F.sequence(F.col("cursor"), F.col("cursor") + F.lit(size - 1))).alias("page_no"),
+        F.explode(F.sequence(F.col("cursor"), F.col("cursor") + F.col("size") - 1)).alias("page_no"),
     ).withColumn("page_offset", (F.col("page_no") - 1) * F.col("page_limit"))
     if known is not None:
         pages = pages.join(known.select(*PAGE_KEY, F.col("record_count").alias("_known")), PAGE_KEY, "left")
@@ -64,6 +65,7 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None, siz
         F.lit(None).cast("int").alias("http_status"),
         F.col("_known").cast("int").alias("record_count"),
         F.lit(None).cast("string").alias("body"),
+        F.lit(None).cast("long").alias("total_count"),
     )
     requests = pages.where(F.col("_known").isNull()).select(*PAGE_KEY, "page_offset", "page_limit")
     fetched = with_page_parse(transport.fetch(requests))
@@ -82,6 +84,7 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None, siz
         F.col("http_status").cast("int"),
         F.when(ok, F.col("record_count")).cast("int").alias("record_count"),
         F.when(ok, F.col("body")).alias("body"),
+        F.when(ok, F.col("_env.page_meta.total_count")).alias("total_count"),
     )
     resolved = reused.unionByName(requested)
     stops = (F.col("outcome") == F.lit("failed")) | (F.col("record_count") < F.col("page_limit"))
@@ -108,8 +111,9 @@ def walk(
     Returns one row per page up to and including each feed's stop.
     """
     cursor = F.col("cursor") if "cursor" in feeds.columns else F.lit(1)
-    open_feeds = feeds.select("feed_id", "page_limit", cursor.cast("long").alias("cursor"))
-    size = first_wave
+    open_feeds = feeds.select(
+        "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
+    )
     waves_run = 0
     for wave in range(max_waves):
         open_path = f"{work}/open/wave={wave}"
@@ -119,7 +123,7 @@ def walk(
             break
         waves_run += 1
         wave_path = f"{work}/walk/wave={wave}"
-        _resolve_wave(open_feeds, transport, known, size).write.mode("overwrite").parquet(wave_path)
+        _resolve_wave(open_feeds, transport, known).write.mode("overwrite").parquet(wave_path)
         stored = spark.read.parquet(wave_path)
         stop = stored.where("stops").groupBy("feed_id").agg(F.min("page_no").alias("_stop"))
         if landed_sink is not None:
@@ -130,13 +134,24 @@ def walk(
                 .select(*PAGE_KEY, "page_offset", "page_limit", F.localtimestamp().alias("landed_at"), "body")
             )
             new.write.mode("overwrite").parquet(f"{landed_sink}/wave={wave}")
-        open_feeds = open_feeds.join(stop, "feed_id", "left_anti").withColumn("cursor", F.col("cursor") + F.lit(size))
-        size = min(size * 2, max_wave)
+        announced = stored.groupBy("feed_id").agg(F.max("total_count").alias("_total"))
+        next_cursor = F.col("cursor") + F.col("size")
+        # The short page that ends a feed of T records is page floor(T / limit) + 1.
+        last_page = F.floor(F.col("_total") / F.col("page_limit")) + 1
+        next_size = F.least(
+            F.lit(max_wave).cast("long"),
+            F.greatest(F.col("size") * 2, F.coalesce(last_page - next_cursor + 1, F.lit(0))),
+        )
+        open_feeds = (
+            open_feeds.join(stop, "feed_id", "left_anti")
+            .join(announced, "feed_id", "left")
+            .select("feed_id", "page_limit", next_cursor.alias("cursor"), next_size.cast("long").alias("size"))
+        )
     else:
         raise FeedWalkError(f"feeds still open after {max_waves} waves")
     if waves_run == 0:
         # Nothing to walk: an empty result with the walk's columns.
-        return _resolve_wave(open_feeds, transport, known, 1).join(open_feeds.select("feed_id"), "feed_id", "left_semi").select(*WALK_COLUMNS)
+        return _resolve_wave(open_feeds, transport, known).join(open_feeds.select("feed_id"), "feed_id", "left_semi").select(*WALK_COLUMNS)
     resolved = spark.read.parquet(f"{work}/walk")
     stop = resolved.where("stops").groupBy("feed_id").agg(F.min("page_no").alias("_stop"))
     kept = resolved.join(stop, "feed_id", "left").where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
