@@ -230,3 +230,8 @@ def gold_order(with_key_ties: bool = True) -> list[Column]:
     if with_key_ties:
         order += [F.col("assay_id").asc_nulls_first(), F.col("target_id").asc_nulls_first()]
     return order
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per physical partition of a DataFrame, to size shuffles and writes."""
+    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
