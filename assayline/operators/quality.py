@@ -14,12 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.measures import (
-    out_of_range,
-    parse_error,
-    parse_number,
-    value_negative,
-)
+from assayline.functions.measures import out_of_range, parse_number, value_negative
 from assayline.schemas import MEASURE_FIELDS, RECORD_FIELDS, REQUIRED_IDS
 
 FAIL = "fail"
@@ -68,8 +63,22 @@ def required_rule(ids=REQUIRED_IDS, name: str = "required_ids") -> RowRule:
     return RowRule(name, any_null(ids))
 
 
+# Columns holding each measurement parsed once, added by :func:`with_parsed`.
+PARSED = {c: f"_{c}_num" for c in MEASURE_FIELDS}
+
+
+def with_parsed(df: DataFrame, columns=MEASURE_FIELDS) -> DataFrame:
+    """Add each measurement parsed once, so rules that test it share one parse."""
+    return df.withColumns({PARSED[c]: parse_number(c) for c in columns})
+
+
+def _parsed(column: str) -> Column:
+    return F.col(PARSED[column])
+
+
 def numeric_rule(column: str, name: str | None = None) -> RowRule:
-    return RowRule(name or column, parse_error(column))
+    """Present text that does not parse; needs :func:`with_parsed` columns."""
+    return RowRule(name or column, F.col(column).isNotNull() & _parsed(column).isNull())
 
 
 def duplicate_rule(key: str = "activity_id", name: str = "duplicate_ids") -> KeyRule:
@@ -87,9 +96,12 @@ def gate_rules() -> list:
 
 
 def record_rules() -> list:
-    """Blocking checks followed by the warning checks on records."""
-    value = parse_number("standard_value")
-    potency = parse_number("log_potency")
+    """Blocking checks followed by the warning checks on records.
+
+    Needs the columns of :func:`with_parsed`.
+    """
+    value = _parsed("standard_value")
+    potency = _parsed("log_potency")
     return gate_rules() + [
         RowRule("null_activity_id", F.col("activity_id").isNull(), WARN),
         RowRule("null_standard_type", F.col("standard_type").isNull(), WARN),
@@ -154,7 +166,7 @@ def evaluate(df: DataFrame, rules) -> DataFrame:
 
 def gate_report(df: DataFrame, rules=None) -> DataFrame:
     """The gate's report: passed per check and the first failing check."""
-    report = evaluate(df, rules if rules is not None else gate_rules())
+    report = evaluate(with_parsed(df), rules if rules is not None else gate_rules())
     failed = F.col("violations") > 0
     first = F.min(F.when(failed, F.col("check_order"))).over(_whole_report())
     return report.select(
@@ -194,7 +206,7 @@ def check_duplicate_keys(df: DataFrame, key: str = "activity_id") -> DataFrame:
 
 
 def check_numeric(df: DataFrame, columns=MEASURE_FIELDS) -> DataFrame:
-    report = evaluate(df, [numeric_rule(c) for c in columns])
+    report = evaluate(with_parsed(df, columns), [numeric_rule(c) for c in columns])
     return report.select(F.col("check").alias("column_name"), "violations")
 
 
@@ -241,10 +253,11 @@ def quarantine_reasons(df: DataFrame, key: str = "activity_id", salt_buckets: in
         .select(key, F.lit(0).alias("_spread"), F.lit(True).alias("_repeated"))
     )
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
-    flagged = df.withColumn("_spread", spread).join(repeated, [key, "_spread"], "left")
+    flagged = with_parsed(df.withColumn("_spread", spread)).join(repeated, [key, "_spread"], "left")
+    bad = {c: F.col(c).isNotNull() & _parsed(c).isNull() for c in MEASURE_FIELDS}
     reason = (
-        F.when(parse_error("standard_value"), F.lit("bad_value"))
-        .when(parse_error("log_potency"), F.lit("bad_log_potency"))
+        F.when(bad["standard_value"], F.lit("bad_value"))
+        .when(bad["log_potency"], F.lit("bad_log_potency"))
         .when(any_null(REQUIRED_IDS), F.lit("missing_id"))
         .when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("duplicate_id"))
     )

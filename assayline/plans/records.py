@@ -170,7 +170,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = quality.evaluate(records(spark, data_dir), quality.record_rules())
+    report = quality.evaluate(quality.with_parsed(records(spark, data_dir)), quality.record_rules())
     return report.select("check", "severity", "violations")
 
 
