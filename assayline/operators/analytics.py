@@ -181,19 +181,28 @@ def gold_summary(df: DataFrame, with_members: bool = True) -> DataFrame:
     return summarize(df, with_members=with_members).select(*cols)
 
 
-def target_rollup(df: DataFrame) -> DataFrame:
-    """Per target: sorted molecule list with repeats and non-null molecule count."""
+def target_rollup(df: DataFrame, with_members: bool = True) -> DataFrame:
+    """Per target: sorted molecule list with repeats and non-null molecule count.
+
+    The list holds every measurement of the target, so it grows with the
+    target's share of the data; ``with_members=False`` keeps only the count.
+    """
     per_member = df.groupBy("target_id", "molecule_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_member.groupBy("target_id").agg(
-        F.sort_array(
-            F.flatten(
-                F.collect_list(
-                    F.when(F.col("molecule_id").isNotNull(), F.array_repeat(F.col("molecule_id"), F.col("_rows").cast("int")))
+    aggs = []
+    if with_members:
+        aggs.append(
+            F.sort_array(
+                F.flatten(
+                    F.collect_list(
+                        F.when(F.col("molecule_id").isNotNull(), F.array_repeat(F.col("molecule_id"), F.col("_rows").cast("int")))
+                    )
                 )
-            )
-        ).alias("molecule_ids"),
-        F.coalesce(F.sum(F.when(F.col("molecule_id").isNotNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("count_mol_id"),
+            ).alias("molecule_ids")
+        )
+    aggs.append(
+        F.coalesce(F.sum(F.when(F.col("molecule_id").isNotNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("count_mol_id")
     )
+    return per_member.groupBy("target_id").agg(*aggs)
 
 
 def approx_distinct_members(df: DataFrame, keys=("assay_id", "target_id"), member: str = "molecule_id", lg_k: int = 12) -> DataFrame:

@@ -90,6 +90,19 @@ def inline_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(F.broadcast(lookup), "standard_type").select("standard_type", "description", "rows")
 
 
+def unit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per upper-cased measurement type and unit as received.
+
+    Units are matched exactly downstream (no case folding, no conversion),
+    so this shows which spellings and scales an exact 'nM' filter leaves out.
+    """
+    recs = records(spark, data_dir)
+    return recs.groupBy(upper_type("standard_type").alias("standard_type"), "standard_units").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(parse_number("standard_value").isNotNull(), F.lit(1))).alias("with_value"),
+    )
+
+
 def assay_target_summary(spark: SparkSession, data_dir: str, with_members: bool = True) -> DataFrame:
     """Gold's summary computed from raw records (upper-cased, parsed, filtered)."""
     return analytics.gold_summary(analytics.raw_measurements(records(spark, data_dir)), with_members)
@@ -346,3 +359,9 @@ APPROX_HEAVY_TARGETS_SQL = """
 SELECT target_id, count(*)::BIGINT AS est_rows FROM activity_records WHERE target_id IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 0.02 * (SELECT count(*) FROM activity_records)
 """
+
+UNIT_VARIANTS_SQL = f"""
+SELECT upper(standard_type) AS standard_type, standard_units, count(*)::BIGINT AS rows,
+       count_if(({VALUE_SQL}) IS NOT NULL)::BIGINT AS with_value
+FROM activity_records GROUP BY 1, 2
+"""

@@ -83,6 +83,21 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_quantiles(gold_rows(spark, data_dir))
 
 
+def potency_by_target(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 14.0) -> DataFrame:
+    """Per target: Silver measurements with a log potency in [lo, hi], their mean and approximate median.
+
+    Out-of-range, NaN and missing potencies are left out; the median comes
+    from a quantile sketch (rank error about 1 / 10000 of the group).
+    """
+    p = F.col("log_potency")
+    kept = read_silver(spark, data_dir).where(p.isNotNull() & ~F.isnan(p) & (p >= F.lit(lo)) & (p <= F.lit(hi)))
+    return kept.groupBy("target_id").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.avg(p).alias("mean_log_potency"),
+        F.percentile_approx(p, 0.5, 10000).alias("median_log_potency"),
+    )
+
+
 # Writes and read-backs ----------------------------------------------------------
 
 

@@ -161,3 +161,17 @@ def test_feed_health_report_matches_parts(spark, data_root):
         assert row["retried_pages"] == sum(o["attempts"] > 1 for o in outcomes)
         assert row["sleep_seconds"] == sum(o["sleep_seconds"] for o in outcomes)
         assert row["records_served"] == sum(brute.record_count(r["body"]) or 0 for r in pages)
+
+
+def test_gaps_across_block_boundaries(spark):
+    import datetime as dt
+
+    from assayline.operators import pages as page_ops
+
+    when = dt.datetime(2026, 4, 1)
+    # Made-up landings: feed 1 has pages 1, 2, 5, 9, 10; feed 2 only page 3.
+    rows = [(1, p, 0, 2, when, '{"activities": []}') for p in (1, 2, 5, 9, 10)] + [(2, 3, 0, 2, when, "{")]
+    landed = spark.createDataFrame(rows, "feed_id bigint, page_no bigint, page_offset bigint, page_limit int, landed_at timestamp_ntz, body string")
+    got = {tuple(r) for r in page_ops.bad_and_missing(landed, block=3).collect()}
+    gaps = {(1, p, "gap") for p in (3, 4, 6, 7, 8)} | {(2, 1, "gap"), (2, 2, "gap")}
+    assert got == gaps | {(2, 3, "bad_body")}

@@ -119,3 +119,20 @@ def test_broadcast_join_ships_targets(spark, data_root):
     plan = records.broadcast_join(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert Counter(rows_of(records.broadcast_join(spark, f"{data_root}/odd"))) == rows_of(records.lookup_join(spark, f"{data_root}/odd"))
+
+
+def test_potency_by_target_counts_and_median(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    values = {}
+    for r in silver.read_silver(spark, d).select("target_id", "log_potency").collect():
+        v = r["log_potency"]
+        if v is not None and not math.isnan(v) and 0 <= v <= 14:
+            values.setdefault(r["target_id"], []).append(v)
+    got = {r["target_id"]: r for r in silver.potency_by_target(spark, d).collect()}
+    assert set(got) == set(values)
+    for t, vals in values.items():
+        vals.sort()
+        assert got[t]["measurements"] == len(vals)
+        assert math.isclose(got[t]["mean_log_potency"], sum(vals) / len(vals), rel_tol=1e-9)
+        rank = vals.index(got[t]["median_log_potency"]) + 1
+        assert abs(rank - math.ceil(0.5 * len(vals))) <= max(1, 0.01 * len(vals)) + vals.count(got[t]["median_log_potency"])
