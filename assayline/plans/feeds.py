@@ -189,28 +189,45 @@ def ingest_run(spark: SparkSession, feeds: DataFrame, landed: DataFrame, transpo
     }
 
 
+REFRESH_REPORT_SCHEMA = "stage string, status string, rows bigint, detail string"
+
+
 def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, normalise, gate and type Silver, then Gold, as one refresh.
 
-    Records reach Silver only through the gate; when the gate fails the
-    refresh stops there and returns no Gold rows.
+    Returns one report row per stage (stage, status, rows, detail). Records
+    reach Silver only through the gate; when it fails, the refresh stops
+    there and Gold is skipped.
     """
     from assayline.plans.gold import gold_pipeline
     from assayline.plans.silver_build import GateFailed, silver_pipeline
-    from assayline.schemas import GOLD_SCHEMA
 
     out = run_dir(spark, "feed_to_gold")
     served = _feed_pages(spark, data_dir)
-    run = ingest_run(
-        spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), RecordedFeed(served, _replies(spark, data_dir)), f"{out}/ingest"
-    )
+    transport = RecordedFeed(served, _replies(spark, data_dir))
+    run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest")
+    outcomes = {r["outcome"]: r["n"] for r in run["requests"].groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    open_feeds = run["status"].where(~F.col("completed")).count()
+    report = [
+        (
+            "ingest",
+            "complete" if open_feeds == 0 else "incomplete",
+            int(outcomes.get("landed", 0)),
+            f"{outcomes.get('failed', 0)} failed requests, {open_feeds} feeds not complete",
+        )
+    ]
     recs = normalize_landed(spark, run["landed"], f"{out}/normalize").select(*RECORD_FIELDS)
+    report.append(("normalize", "written", recs.count(), f"{out}/normalize"))
     try:
         silver = silver_pipeline(spark, recs, f"{out}/silver")
-    except GateFailed:
-        return spark.createDataFrame([], GOLD_SCHEMA)
-    result = gold_pipeline(spark, silver, f"{out}/gold")
-    return spark.table(result["gold"])
+    except GateFailed as failure:
+        report.append(("silver", "gate_failed", 0, str(failure)))
+        report.append(("gold", "skipped", 0, "Silver was not written"))
+    else:
+        report.append(("silver", "written", silver.count(), f"{out}/silver"))
+        result = gold_pipeline(spark, silver, f"{out}/gold")
+        report.append(("gold", "written", spark.table(result["gold"]).count(), result["gold"]))
+    return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------
