@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayline.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, TEXT_FIELDS
+from assayline.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, PAGE_SHAPE_SCHEMA, TEXT_FIELDS
 
 # Spark's JSON reader re-prints a number it reads into a text field
 # (1.50 becomes 1.5), so numbers of the text fields are quoted first to keep
@@ -33,13 +33,17 @@ def quote_text_numbers(body: str | Column) -> Column:
     return F.regexp_replace(_col(body), _TEXT_FIELD_NUMBER, '$1"$2"')
 
 
-def parse_envelope(body: str | Column) -> Column:
-    """Parse a body into {page_meta, activities, _corrupt_body}."""
-    return F.from_json(
-        quote_text_numbers(body),
-        ENVELOPE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+def parse_envelope(body: str | Column, records: bool = True) -> Column:
+    """Parse a body into {page_meta, activities, _corrupt_body}.
+
+    With ``records=False`` only the page shape is read (each record's id),
+    which is enough to tell whether a body is usable and how many records
+    it holds, and skips rewriting the body's numbers.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    if not records:
+        return F.from_json(_col(body), PAGE_SHAPE_SCHEMA, options)
+    return F.from_json(quote_text_numbers(body), ENVELOPE_SCHEMA, options)
 
 
 def is_json_object(body: str | Column, envelope: Column | None = None) -> Column:
@@ -63,14 +67,15 @@ def page_problem(body: str | Column, envelope: Column) -> Column:
     )
 
 
-def with_page_parse(df, body: str = "body", prefix: str = "_"):
+def with_page_parse(df, body: str = "body", prefix: str = "_", records: bool = True):
     """Add the parsed envelope, its problem, validity and record count.
 
     Adds ``{prefix}env``, ``problem``, ``valid`` and ``record_count``; the
-    body is parsed once for all of them.
+    body is parsed once for all of them. ``records=False`` parses only the
+    page shape (see :func:`parse_envelope`).
     """
     env = f"{prefix}env"
-    out = df.withColumn(env, parse_envelope(body))
+    out = df.withColumn(env, parse_envelope(body, records))
     problem = page_problem(F.col(body), F.col(env))
     return out.withColumns(
         {

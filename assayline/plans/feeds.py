@@ -76,7 +76,7 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per feed from what it serves, what landed and how fetches go."""
     served = _feed_pages(spark, data_dir)
     landed = _landed(spark, data_dir)
-    sizes = with_page_parse(served).groupBy("feed_id").agg(
+    sizes = with_page_parse(served, records=False).groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("total_pages"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.col("record_count"))), F.lit(0)).cast("long").alias("records_served"),
     )
@@ -122,8 +122,25 @@ def normalize_landed(spark: SparkSession, landed: DataFrame, out: str) -> DataFr
     pages to a quarantine table; returns the combined records.
     """
     chosen = with_page_parse(page_ops.latest_copy(landed))
-    sinks.write_parquet(chosen.where(~F.col("valid")).select(*LANDED_SCHEMA.fieldNames(), "problem"), f"{out}/quarantine")
-    recs = page_ops.normalize(chosen.select(*LANDED_SCHEMA.fieldNames()))
+    # One parse serves both outputs: records of usable pages, plus one row
+    # per unusable page that keeps its body for the quarantine.
+    rows = chosen.select(
+        *LANDED_SCHEMA.fieldNames()[:-1],
+        "problem",
+        F.when(~F.col("valid"), F.col("body")).alias("bad_body"),
+        F.posexplode_outer(F.when(F.col("valid"), F.col("_env.activities"))).alias("_pos", "_r"),
+    )
+    sinks.write_parquet(rows, f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    quarantine = parsed.where(F.col("problem").isNotNull()).select(
+        *LANDED_SCHEMA.fieldNames()[:-1], F.col("bad_body").alias("body"), "problem"
+    )
+    sinks.write_parquet(quarantine, f"{out}/quarantine")
+    recs = parsed.where(F.col("problem").isNull() & F.col("_pos").isNotNull()).select(
+        *PAGE_KEY,
+        (F.col("_pos") + 1).cast("int").alias("record_pos"),
+        *[(F.upper(F.col(f"_r.{c}")) if c == "standard_type" else F.col(f"_r.{c}")).alias(c) for c in RECORD_FIELDS],
+    )
     sinks.write_parquet(recs, f"{out}/records")
     stored = spark.read.parquet(f"{out}/records")
     sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY)

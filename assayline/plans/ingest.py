@@ -68,7 +68,7 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) ->
         F.lit(None).cast("long").alias("total_count"),
     )
     requests = pages.where(F.col("_known").isNull()).select(*PAGE_KEY, "page_offset", "page_limit")
-    fetched = with_page_parse(transport.fetch(requests))
+    fetched = with_page_parse(transport.fetch(requests), records=False)
     # An ok reply whose body is unusable counts as a failed request.
     ok = (F.col("outcome") == F.lit("ok")) & F.col("valid")
     requested = fetched.select(

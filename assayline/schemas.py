@@ -69,6 +69,15 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
+# Only what is needed to judge a body and count its records.
+PAGE_SHAPE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_meta", PAGE_META_SCHEMA),
+        T.StructField("activities", T.ArrayType(T.StructType([T.StructField("activity_id", T.LongType())]))),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("feed_id", T.LongType()),

@@ -175,3 +175,22 @@ def test_gaps_across_block_boundaries(spark):
     got = {tuple(r) for r in page_ops.bad_and_missing(landed, block=3).collect()}
     gaps = {(1, p, "gap") for p in (3, 4, 6, 7, 8)} | {(2, 1, "gap"), (2, 2, "gap")}
     assert got == gaps | {(2, 3, "bad_body")}
+
+
+def test_normalize_keeps_null_elements_and_skips_empty_pages(spark):
+    import datetime as dt
+
+    when = dt.datetime(2026, 4, 1)
+    # Made-up landings: an empty page, a page with a null element, a page without records.
+    rows = [
+        (1, 1, 0, 2, when, '{"activities": []}'),
+        (1, 2, 2, 2, when, '{"activities": [null, {"activity_id": 7, "standard_value": 2.50}]}'),
+        (1, 3, 4, 2, when, '{"page_meta": {}}'),
+    ]
+    landed = spark.createDataFrame(rows, "feed_id bigint, page_no bigint, page_offset bigint, page_limit int, landed_at timestamp_ntz, body string")
+    from assayline.sources.workspace import run_dir
+
+    out = run_dir(spark, "normalize_edge")
+    got = sorted((r["page_no"], r["record_pos"], r["activity_id"], r["standard_value"]) for r in feeds.normalize_landed(spark, landed, out).collect())
+    assert got == [(2, 1, None, None), (2, 2, 7, "2.50")]
+    assert [r["page_no"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
