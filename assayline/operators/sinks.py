@@ -2,7 +2,8 @@
 
 Named tables are created as external tables at a folder the caller gives,
 so a job decides where its files live and never writes into a default
-warehouse folder.
+warehouse folder. Writers refuse to touch an existing path unless
+``replace=True``; jobs pass it only for folders they created in the same run.
 """
 
 from __future__ import annotations
@@ -12,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline.schemas import RECORD_SCHEMA
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a flat Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
 
 
-def write_partitioned(df: DataFrame, path: str, columns, max_records_per_file: int = 5_000_000) -> None:
-    """Replace a Parquet dataset partitioned by ``columns``.
+def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a flat Parquet dataset; ``replace`` replaces earlier output there."""
+    df.write.mode(_mode(replace)).parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, columns, replace: bool = False, max_records_per_file: int = 5_000_000) -> None:
+    """Write a Parquet dataset partitioned by ``columns`` (static replace with ``replace``).
 
     Rows are not shuffled first: each task sorts its rows by the partition
     columns and writes one file per value it holds, so a value holding a
     large share of the rows is written by many tasks in parallel.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(_mode(replace))
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*columns)
@@ -33,9 +38,9 @@ def write_partitioned(df: DataFrame, path: str, columns, max_records_per_file: i
     )
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace a JSON Lines dataset, writing null fields as explicit nulls."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", False)
+def write_json_lines(df: DataFrame, path: str, partition_by=None, replace: bool = False) -> None:
+    """Write a JSON Lines dataset with null fields as explicit nulls."""
+    writer = df.write.mode(_mode(replace)).option("ignoreNullFields", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -46,9 +51,14 @@ def read_json_lines(spark: SparkSession, path: str, schema=RECORD_SCHEMA) -> Dat
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> None:
-    """Create or replace a named external table stored at ``path``."""
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
+def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", replace: bool = False) -> None:
+    """Create (or with ``replace``, replace) a named external table stored at ``path``."""
+    df.write.format(fmt).mode(_mode(replace)).option("path", path).saveAsTable(name)
+
+
+def write_at(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> None:
+    """Write a dataset of any source format to a path."""
+    df.write.format(fmt).mode(_mode(replace)).save(path)
 
 
 def create_table_if_absent(spark: SparkSession, name: str, path: str, query: str, fmt: str = "parquet") -> None:

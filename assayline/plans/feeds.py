@@ -11,7 +11,7 @@ from assayline.operators import retry, sinks
 from assayline.plans import ingest
 from assayline.schemas import LANDED_SCHEMA, RECORD_FIELDS
 from assayline.sources.feed import RecordedFeed
-from assayline.sources.tables import read_table
+from assayline.sources.tables import read_parquet_or_empty, read_table
 from assayline.sources.workspace import run_dir
 
 PAGE_KEY = ["feed_id", "page_no"]
@@ -49,10 +49,10 @@ def validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable pages and gaps; every copy of an unusable page goes to quarantine."""
     landed = _landed(spark, data_dir)
     out = run_dir(spark, "validate_pages")
-    sinks.write_parquet(page_ops.bad_and_missing(landed), f"{out}/problems")
+    sinks.write_parquet(page_ops.bad_and_missing(landed), f"{out}/problems", replace=True)
     problems = spark.read.parquet(f"{out}/problems")
     bad = problems.where(F.col("problem") == "bad_body").select(*PAGE_KEY)
-    sinks.write_parquet(landed.join(bad, PAGE_KEY, "left_semi"), f"{out}/quarantine")
+    sinks.write_parquet(landed.join(bad, PAGE_KEY, "left_semi"), f"{out}/quarantine", replace=True)
     return problems
 
 
@@ -111,15 +111,16 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the chosen copy of every landed page, written per page and combined."""
     out = run_dir(spark, "normalize_pages")
-    return normalize_landed(spark, _landed(spark, data_dir), out)
+    return normalize_landed(spark, _landed(spark, data_dir), out, replace=True)
 
 
-def normalize_landed(spark: SparkSession, landed: DataFrame, out: str) -> DataFrame:
+def normalize_landed(spark: SparkSession, landed: DataFrame, out: str, replace: bool = False) -> DataFrame:
     """Choose one copy per page, quarantine unusable pages, explode records.
 
     Writes records as JSON per page (a ``feed_id=/page_no=`` folder each,
     numeric page order), all records as one JSON dataset, and the unusable
-    pages to a quarantine table; returns the combined records.
+    pages to a quarantine table; returns the combined records. With
+    ``replace`` the outputs replace earlier ones under ``out``.
     """
     chosen = with_page_parse(page_ops.latest_copy(landed))
     # One parse serves both outputs: records of usable pages, plus one row
@@ -130,21 +131,21 @@ def normalize_landed(spark: SparkSession, landed: DataFrame, out: str) -> DataFr
         F.when(~F.col("valid"), F.col("body")).alias("bad_body"),
         F.posexplode_outer(F.when(F.col("valid"), F.col("_env.activities"))).alias("_pos", "_r"),
     )
-    sinks.write_parquet(rows, f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
+    sinks.write_parquet(rows, f"{out}/parsed", replace=replace)
+    parsed = spark.read.parquet(f"{out}/parsed", replace=replace)
     quarantine = parsed.where(F.col("problem").isNotNull()).select(
         *LANDED_SCHEMA.fieldNames()[:-1], F.col("bad_body").alias("body"), "problem"
     )
-    sinks.write_parquet(quarantine, f"{out}/quarantine")
+    sinks.write_parquet(quarantine, f"{out}/quarantine", replace=replace)
     recs = parsed.where(F.col("problem").isNull() & F.col("_pos").isNotNull()).select(
         *PAGE_KEY,
         (F.col("_pos") + 1).cast("int").alias("record_pos"),
         *[(F.upper(F.col(f"_r.{c}")) if c == "standard_type" else F.col(f"_r.{c}")).alias(c) for c in RECORD_FIELDS],
     )
-    sinks.write_parquet(recs, f"{out}/records")
-    stored = spark.read.parquet(f"{out}/records")
-    sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY)
-    sinks.write_json_lines(stored, f"{out}/records_combined")
+    sinks.write_parquet(recs, f"{out}/records", replace=replace)
+    stored = spark.read.parquet(f"{out}/records", replace=replace)
+    sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY, replace=replace)
+    sinks.write_json_lines(stored, f"{out}/records_combined", replace=replace)
     return stored
 
 
@@ -152,7 +153,7 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed read afresh from page 1 to its first short page, in waves."""
     served = _feed_pages(spark, data_dir)
     transport = RecordedFeed(served, _replies(spark, data_dir))
-    walked = ingest.walk(spark, _feeds(served), transport, run_dir(spark, "paged_scan"))
+    walked = ingest.walk(spark, _feeds(served), transport, run_dir(spark, "paged_scan"), replace=True)
     ok = walked.where(F.col("outcome") == "landed")
     return ok.select(
         *PAGE_KEY,
@@ -167,27 +168,29 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every feed from what has landed; fetch, validate and land the rest."""
     served = _feed_pages(spark, data_dir)
     landed = _landed(spark, data_dir)
-    return ingest_run(spark, served.select("feed_id", "page_limit"), landed, RecordedFeed(served, _replies(spark, data_dir)), run_dir(spark, "ingest"))["requests"]
+    return ingest_run(spark, served.select("feed_id", "page_limit"), landed, RecordedFeed(served, _replies(spark, data_dir)), run_dir(spark, "ingest"), replace=True)["requests"]
 
 
-def ingest_run(spark: SparkSession, feeds: DataFrame, landed: DataFrame, transport, out: str, landed_sink: str | None = None) -> dict:
+def ingest_run(
+    spark: SparkSession, feeds: DataFrame, landed: DataFrame, transport, out: str, landed_sink: str | None = None, replace: bool = False
+) -> dict:
     """One ingest run; returns the request report, feed status and landed table.
 
     New pages are appended under ``landed_sink`` (default: the run folder).
     The pages already usable are computed once and stored before the walk.
     """
     sink = landed_sink or f"{out}/landed"
-    sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable")
-    known = spark.read.parquet(f"{out}/usable")
+    sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable", replace=replace)
+    known = spark.read.parquet(f"{out}/usable", replace=replace)
     feed_limits = feeds.groupBy("feed_id").agg(F.max("page_limit").alias("page_limit"))
-    sinks.write_parquet(page_ops.resume_from_usable(feed_limits, known), f"{out}/resume")
-    resume = spark.read.parquet(f"{out}/resume")
+    sinks.write_parquet(page_ops.resume_from_usable(feed_limits, known), f"{out}/resume", replace=replace)
+    resume = spark.read.parquet(f"{out}/resume", replace=replace)
     start = feed_limits.join(resume.where(~F.col("completed")).select("feed_id", F.col("page").alias("cursor")), "feed_id")
-    walked = ingest.walk(spark, start, transport, f"{out}/walk", known=known, landed_sink=sink)
-    sinks.write_parquet(walked.drop("body"), f"{out}/walked")
-    stored = spark.read.parquet(f"{out}/walked")
+    walked = ingest.walk(spark, start, transport, f"{out}/walk", known=known, landed_sink=sink, replace=replace)
+    sinks.write_parquet(walked.drop("body"), f"{out}/walked", replace=replace)
+    stored = spark.read.parquet(f"{out}/walked", replace=replace)
     done_before = resume.where(F.col("completed")).select("feed_id", F.col("page").alias("stop_page"), "completed")
-    sinks.write_parquet(ingest.feed_status(stored).unionByName(done_before), f"{out}/feed_status")
+    sinks.write_parquet(ingest.feed_status(stored).unionByName(done_before), f"{out}/feed_status", replace=replace)
     requests = stored.where(F.col("source") == "requested").select(
         *PAGE_KEY,
         "page_offset",
@@ -198,10 +201,10 @@ def ingest_run(spark: SparkSession, feeds: DataFrame, landed: DataFrame, transpo
         "http_status",
         "record_count",
     )
-    new_landed = spark.read.schema(LANDED_SCHEMA).parquet(sink)
+    new_landed = read_parquet_or_empty(spark, sink, LANDED_SCHEMA)
     return {
         "requests": requests,
-        "status": spark.read.parquet(f"{out}/feed_status"),
+        "status": spark.read.parquet(f"{out}/feed_status", replace=replace),
         "landed": landed.select(*LANDED_SCHEMA.fieldNames()).unionByName(new_landed.select(*LANDED_SCHEMA.fieldNames())),
     }
 
@@ -222,7 +225,7 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "feed_to_gold")
     served = _feed_pages(spark, data_dir)
     transport = RecordedFeed(served, _replies(spark, data_dir))
-    run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest")
+    run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest", replace=True)
     outcomes = {r["outcome"]: r["n"] for r in run["requests"].groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     open_feeds = run["status"].where(~F.col("completed")).count()
     report = [
@@ -233,16 +236,16 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{outcomes.get('failed', 0)} failed requests, {open_feeds} feeds not complete",
         )
     ]
-    recs = normalize_landed(spark, run["landed"], f"{out}/normalize").select(*RECORD_FIELDS)
+    recs = normalize_landed(spark, run["landed"], f"{out}/normalize", replace=True).select(*RECORD_FIELDS)
     report.append(("normalize", "written", recs.count(), f"{out}/normalize"))
     try:
-        silver = silver_pipeline(spark, recs, f"{out}/silver")
+        silver = silver_pipeline(spark, recs, f"{out}/silver", replace=True)
     except GateFailed as failure:
         report.append(("silver", "gate_failed", 0, str(failure)))
         report.append(("gold", "skipped", 0, "Silver was not written"))
     else:
         report.append(("silver", "written", silver.count(), f"{out}/silver"))
-        result = gold_pipeline(spark, silver, f"{out}/gold")
+        result = gold_pipeline(spark, silver, f"{out}/gold", replace=True)
         report.append(("gold", "written", spark.table(result["gold"]).count(), result["gold"]))
     return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 

@@ -81,39 +81,39 @@ def gold_exclusions(spark: SparkSession, data_dir: str, kind: str = "IC50", unit
     return flagged.groupBy("reason", "standard_units").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def gold_pipeline(spark: SparkSession, silver: DataFrame, out: str) -> dict:
+def gold_pipeline(spark: SparkSession, silver: DataFrame, out: str, replace: bool = False) -> dict:
     """Label and save Silver, verify it, write Gold by name, check Gold.
 
     Returns the names of the tables written and the check reports, all as
     small DataFrames read from what was written.
     """
     nulls = quality.null_counts(silver, ["activity_id", "standard_type", "standard_value", "log_potency"])
-    sinks.write_parquet(nulls, f"{out}/null_counts")
-    for row in spark.read.parquet(f"{out}/null_counts").collect():
+    sinks.write_parquet(nulls, f"{out}/null_counts", replace=replace)
+    for row in spark.read.parquet(f"{out}/null_counts", replace=replace).collect():
         if row["nulls"]:
             log.warning("Silver column %s has %d nulls", row["column_name"], row["nulls"])
 
     labelled_name = run_table_name("labelled_silver")
     labelled = silver.withColumn(STATUS, presence_label("standard_value"))
-    sinks.save_table(labelled, labelled_name, f"{out}/labelled")
+    sinks.save_table(labelled, labelled_name, f"{out}/labelled", replace=replace)
     status = reconcile(labelled, spark.table(labelled_name))
-    sinks.write_parquet(status, f"{out}/status_reconcile")
+    sinks.write_parquet(status, f"{out}/status_reconcile", replace=replace)
 
     gold_name = run_table_name("gold")
     summary = analytics.gold_summary(analytics.measurement_filter(spark.table(labelled_name)))
-    sinks.save_table(summary, gold_name, f"{out}/gold")
+    sinks.save_table(summary, gold_name, f"{out}/gold", replace=replace)
     stored = spark.table(gold_name)
     checks = counts_check(stored).unionByName(averages_check(stored))
-    sinks.write_parquet(checks, f"{out}/gold_checks")
-    sinks.write_parquet(grain_check(stored), f"{out}/gold_grain")
-    for row in spark.read.parquet(f"{out}/gold_checks").collect():
+    sinks.write_parquet(checks, f"{out}/gold_checks", replace=replace)
+    sinks.write_parquet(grain_check(stored), f"{out}/gold_grain", replace=replace)
+    for row in spark.read.parquet(f"{out}/gold_checks", replace=replace).collect():
         if row["violations"]:
             log.warning("Gold check %s: %d violations", row["check"], row["violations"])
     return {"labelled": labelled_name, "gold": gold_name, "out": out}
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = gold_pipeline(spark, read_silver(spark, data_dir), run_dir(spark, "build_gold"))
+    result = gold_pipeline(spark, read_silver(spark, data_dir), run_dir(spark, "build_gold"), replace=True)
     return spark.table(result["gold"])
 
 

@@ -12,6 +12,8 @@ requested past a feed's end are never reported or landed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +103,19 @@ def walk(
     max_wave: int = 4096,
     max_waves: int = 64,
     landed_sink: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Walk feeds (feed_id, page_limit[, cursor]) from ``cursor`` (default 1) to their first stop.
 
     ``known`` (feed_id, page_no, record_count) lists pages with a usable
     landed copy; they are reused without a request. With ``landed_sink``,
-    each wave appends its usable fetched pages up to the stop there, as its
-    own ``wave=N`` folder, so a rerun task rewrites rather than duplicates.
+    each wave appends its usable fetched pages up to the stop there, in a
+    ``batch=<run>-<wave>`` folder of its own, so runs never overwrite each
+    other. Intermediate tables go under ``work`` (replaced with ``replace``).
     Returns one row per page up to and including each feed's stop.
     """
+    mode = "overwrite" if replace else "errorifexists"
+    run_tag = uuid.uuid4().hex[:12]
     cursor = F.col("cursor") if "cursor" in feeds.columns else F.lit(1)
     open_feeds = feeds.select(
         "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
@@ -117,13 +123,13 @@ def walk(
     waves_run = 0
     for wave in range(max_waves):
         open_path = f"{work}/open/wave={wave}"
-        open_feeds.write.mode("overwrite").parquet(open_path)
+        open_feeds.write.mode(mode).parquet(open_path)
         open_feeds = spark.read.parquet(open_path)
         if open_feeds.isEmpty():
             break
         waves_run += 1
         wave_path = f"{work}/walk/wave={wave}"
-        _resolve_wave(open_feeds, transport, known).write.mode("overwrite").parquet(wave_path)
+        _resolve_wave(open_feeds, transport, known).write.mode(mode).parquet(wave_path)
         stored = spark.read.parquet(wave_path)
         stop = stored.where("stops").groupBy("feed_id").agg(F.min("page_no").alias("_stop"))
         if landed_sink is not None:
@@ -133,7 +139,7 @@ def walk(
                 .where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
                 .select(*PAGE_KEY, "page_offset", "page_limit", F.localtimestamp().alias("landed_at"), "body")
             )
-            new.write.mode("overwrite").parquet(f"{landed_sink}/wave={wave}")
+            new.write.mode("errorifexists").parquet(f"{landed_sink}/batch={run_tag}-{wave}")
         announced = stored.groupBy("feed_id").agg(F.max("total_count").alias("_total"))
         next_cursor = F.col("cursor") + F.col("size")
         # The short page that ends a feed of T records is page floor(T / limit) + 1.

@@ -152,7 +152,7 @@ def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write records as JSON Lines (nulls explicit), read back strictly with the schema."""
     path = f"{run_dir(spark, 'records_json')}/records"
-    sinks.write_json_lines(records(spark, data_dir).select(*RECORD_FIELDS), path)
+    sinks.write_json_lines(records(spark, data_dir).select(*RECORD_FIELDS), path, replace=True)
     return sinks.read_json_lines(spark, path)
 
 
@@ -178,7 +178,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     only records and returns it.
     """
     path = f"{run_dir(spark, 'quality_gate')}/report"
-    sinks.write_parquet(quality.gate_report(records(spark, data_dir)), path)
+    sinks.write_parquet(quality.gate_report(records(spark, data_dir)), path, replace=True)
     return spark.read.parquet(path)
 
 
@@ -195,11 +195,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with their first failing rule; clean rows go typed to Silver, the rest to quarantine."""
     out = run_dir(spark, "quarantine")
     flagged = quality.quarantine_reasons(records(spark, data_dir).select(*RECORD_FIELDS))
-    sinks.write_parquet(flagged, f"{out}/flagged")
+    sinks.write_parquet(flagged, f"{out}/flagged", replace=True)
     stored = spark.read.parquet(f"{out}/flagged")
     clean = to_silver(stored.where(F.col("reason").isNull()).select(*RECORD_FIELDS))
-    sinks.write_parquet(clean, f"{out}/silver")
-    sinks.write_parquet(stored.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    sinks.write_parquet(clean, f"{out}/silver", replace=True)
+    sinks.write_parquet(stored.where(F.col("reason").isNotNull()), f"{out}/quarantine", replace=True)
     return stored
 
 
@@ -210,7 +210,7 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     and the gate report is kept in the run folder.
     """
     try:
-        return silver_pipeline(spark, records(spark, data_dir), run_dir(spark, "build_silver"))
+        return silver_pipeline(spark, records(spark, data_dir), run_dir(spark, "build_silver"), replace=True)
     except GateFailed as failure:
         log.warning("Silver not written: %s", failure)
         return spark.createDataFrame([], SILVER_SCHEMA)

@@ -43,7 +43,7 @@ def filter_by_type(spark: SparkSession, data_dir: str, kind: str = "KI") -> Data
 def partitioned_scan(spark: SparkSession, data_dir: str, kind: str = "IC50") -> DataFrame:
     """Write Silver partitioned by type, then read back only one type's folder."""
     path = f"{run_dir(spark, 'silver_by_type')}/silver"
-    sinks.write_partitioned(read_silver(spark, data_dir), path, ["standard_type"])
+    sinks.write_partitioned(read_silver(spark, data_dir), path, ["standard_type"], replace=True)
     stored = spark.read.schema(SILVER_SCHEMA).parquet(path)
     return stored.where(F.col("standard_type") == F.lit(kind)).select(*SILVER_COLUMNS)
 
@@ -120,7 +120,7 @@ def reconcile_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled Silver rows as a named table and compare status counts."""
     labelled = label_presence(spark, data_dir)
     name = run_table_name("labelled_silver")
-    sinks.save_table(labelled, name, f"{run_dir(spark, 'labelled')}/table")
+    sinks.save_table(labelled, name, f"{run_dir(spark, 'labelled')}/table", replace=True)
     return reconcile(labelled, spark.table(name))
 
 
@@ -129,9 +129,9 @@ def silver_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_silver(spark, data_dir)
     out = run_dir(spark, "silver_roundtrip")
     path = f"{out}/by_path"
-    sinks.write_parquet(silver, path)
+    sinks.write_parquet(silver, path, replace=True)
     name = run_table_name("silver")
-    sinks.save_table(silver, name, f"{out}/by_name")
+    sinks.save_table(silver, name, f"{out}/by_name", replace=True)
     reads = {
         "path": spark.read.parquet(path),
         "sql": spark.sql(f"SELECT * FROM parquet.`{path}`"),

@@ -51,3 +51,13 @@ def current_silver(history: DataFrame, keep_version: bool = False) -> DataFrame:
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current Silver rows (nine columns) from a data folder's history table."""
     return current_silver(read_table(spark, data_dir, "silver_history"))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or no rows when nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

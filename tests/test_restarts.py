@@ -49,6 +49,9 @@ def test_resume_after_failed_page_lands_every_record_once(spark):
     ids = [r["activity_id"] for r in page_ops.normalize(second["landed"]).collect()]
     assert sorted(ids) == sorted(list(range(30)) * 2)
     assert {r["feed_id"]: r["completed"] for r in second["status"].collect()} == {1: True, 2: True}
+    third = feeds.ingest_run(spark, feeds_df, second["landed"], HttpFeed("http://feed.invalid/a", get=_serve(30), sleep=lambda s: None), f"{out}/run3")
+    assert third["requests"].count() == 0
+    assert third["landed"].count() == second["landed"].count()
 
 
 def test_stream_restart_processes_only_new_files(spark, data_root):
