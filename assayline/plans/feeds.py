@@ -171,6 +171,25 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_run(spark, served.select("feed_id", "page_limit"), landed, RecordedFeed(served, _replies(spark, data_dir)), run_dir(spark, "ingest"), replace=True)["requests"]
 
 
+class PageSizeChanged(ValueError):
+    pass
+
+
+def check_page_sizes(feeds: DataFrame, landed: DataFrame) -> None:
+    """Refuse to resume a feed whose landed pages were requested with another page size.
+
+    Offsets of a resumed walk are computed from the page size, so mixing
+    sizes would skip or repeat records.
+    """
+    limits = feeds.select("feed_id", F.col("page_limit").alias("_limit")).distinct()
+    changed = landed.select("feed_id", "page_limit").distinct().join(limits, "feed_id").where(
+        F.col("page_limit") != F.col("_limit")
+    )
+    first = changed.select("feed_id").limit(1).collect()
+    if first:
+        raise PageSizeChanged(f"feed {first[0]['feed_id']} landed pages with another page size")
+
+
 def ingest_run(
     spark: SparkSession, feeds: DataFrame, landed: DataFrame, transport, out: str, landed_sink: str | None = None, replace: bool = False
 ) -> dict:
@@ -180,6 +199,7 @@ def ingest_run(
     The pages already usable are computed once and stored before the walk.
     """
     sink = landed_sink or f"{out}/landed"
+    check_page_sizes(feeds, landed)
     sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable", replace=replace)
     known = spark.read.parquet(f"{out}/usable", replace=replace)
     feed_limits = feeds.groupBy("feed_id").agg(F.max("page_limit").alias("page_limit"))

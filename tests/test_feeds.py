@@ -89,7 +89,7 @@ def test_pending_and_resume(spark, data_root, folder):
     assert set(_as_counter(feeds.resume_point(spark, d))) == expected_resume
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
 def test_paged_scan_walks_to_first_short_page(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     walked = brute.walk(_rows(d, "feed_pages"), _rows(d, "feed_replies"))
@@ -101,7 +101,7 @@ def test_paged_scan_walks_to_first_short_page(spark, data_root, folder):
     assert _as_counter(feeds.paged_scan(spark, d)) == expected
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
 def test_ingest_requests_only_missing_pages(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     walked = brute.walk(_rows(d, "feed_pages"), _rows(d, "feed_replies"), _rows(d, "landed_pages"))

@@ -99,3 +99,13 @@ def test_number_rule_matches_python(spark, texts):
             assert value != value, text
         else:
             assert value == want, text
+
+
+def test_resume_with_another_page_size_is_refused(spark):
+    import pytest
+
+    out = run_dir(spark, "page_size_test")
+    nothing = spark.createDataFrame([], LANDED_SCHEMA)
+    first = feeds.ingest_run(spark, spark.createDataFrame([(1, 4)], "feed_id bigint, page_limit int"), nothing, HttpFeed("http://feed.invalid/a", get=_serve(10), sleep=lambda s: None), f"{out}/run1")
+    with pytest.raises(feeds.PageSizeChanged):
+        feeds.ingest_run(spark, spark.createDataFrame([(1, 5)], "feed_id bigint, page_limit int"), first["landed"], HttpFeed("http://feed.invalid/a", get=_serve(10), sleep=lambda s: None), f"{out}/run2")
