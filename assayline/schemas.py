@@ -69,7 +69,7 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Only what is needed to judge a body and count its records.
+# Only what is needed to check a body and count its records.
 PAGE_SHAPE_SCHEMA = T.StructType(
     [
         T.StructField("page_meta", PAGE_META_SCHEMA),

@@ -96,6 +96,7 @@ def test_retry_rule(spark, script, attempts, sleeps, outcome):
 
 
 def test_silver_typing_keeps_values_and_nulls(spark):
+    # Made-up records shaped like the feed's.
     df = spark.createDataFrame(
         [
             (1, "M1", "T2", "A3", "ic50", "25.5", "nM", "7.2", "D4"),
@@ -125,6 +126,7 @@ def test_gate_stops_before_any_write(spark):
 
 
 def test_gate_report_marks_first_failure(spark):
+    # Made-up records: a null id, an unparsable value and an unparsable potency.
     df = spark.createDataFrame(
         [(None, "M", "T", "A", "IC50", "x", "nM", "5", "D"), (2, "M", "T", "A", "IC50", "1", "nM", ">7", "D")], RECORD_SCHEMA
     )
