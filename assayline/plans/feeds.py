@@ -80,10 +80,9 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_pages"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.col("record_count"))), F.lit(0)).cast("long").alias("records_served"),
     )
+    usable = page_ops.page_validity(landed).where(F.col("any_valid")).select(*PAGE_KEY, "record_count")
     landed_valid = (
-        page_ops.page_validity(landed)
-        .where(F.col("any_valid"))
-        .join(served.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+        usable.join(served.select(*PAGE_KEY), PAGE_KEY, "left_semi")
         .groupBy("feed_id")
         .agg(F.count(F.lit(1)).alias("landed_valid"))
     )
@@ -92,7 +91,7 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("attempts") > 1).alias("retried_pages"),
         F.sum("sleep_seconds").cast("long").alias("sleep_seconds"),
     )
-    completed = page_ops.resume_points(_feeds(served), landed).select("feed_id", "completed")
+    completed = page_ops.resume_from_usable(_feeds(served), usable).select("feed_id", "completed")
     joined = sizes.join(landed_valid, "feed_id", "left").join(fetches, "feed_id", "left").join(completed, "feed_id", "left")
     landed_n = F.coalesce(F.col("landed_valid"), F.lit(0)).cast("long")
     return joined.select(

@@ -171,15 +171,19 @@ def check_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_numeric(records(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """The gate's report, recorded in the run folder before anything else runs.
 
-    :func:`build_silver` raises on the report's first failure; this job
-    only records and returns it.
+    With ``raise_on_failure`` the job raises :class:`QualityGateError` naming
+    the first failing check once the report is recorded, as the Silver build
+    does; by default it returns the report.
     """
     path = f"{run_dir(spark, 'quality_gate')}/report"
     sinks.write_parquet(quality.gate_report(records(spark, data_dir)), path, replace=True)
-    return spark.read.parquet(path)
+    report = spark.read.parquet(path)
+    if raise_on_failure:
+        quality.enforce(report)
+    return report
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,10 @@ def test_nan_counts_above_every_number(spark):
     got = df.select(out_of_range(F.col("v")).alias("o"), value_negative(F.col("v")).alias("n")).collect()
     assert [r["o"] for r in got] == [True, False, False, None, True]
     assert [r["n"] for r in got] == [False, False, False, None, True]
+
+
+def test_gate_job_can_raise(spark, data_root):
+    from assayline.plans import records
+
+    with pytest.raises(quality.QualityGateError):
+        records.quality_gate(spark, f"{data_root}/sf0.001", raise_on_failure=True)
