@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +133,7 @@ def normalize_landed(spark: SparkSession, landed: DataFrame, out: str, replace:
         F.posexplode_outer(F.when(F.col("valid"), F.col("_env.activities"))).alias("_pos", "_r"),
     )
     sinks.write_parquet(rows, f"{out}/parsed", replace=replace)
-    parsed = spark.read.parquet(f"{out}/parsed", replace=replace)
+    parsed = spark.read.parquet(f"{out}/parsed")
     quarantine = parsed.where(F.col("problem").isNotNull()).select(
         *LANDED_SCHEMA.fieldNames()[:-1], F.col("bad_body").alias("body"), "problem"
     )
@@ -142,7 +144,7 @@ def normalize_landed(spark: SparkSession, landed: DataFrame, out: str, replace:
         *[(F.upper(F.col(f"_r.{c}")) if c == "standard_type" else F.col(f"_r.{c}")).alias(c) for c in RECORD_FIELDS],
     )
     sinks.write_parquet(recs, f"{out}/records", replace=replace)
-    stored = spark.read.parquet(f"{out}/records", replace=replace)
+    stored = spark.read.parquet(f"{out}/records")
     sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY, replace=replace)
     sinks.write_json_lines(stored, f"{out}/records_combined", replace=replace)
     return stored
@@ -194,20 +196,24 @@ def ingest_run(
 ) -> dict:
     """One ingest run; returns the request report, feed status and landed table.
 
-    New pages are appended under ``landed_sink`` (default: the run folder).
-    The pages already usable are computed once and stored before the walk.
+    New pages are appended under ``landed_sink`` (default: the run folder),
+    and the returned landed table is ``landed`` plus this run's pages. The
+    pages already usable are computed once and stored before the walk.
     """
     sink = landed_sink or f"{out}/landed"
     check_page_sizes(feeds, landed)
     sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable", replace=replace)
-    known = spark.read.parquet(f"{out}/usable", replace=replace)
+    known = spark.read.parquet(f"{out}/usable")
     feed_limits = feeds.groupBy("feed_id").agg(F.max("page_limit").alias("page_limit"))
     sinks.write_parquet(page_ops.resume_from_usable(feed_limits, known), f"{out}/resume", replace=replace)
-    resume = spark.read.parquet(f"{out}/resume", replace=replace)
+    resume = spark.read.parquet(f"{out}/resume")
     start = feed_limits.join(resume.where(~F.col("completed")).select("feed_id", F.col("page").alias("cursor")), "feed_id")
-    walked = ingest.walk(spark, start, transport, f"{out}/walk", known=known, landed_sink=sink, replace=replace)
+    run_tag = uuid.uuid4().hex[:12]
+    walked = ingest.walk(
+        spark, start, transport, f"{out}/walk", known=known, landed_sink=sink, replace=replace, run_tag=run_tag
+    )
     sinks.write_parquet(walked.drop("body"), f"{out}/walked", replace=replace)
-    stored = spark.read.parquet(f"{out}/walked", replace=replace)
+    stored = spark.read.parquet(f"{out}/walked")
     done_before = resume.where(F.col("completed")).select("feed_id", F.col("page").alias("stop_page"), "completed")
     sinks.write_parquet(ingest.feed_status(stored).unionByName(done_before), f"{out}/feed_status", replace=replace)
     requests = stored.where(F.col("source") == "requested").select(
@@ -220,10 +226,10 @@ def ingest_run(
         "http_status",
         "record_count",
     )
-    new_landed = read_parquet_or_empty(spark, sink, LANDED_SCHEMA)
+    new_landed = read_parquet_or_empty(spark, f"{sink}/batch={run_tag}-*", LANDED_SCHEMA)
     return {
         "requests": requests,
-        "status": spark.read.parquet(f"{out}/feed_status", replace=replace),
+        "status": spark.read.parquet(f"{out}/feed_status"),
         "landed": landed.select(*LANDED_SCHEMA.fieldNames()).unionByName(new_landed.select(*LANDED_SCHEMA.fieldNames())),
     }
 

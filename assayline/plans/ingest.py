@@ -104,6 +104,7 @@ def walk(
     max_waves: int = 64,
     landed_sink: str | None = None,
     replace: bool = False,
+    run_tag: str | None = None,
 ) -> DataFrame:
     """Walk feeds (feed_id, page_limit[, cursor]) from ``cursor`` (default 1) to their first stop.
 
@@ -115,7 +116,7 @@ def walk(
     Returns one row per page up to and including each feed's stop.
     """
     mode = "overwrite" if replace else "errorifexists"
-    run_tag = uuid.uuid4().hex[:12]
+    run_tag = run_tag or uuid.uuid4().hex[:12]
     cursor = F.col("cursor") if "cursor" in feeds.columns else F.lit(1)
     open_feeds = feeds.select(
         "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
