@@ -369,3 +369,12 @@ SELECT upper(standard_type) AS standard_type, standard_units, count(*)::BIGINT A
        count_if(({VALUE_SQL}) IS NOT NULL)::BIGINT AS with_value
 FROM activity_records GROUP BY 1, 2
 """
+
+_PROFILE_TYPES = {"activity_id": "bigint"}
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1}::INT AS position, '{c}' AS column_name, '{_PROFILE_TYPES.get(c, 'string')}' AS data_type, "
+    f"count(*)::BIGINT AS rows, count_if({c} IS NULL)::BIGINT AS nulls, count(DISTINCT {c})::BIGINT AS distinct_values "
+    "FROM activity_records"
+    for i, c in enumerate(RECORD_FIELDS)
+)

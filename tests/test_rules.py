@@ -150,3 +150,20 @@ def test_gate_job_can_raise(spark, data_root):
 
     with pytest.raises(quality.QualityGateError):
         records.quality_gate(spark, f"{data_root}/sf0.001", raise_on_failure=True)
+
+
+def test_silver_build_writes_when_the_gate_passes(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from assayline.plans import records
+    from assayline.schemas import RECORD_FIELDS, SILVER_COLUMNS
+    from tests.compare import rows_of
+
+    flagged = records.quarantine_bad_rows(spark, f"{data_root}/sf0.01")
+    clean = flagged.where(F.col("reason").isNull()).select(*RECORD_FIELDS)
+    out = run_dir(spark, "silver_pass")
+    silver = silver_pipeline(spark, clean, out)
+    assert silver.columns == list(SILVER_COLUMNS)
+    assert rows_of(silver) == rows_of(to_silver(clean))
+    by_type = spark.read.parquet(f"{out}/silver_by_type")
+    assert by_type.count() == clean.count()
