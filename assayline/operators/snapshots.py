@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.schemas import SILVER_COLUMNS, SNAPSHOT_TIME, SNAPSHOT_VERSION
+from assayline.sources.tables import read_parquet_if_present
 
 
 class SnapshotTable:
@@ -26,10 +27,7 @@ class SnapshotTable:
         self.columns = list(columns)
 
     def _appended(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_parquet_if_present(self.spark, self.path)
 
     def read(self) -> DataFrame:
         cols = [SNAPSHOT_VERSION, SNAPSHOT_TIME, *self.columns]

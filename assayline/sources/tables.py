@@ -53,11 +53,22 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_silver(read_table(spark, data_dir, "silver_history"))
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Parquet at ``path`` read with ``schema``, or no rows when nothing was written there."""
+# Errors that mean "nothing was written at this path yet".
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_parquet_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Parquet at ``path``, or None when nothing was written there; other errors propagate."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        if not any(code in str(err) for code in _NOTHING_THERE):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or no rows when nothing was written there."""
+    found = read_parquet_if_present(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
