@@ -2,9 +2,11 @@
 
 Checks are declared as rules and evaluated together: every row-level rule is
 a conditional count, and the duplicate-key rule counts key values that occur
-more than once. All of them come out of a single scan with one grouping by
-the key, whose map-side partial aggregation keeps a hot or null key cheap.
-The result is a small long-format report (one row per check).
+more than once. All row-level rules share one global aggregate (each task
+sends one row of partial counts); the key rule reads only the key column and
+shuffles one (key, count) partial per key, whose map-side aggregation keeps
+a hot or null key cheap. The result is a small long-format report (one row
+per check).
 """
 
 from __future__ import annotations
@@ -115,53 +117,42 @@ def record_rules() -> list:
 # Evaluation ----------------------------------------------------------------
 
 
-def _as_count(pred: Column) -> Column:
-    return F.coalesce(pred, F.lit(False)).cast("long")
+def _stack(totals: DataFrame, entries) -> DataFrame:
+    """One report row per (order, rule, column) entry of a single-row frame."""
+    rows = [
+        F.struct(
+            F.lit(order).alias("check_order"),
+            F.lit(rule.name).alias("check"),
+            F.lit(rule.severity).alias("severity"),
+            F.col(column).cast("long").alias("violations"),
+        )
+        for order, rule, column in entries
+    ]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def evaluate(df: DataFrame, rules) -> DataFrame:
-    """Evaluate rules in one pass; returns (check_order, check, severity, violations).
+    """Evaluate rules; returns (check_order, check, severity, violations).
 
-    With a key rule the rows are grouped by the key once: the partial
-    aggregate carries the per-key row count and the per-rule sums, so the
-    input is scanned a single time for the whole report.
+    Row-level rules come from one global aggregate over ``df``. A key rule
+    groups the key column alone, so the shuffle carries one small partial
+    per key instead of every rule's counts; nulls form one key value.
     """
     rules = list(rules)
     row_rules = [(i, r) for i, r in enumerate(rules) if isinstance(r, RowRule)]
     key_rules = [(i, r) for i, r in enumerate(rules) if isinstance(r, KeyRule)]
-    if len({r.key for _, r in key_rules}) > 1:
-        raise ValueError("rules may name one grouping key only")
-    names = {i: f"_r{i}" for i in range(len(rules))}
-
-    if key_rules:
-        key = key_rules[0][1].key
-        per_key = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.sum(_as_count(r.predicate)).alias(names[i]) for i, r in row_rules],
-        )
-        totals = per_key.agg(
-            *[F.coalesce(F.sum(names[i]), F.lit(0)).alias(names[i]) for i, _ in row_rules],
-            *[F.count_if(F.col("_rows") > 1).alias(names[i]) for i, _ in key_rules],
-        )
-    else:
-        totals = df.agg(*[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(names[i]) for i, r in row_rules])
-
-    stacked = totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i + 1).alias("check_order"),
-                        F.lit(r.name).alias("check"),
-                        F.lit(r.severity).alias("severity"),
-                        F.col(names[i]).cast("long").alias("violations"),
-                    )
-                    for i, r in enumerate(rules)
-                ]
-            )
-        ).alias("r")
-    )
-    return stacked.select("r.*")
+    parts = []
+    if row_rules:
+        totals = df.agg(*[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"_r{i}") for i, r in row_rules])
+        parts.append(_stack(totals, [(i + 1, r, f"_r{i}") for i, r in row_rules]))
+    for key in dict.fromkeys(r.key for _, r in key_rules):
+        per_key = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        repeated = per_key.agg(F.count_if(F.col("_rows") > 1).alias("_repeated"))
+        parts.append(_stack(repeated, [(i + 1, r, "_repeated") for i, r in key_rules if r.key == key]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def gate_report(df: DataFrame, rules=None) -> DataFrame:
@@ -227,31 +218,52 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
 def duplicate_key_rows(df: DataFrame, key: str = "activity_id", columns=RECORD_FIELDS) -> DataFrame:
     """Each repeated non-null key with its row count and distinct row versions.
 
-    Identical rows are collapsed first (with partial aggregation), so the
-    second grouping only sees one row per distinct version.
+    Repeated keys are found from the key column alone; only their rows go
+    on to the grouping by all columns (adaptive execution broadcasts the
+    repeated keys when they are few), and identical rows collapse map-side.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = df.join(repeated_keys(df, key), key, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("variants"))
-    return per_key.where(F.col("rows") > 1).select(key, "rows", "variants")
+    return per_key.select(key, "rows", "variants")
 
 
-def quarantine_reasons(df: DataFrame, key: str = "activity_id", salt_buckets: int = 1024) -> DataFrame:
-    """Every row with the first rule it breaks, or a null reason when clean.
-
-    Keys held by several rows are found with a partial aggregate and joined
-    back. Rows with a null key cannot match, so they get a spread-out second
-    join column instead of all hashing to one partition; adaptive execution
-    splits a hot non-null key on the probe side.
-    """
-    repeated = (
-        df.where(F.col(key).isNotNull())
+def repeated_keys(df: DataFrame, key: str = "activity_id") -> DataFrame:
+    """Non-null key values held by more than one row, from the key column alone."""
+    return (
+        df.select(key)
+        .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1)
-        .select(key, F.lit(0).alias("_spread"), F.lit(True).alias("_repeated"))
+        .select(key)
     )
-    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
-    flagged = with_parsed(df.withColumn("_spread", spread)).join(repeated, [key, "_spread"], "left")
+
+
+def quarantine_reasons(
+    df: DataFrame,
+    key: str = "activity_id",
+    keep_parsed: bool = False,
+    broadcast_max_keys: int = 5_000_000,
+) -> DataFrame:
+    """Every row with the first rule it breaks, or a null reason when clean.
+
+    Repeated keys are computed once and written to the run folder. When
+    they number at most ``broadcast_max_keys`` they are broadcast, so no
+    record moves; beyond that the records are shuffled by key, and adaptive
+    execution splits a hot key's partition (the null key included, whose
+    rows never match). With ``keep_parsed`` the parsed measurement columns
+    of :func:`with_parsed` are kept as well.
+    """
+    from assayline.operators.joins import lookup_rows_within
+    from assayline.sources.workspace import run_dir
+
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'repeated_keys')}/keys"
+    repeated_keys(df, key).write.parquet(path)
+    repeated = spark.read.parquet(path).withColumn("_repeated", F.lit(True))
+    if lookup_rows_within(repeated, broadcast_max_keys):
+        repeated = F.broadcast(repeated)
+    flagged = with_parsed(df).join(repeated, key, "left")
     bad = {c: F.col(c).isNotNull() & _parsed(c).isNull() for c in MEASURE_FIELDS}
     reason = (
         F.when(bad["standard_value"], F.lit("bad_value"))
@@ -259,4 +271,5 @@ def quarantine_reasons(df: DataFrame, key: str = "activity_id", salt_buckets: in
         .when(any_null(REQUIRED_IDS), F.lit("missing_id"))
         .when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("duplicate_id"))
     )
-    return flagged.select(*df.columns, reason.alias("reason"))
+    kept = [PARSED[c] for c in MEASURE_FIELDS] if keep_parsed else []
+    return flagged.select(*df.columns, reason.alias("reason"), *kept)

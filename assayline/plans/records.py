@@ -21,7 +21,7 @@ from assayline.functions.measures import (
     value_negative,
 )
 from assayline.operators import analytics, joins, quality, sinks
-from assayline.plans.silver_build import GateFailed, silver_pipeline, to_silver
+from assayline.plans.silver_build import GateFailed, silver_pipeline
 from assayline.schemas import RECORD_FIELDS, SILVER_SCHEMA
 from assayline.sources.tables import TABLES, read_table
 from assayline.sources.workspace import run_dir
@@ -196,15 +196,26 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with their first failing rule; clean rows go typed to Silver, the rest to quarantine."""
+    """Rows with their first failing rule; clean rows go typed to Silver, the rest to quarantine.
+
+    The flagged rows are written once with their parsed measurements, so
+    both tables are cut from that table without parsing again.
+    """
     out = run_dir(spark, "quarantine")
-    flagged = quality.quarantine_reasons(records(spark, data_dir).select(*RECORD_FIELDS))
+    flagged = quality.quarantine_reasons(records(spark, data_dir).select(*RECORD_FIELDS), keep_parsed=True)
     sinks.write_parquet(flagged, f"{out}/flagged", replace=True)
     stored = spark.read.parquet(f"{out}/flagged")
-    clean = to_silver(stored.where(F.col("reason").isNull()).select(*RECORD_FIELDS))
+    parsed = {c: F.col(quality.PARSED[c]) for c in quality.PARSED}
+    clean = stored.where(F.col("reason").isNull()).select(
+        *[
+            (upper_type(c) if c == "standard_type" else parsed[c] if c in parsed else F.col(c)).alias(c)
+            for c in RECORD_FIELDS
+        ]
+    )
     sinks.write_parquet(clean, f"{out}/silver", replace=True)
-    sinks.write_parquet(stored.where(F.col("reason").isNotNull()), f"{out}/quarantine", replace=True)
-    return stored
+    rows = stored.select(*RECORD_FIELDS, "reason")
+    sinks.write_parquet(rows.where(F.col("reason").isNotNull()), f"{out}/quarantine", replace=True)
+    return rows
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
