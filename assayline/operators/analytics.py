@@ -36,19 +36,34 @@ def type_frequencies(records: DataFrame) -> DataFrame:
     return ranked_counts(records, upper_type("standard_type"), "standard_type")
 
 
+def _stack_columns(totals: DataFrame, fields, values: dict) -> DataFrame:
+    """One row per column from a single-row frame: position plus the named values."""
+    return totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i + 1).alias("position"), *[F.col(f"{p}{i}").alias(n) for n, p in values.items()])
+                    for i, _ in enumerate(fields)
+                ]
+            )
+        ).alias("m")
+    ).select("m.*")
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: position, name, SQL type, rows, nulls and exact distinct values.
 
-    Nulls and the row count come from one aggregate; distinct values from
-    one pass that stacks (position, value) pairs, removes repeats (with a
-    partial aggregate) and counts per position.
+    Nulls and the row count come from one plain aggregate. Distinct counts
+    come from a second aggregate of distinct counts only: Spark expands each
+    row once per column (keeping each column's own type) and removes repeats
+    with a partial aggregate before the shuffle.
     """
     fields = df.schema.fields
-    totals = df.agg(
+    counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(f.name).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)],
     )
-    meta = totals.select(
+    meta = counts.select(
         F.explode(
             F.array(
                 *[
@@ -64,26 +79,17 @@ def table_profile(df: DataFrame) -> DataFrame:
             )
         ).alias("m")
     ).select("m.*")
-    pairs = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("position"), F.col(f.name).cast("string").alias("value"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        )
-    ).where(F.col("value").isNotNull())
-    distinct = pairs.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
+    distinct = df.agg(*[F.count_distinct(F.col(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)])
+    per_column = _stack_columns(distinct, fields, {"distinct_values": "_d"})
     # Both sides hold one row per column.
-    out = meta.join(F.broadcast(distinct), "position", "left")
+    out = meta.join(F.broadcast(per_column), "position")
     return out.select(
         F.col("position").cast("int").alias("position"),
         "column_name",
         "data_type",
         "rows",
         "nulls",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        F.col("distinct_values").cast("long").alias("distinct_values"),
     )
 
 
