@@ -115,13 +115,17 @@ def normalize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_landed(spark, _landed(spark, data_dir), out, replace=True)
 
 
-def normalize_landed(spark: SparkSession, landed: DataFrame, out: str, replace: bool = False) -> DataFrame:
+def normalize_landed(
+    spark: SparkSession, landed: DataFrame, out: str, replace: bool = False, per_page_json: bool = True
+) -> DataFrame:
     """Choose one copy per page, quarantine unusable pages, explode records.
 
     Writes records as JSON per page (a ``feed_id=/page_no=`` folder each,
     numeric page order), all records as one JSON dataset, and the unusable
     pages to a quarantine table; returns the combined records. With
-    ``replace`` the outputs replace earlier ones under ``out``.
+    ``replace`` the outputs replace earlier ones under ``out``. The per-page
+    output makes one small file per page; ``per_page_json=False`` skips it
+    for feeds with very many pages.
     """
     chosen = with_page_parse(page_ops.latest_copy(landed))
     # One parse serves both outputs: records of usable pages, plus one row
@@ -145,7 +149,8 @@ def normalize_landed(spark: SparkSession, landed: DataFrame, out: str, replace:
     )
     sinks.write_parquet(recs, f"{out}/records", replace=replace)
     stored = spark.read.parquet(f"{out}/records")
-    sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY, replace=replace)
+    if per_page_json:
+        sinks.write_json_lines(stored, f"{out}/records_by_page", partition_by=PAGE_KEY, replace=replace)
     sinks.write_json_lines(stored, f"{out}/records_combined", replace=replace)
     return stored
 
