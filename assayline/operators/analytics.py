@@ -14,6 +14,7 @@ from assayline.operators.ordering import with_position
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats included."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 

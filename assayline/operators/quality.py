@@ -62,6 +62,7 @@ def any_null(columns) -> Column:
 
 
 def required_rule(ids=REQUIRED_IDS, name: str = "required_ids") -> RowRule:
+    """Rows missing any required id (null; empty text is an id)."""
     return RowRule(name, any_null(ids))
 
 
@@ -84,6 +85,7 @@ def numeric_rule(column: str, name: str | None = None) -> RowRule:
 
 
 def duplicate_rule(key: str = "activity_id", name: str = "duplicate_ids") -> KeyRule:
+    """Key values, nulls as one value, held by more than one row."""
     return KeyRule(name, key)
 
 
@@ -187,14 +189,17 @@ def enforce(report: DataFrame) -> list:
 
 
 def check_required(df: DataFrame, ids=REQUIRED_IDS) -> DataFrame:
+    """One (check, violations) row: rows missing a required id."""
     return evaluate(df, [required_rule(ids)]).select("check", "violations")
 
 
 def check_duplicate_keys(df: DataFrame, key: str = "activity_id") -> DataFrame:
+    """One (check, violations) row: key values held by more than one row."""
     return evaluate(df, [duplicate_rule(key)]).select("check", "violations")
 
 
 def check_numeric(df: DataFrame, columns=MEASURE_FIELDS) -> DataFrame:
+    """One row per measurement column: present texts that are not numbers."""
     report = evaluate(with_parsed(df, columns), [numeric_rule(c) for c in columns])
     return report.select(F.col("check").alias("column_name"), "violations")
 

@@ -26,6 +26,7 @@ PAGE_KEY = ["feed_id", "page_no"]
 
 
 def is_retryable(reply: Column) -> Column:
+    """Connection errors, timeouts and server errors (status 500 and above) are retried."""
     kind = reply["reply_kind"]
     server_error = (kind == F.lit("http_error")) & (reply["http_status"] >= F.lit(FIRST_RETRYABLE_STATUS))
     return F.coalesce(kind.isin(*RETRYABLE_KINDS) | server_error, F.lit(False))
@@ -51,6 +52,7 @@ def listed_replies(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 
 def reply_struct() -> Column:
+    """The fields of one attempt's reply, ordered by attempt number."""
     return F.struct("attempt_no", "reply_kind", "http_status", "latency_ms")
 
 

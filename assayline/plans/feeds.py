@@ -36,14 +36,17 @@ def _feeds(feed_pages: DataFrame) -> DataFrame:
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested page: attempts made, outcome, last reply and time spent waiting."""
     return retry.outcomes(_replies(spark, data_dir))
 
 
 def dedupe_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One landed row per page: the latest landing, ties to the greatest body."""
     return page_ops.latest_copy(_landed(spark, data_dir))
 
 
 def raw_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct landed row: page metadata, record count and any problem with the body."""
     return page_ops.scan_pages(_landed(spark, data_dir))
 
 
@@ -59,18 +62,22 @@ def validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages, usable pages, records and short pages per feed, plus a total row."""
     return page_ops.record_counts(_landed(spark, data_dir))
 
 
 def pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages each feed serves that have no usable landed copy, and why."""
     return page_ops.pending(_feed_pages(spark, data_dir), _landed(spark, data_dir))
 
 
 def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: where a resumed ingest starts, or the last page of a completed feed."""
     return page_ops.resume_points(_feeds(_feed_pages(spark, data_dir)), _landed(spark, data_dir))
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose landed and served bodies hold different activity id sets, with the differences counted."""
     return page_ops.drift(_landed(spark, data_dir), _feed_pages(spark, data_dir))
 
 
@@ -178,7 +185,7 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class PageSizeChanged(ValueError):
-    pass
+    """A feed's landed pages were requested with another page size."""
 
 
 def check_page_sizes(feeds: DataFrame, landed: DataFrame) -> None:

@@ -36,24 +36,29 @@ def grain_check(gold_df: DataFrame) -> DataFrame:
 
 
 def counts_check(gold_df: DataFrame) -> DataFrame:
+    """One (check, violations) row: Gold rows whose distinct molecule count is null or negative."""
     c = F.col("count_distinct_mol_id")
     return quality.count_violations(gold_df, "count_null_or_negative", c.isNull() | (c < 0))
 
 
 def averages_check(gold_df: DataFrame) -> DataFrame:
+    """One (check, violations) row: Gold rows whose mean is null, zero or negative."""
     a = F.col("avg_standard_value")
     return quality.count_violations(gold_df, "average_null_or_not_positive", a.isNull() | (a <= 0))
 
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether Gold holds one row per (assay, target) pair."""
     return grain_check(gold(spark, data_dir, with_members=False))
 
 
 def check_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows whose distinct molecule count is null or negative (warning only)."""
     return counts_check(gold(spark, data_dir, with_members=False))
 
 
 def check_gold_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows whose mean is null, zero or negative (warning only)."""
     return averages_check(gold(spark, data_dir, with_members=False))
 
 
@@ -63,6 +68,7 @@ def gold_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Gold row once, with its target's name, type and organism when known."""
     targets = read_table(spark, data_dir, "targets").select("target_id", "pref_name", "target_type", "organism")
     return joins.enrich(gold(spark, data_dir), targets, "target_id", how="left")
 
@@ -113,6 +119,7 @@ def gold_pipeline(spark: SparkSession, silver: DataFrame, out: str, replace: boo
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and save Silver, write Gold as a named table, run the Gold checks; returns Gold."""
     result = gold_pipeline(spark, read_silver(spark, data_dir), run_dir(spark, "build_gold"), replace=True)
     return spark.table(result["gold"])
 

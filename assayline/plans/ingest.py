@@ -41,7 +41,7 @@ WALK_COLUMNS = [
 
 
 class FeedWalkError(RuntimeError):
-    pass
+    """Feeds were still open after the largest allowed number of waves."""
 
 
 def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) -> DataFrame:

@@ -38,6 +38,7 @@ TYPE_DESCRIPTIONS = [
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised records table of a data folder."""
     return read_table(spark, data_dir, "activity_records")
 
 
@@ -54,10 +55,12 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the records: position, type, rows, nulls and exact distinct values."""
     return analytics.table_profile(records(spark, data_dir))
 
 
 def type_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per upper-cased measurement type, ranked from most to least frequent."""
     return analytics.type_frequencies(records(spark, data_dir))
 
 
@@ -109,6 +112,7 @@ def assay_target_summary(spark: SparkSession, data_dir: str, with_members: bool
 
 
 def typed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured value and log potency parsed to numbers, with a flag for texts that do not parse."""
     return records(spark, data_dir).select(
         "activity_id",
         "standard_value",
@@ -121,6 +125,7 @@ def typed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record, the null-aware flags the checks and the Gold filter use."""
     v = parse_number("standard_value")
     p = parse_number("log_potency")
     return records(spark, data_dir).select(
@@ -133,10 +138,12 @@ def measurement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per record column."""
     return quality.null_counts(records(spark, data_dir), RECORD_FIELDS)
 
 
 def approx_heavy_targets(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """Targets holding at least ``share`` of all records, to plan for skew."""
     return analytics.heavy_keys(records(spark, data_dir), "target_id", share)
 
 
@@ -146,6 +153,7 @@ def sample_records(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record column: exact nulls and an estimate of distinct values."""
     return analytics.approx_profile(records(spark, data_dir).select(*RECORD_FIELDS))
 
 
@@ -160,14 +168,17 @@ def records_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records lacking an activity, molecule or target id."""
     return quality.check_required(records(spark, data_dir))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity ids held by more than one record."""
     return quality.check_duplicate_keys(records(spark, data_dir))
 
 
 def check_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measurement column, texts that are present but not numbers."""
     return quality.check_numeric(records(spark, data_dir))
 
 
@@ -187,11 +198,13 @@ def quality_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool = Fa
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All record checks, blocking and warning, with their violation counts; never raises."""
     report = quality.evaluate(quality.with_parsed(records(spark, data_dir)), quality.record_rules())
     return report.select("check", "severity", "violations")
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated activity id with its number of rows and of distinct row versions."""
     return quality.duplicate_key_rows(records(spark, data_dir))
 
 

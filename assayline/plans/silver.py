@@ -20,22 +20,27 @@ STATUS = "activity_value_status"
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot table of a data folder: every Silver version written."""
     return read_table(spark, data_dir, "silver_history")
 
 
 def gold_rows(spark: SparkSession, data_dir: str, kind: str = "IC50", unit: str = "nM") -> DataFrame:
+    """Current Silver rows that Gold uses: ``kind`` measurements with a value, in ``unit``."""
     return analytics.measurement_filter(read_silver(spark, data_dir), kind, unit)
 
 
 def label_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current Silver with activity_value_status: missing when the value is null, else present."""
     return read_silver(spark, data_dir).withColumn(STATUS, presence_label("standard_value"))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current Silver rows per value presence label."""
     return analytics.value_counts(label_presence(spark, data_dir), STATUS)
 
 
 def filter_by_type(spark: SparkSession, data_dir: str, kind: str = "KI") -> DataFrame:
+    """Id and value of current Silver measurements of one type (exact match)."""
     silver = read_silver(spark, data_dir)
     return silver.where(F.col("standard_type") == F.lit(kind)).select("activity_id", "standard_value")
 
@@ -49,37 +54,45 @@ def partitioned_scan(spark: SparkSession, data_dir: str, kind: str = "IC50") ->
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` current Silver rows with the lowest activity ids."""
     return top_rows(read_silver(spark, data_dir), [F.col("activity_id").asc()], n)
 
 
 def filter_measurements(spark: SparkSession, data_dir: str, kind: str = "IC50", unit: str = "nM") -> DataFrame:
+    """The current Silver measurements Gold summarises."""
     return gold_rows(spark, data_dir, kind, unit).select(
         "activity_id", "molecule_id", "target_id", "standard_value", "assay_id"
     )
 
 
 def target_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: the molecules measured as IC50 in nM, repeats included, and their count."""
     return analytics.target_rollup(gold_rows(spark, data_dir))
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (assay, target) pairs with IC50 measurements in nM; nulls equal."""
     return gold_rows(spark, data_dir).select("assay_id", "target_id").distinct()
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current Silver rows whose value is null or below zero."""
     v = F.col("standard_value")
     return quality.count_violations(read_silver(spark, data_dir), "value_null_or_negative", v.isNull() | value_negative(v))
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current Silver rows whose log potency lies outside 0 to 14 (NaN counts as outside)."""
     return quality.count_violations(read_silver(spark, data_dir), "potency_out_of_range", out_of_range(F.col("log_potency")))
 
 
 def approx_distinct_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (assay, target): exact rows and an estimate of distinct molecules."""
     return analytics.approx_distinct_members(gold_rows(spark, data_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: exact count and approximate median and 90th percentile of IC50 values."""
     return analytics.approx_quantiles(gold_rows(spark, data_dir))
 
 
@@ -172,14 +185,17 @@ def append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Silver as written at ``version``; an unknown version fails."""
     return snapshots.as_of(history(spark, data_dir), version)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version written: its time and row count."""
     return snapshots.history_summary(history(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version, the activity ids added, removed or changed since the version before."""
     return snapshots.changes(history(spark, data_dir))
 
 

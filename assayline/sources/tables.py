@@ -18,6 +18,7 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
