@@ -224,8 +224,7 @@ def ingest_run(
     walked = ingest.walk(
         spark, start, transport, f"{out}/walk", known=known, landed_sink=sink, replace=replace, run_tag=run_tag
     )
-    sinks.write_parquet(walked.drop("body"), f"{out}/walked", replace=replace)
-    stored = spark.read.parquet(f"{out}/walked")
+    stored = walked.drop("body")
     done_before = resume.where(F.col("completed")).select("feed_id", F.col("page").alias("stop_page"), "completed")
     sinks.write_parquet(ingest.feed_status(stored).unionByName(done_before), f"{out}/feed_status", replace=replace)
     requests = stored.where(F.col("source") == "requested").select(

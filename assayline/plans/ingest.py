@@ -122,10 +122,11 @@ def walk(
         "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
     )
     waves_run = 0
+    # The caller's feed list is written once; later waves derive the open
+    # feeds from the stored wave tables, so their lineage stays short.
+    open_feeds.write.mode(mode).parquet(f"{work}/open")
+    open_feeds = spark.read.parquet(f"{work}/open")
     for wave in range(max_waves):
-        open_path = f"{work}/open/wave={wave}"
-        open_feeds.write.mode(mode).parquet(open_path)
-        open_feeds = spark.read.parquet(open_path)
         if open_feeds.isEmpty():
             break
         waves_run += 1
