@@ -194,3 +194,13 @@ def test_normalize_keeps_null_elements_and_skips_empty_pages(spark):
     got = sorted((r["page_no"], r["record_pos"], r["activity_id"], r["standard_value"]) for r in feeds.normalize_landed(spark, landed, out).collect())
     assert got == [(2, 1, None, None), (2, 2, 7, "2.50")]
     assert [r["page_no"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
+
+
+def test_feed_to_gold_reports_every_stage(spark, data_root):
+    report = {r["stage"]: r for r in feeds.feed_to_gold(spark, f"{data_root}/sf0.001").collect()}
+    assert list(report) == ["ingest", "normalize", "silver", "gold"]
+    assert report["normalize"]["rows"] > 0
+    if report["silver"]["status"] == "gate_failed":
+        assert report["gold"]["status"] == "skipped" and report["silver"]["rows"] == 0
+    else:
+        assert report["gold"]["status"] == "written"
