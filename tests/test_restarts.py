@@ -7,6 +7,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -102,8 +103,6 @@ def test_number_rule_matches_python(spark, texts):
 
 
 def test_resume_with_another_page_size_is_refused(spark):
-    import pytest
-
     out = run_dir(spark, "page_size_test")
     nothing = spark.createDataFrame([], LANDED_SCHEMA)
     first = feeds.ingest_run(spark, spark.createDataFrame([(1, 4)], "feed_id bigint, page_limit int"), nothing, HttpFeed("http://feed.invalid/a", get=_serve(10), sleep=lambda s: None), f"{out}/run1")

@@ -7,11 +7,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from assayline.functions.measures import parse_error, parse_number
+from assayline.functions.measures import out_of_range, parse_error, parse_number, value_negative
 from assayline.operators import quality, retry
+from assayline.plans import records
 from assayline.plans.silver_build import GateFailed, silver_pipeline, to_silver
-from assayline.schemas import RECORD_SCHEMA
+from assayline.schemas import RECORD_FIELDS, RECORD_SCHEMA, SILVER_COLUMNS
 from assayline.sources.workspace import run_dir
+from tests.compare import rows_of
 
 
 @pytest.mark.parametrize(
@@ -137,8 +139,6 @@ def test_gate_report_marks_first_failure(spark):
 
 
 def test_nan_counts_above_every_number(spark):
-    from assayline.functions.measures import out_of_range, value_negative
-
     df = spark.createDataFrame([(float("nan"),), (0.0,), (14.0,), (None,), (-1.0,)], "v double")
     got = df.select(out_of_range(F.col("v")).alias("o"), value_negative(F.col("v")).alias("n")).collect()
     assert [r["o"] for r in got] == [True, False, False, None, True]
@@ -146,19 +146,11 @@ def test_nan_counts_above_every_number(spark):
 
 
 def test_gate_job_can_raise(spark, data_root):
-    from assayline.plans import records
-
     with pytest.raises(quality.QualityGateError):
         records.quality_gate(spark, f"{data_root}/sf0.001", raise_on_failure=True)
 
 
 def test_silver_build_writes_when_the_gate_passes(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from assayline.plans import records
-    from assayline.schemas import RECORD_FIELDS, SILVER_COLUMNS
-    from tests.compare import rows_of
-
     flagged = records.quarantine_bad_rows(spark, f"{data_root}/sf0.01")
     clean = flagged.where(F.col("reason").isNull()).select(*RECORD_FIELDS)
     out = run_dir(spark, "silver_pass")
