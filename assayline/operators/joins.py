@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.sources.workspace import run_dir
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
@@ -57,7 +59,11 @@ def salted_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     if hot is None:
-        hot = hot_keys(fact, key)
+        # Written once: both sides use it, and the sample is read only once more.
+        spark = fact.sparkSession
+        path = f"{run_dir(spark, 'hot_keys')}/keys"
+        hot_keys(fact, key).write.parquet(path)
+        hot = spark.read.parquet(path)
     fact_cols = fact.columns
     lookup_cols = [c for c in lookup.columns if c != key]
     row_hash = F.xxhash64(*fact_cols)
