@@ -109,3 +109,16 @@ def test_partition_profile_sums_to_row_count(spark):
     prof = analytics.partition_profile(df)
     assert prof.agg(F.sum("rows")).first()[0] == 1000
     assert prof.count() == 7
+
+
+def test_sinks_replace_only_when_asked(spark):
+    from assayline.operators import sinks
+
+    path = f"{run_dir(spark, 'sink_test')}/table"
+    first = spark.range(3)
+    sinks.write_parquet(first, path)
+    with pytest.raises(Exception):
+        sinks.write_parquet(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+    sinks.write_parquet(spark.range(5), path, replace=True)
+    assert spark.read.parquet(path).count() == 5
