@@ -122,3 +122,21 @@ def test_sinks_replace_only_when_asked(spark):
     assert spark.read.parquet(path).count() == 3
     sinks.write_parquet(spark.range(5), path, replace=True)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_json_lines_round_trip_keeps_odd_text(spark):
+    from assayline.operators import sinks
+    from assayline.schemas import RECORD_SCHEMA
+    from tests.compare import rows_of
+
+    # Made-up records with odd text: blanks, empty strings, non-ASCII, nulls and a repeated row.
+    rows = [
+        (1, " MOL1 ", "", "ASYé", "ic50", " 12.5 ", "µM", None, "DOC一"),
+        (1, " MOL1 ", "", "ASYé", "ic50", " 12.5 ", "µM", None, "DOC一"),
+        (None, None, None, None, None, None, None, None, None),
+        (2, 'M"2', "T\\2", "A\n2", "Ki", "n/a", "nM", "NaN", ""),
+    ]
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    path = f"{run_dir(spark, 'json_odd')}/records"
+    sinks.write_json_lines(df, path)
+    assert rows_of(sinks.read_json_lines(spark, path)) == rows_of(df)
