@@ -8,7 +8,6 @@ existed before is overwritten.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -47,12 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder for one run of a job."""
+    """A new, unused folder for one run of a job; Spark creates it with the first write."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label)
-    path = f"{checkpoint_root(spark)}/assayline/{safe}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/assayline/{safe}-{uuid.uuid4().hex[:12]}"
 
 
 def run_table_name(label: str) -> str:
