@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ REMEMBERED_WORDS = 700_000
 
 # White space other than the blank and the newline.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+# Punctuation after a word is a piece of its own; the apostrophe is not, as in "don't".
+_PUNCTUATION = ".,;:!?%&$*#\")]"
 _LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
 
@@ -64,32 +67,59 @@ class WordEncoder:
             return _LONE_SPACE.split(text)
         return text.replace("\n", " \n").split(" ")
 
+    def _remember(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+
+    def _ids_of(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered words one after the other, and how many each has."""
+        start, count = self.ends[code], self.ends[code + 1] - self.ends[code]
+        upto = np.cumsum(count)
+        return self.ids[np.repeat(start - upto + count, count) + np.arange(count.sum())], count
+
+    def _learn(self, words: set) -> None:
+        """Remember new words. One that ends in punctuation is put together from its two parts."""
+        codes, composed, simple = self.codes, {}, set()
+        for word in words:
+            if isinstance(word, str) and word[:1] != "\n":
+                core = word.rstrip(_PUNCTUATION)
+                if core != word and core[-1:].isalpha():
+                    composed[word] = core, (word[len(core) :],)
+                    simple.update(part for part in composed[word] if part not in codes)
+                    continue
+            simple.add(word)
+        new = []
+        for word in simple:
+            codes[word] = len(codes)
+            new.append(word[0] if isinstance(word, tuple) else word if word[:1] == "\n" else " " + word)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self._remember(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+        parts = np.fromiter((codes[part] for pair in composed.values() for part in pair), np.int64, 2 * len(composed))
+        for word in composed:
+            codes[word] = len(codes)
+        ids, lengths = self._ids_of(parts)
+        self._remember(ids, lengths.reshape(-1, 2).sum(axis=1))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and how many each text has."""
         if len(self.codes) > REMEMBERED_WORDS:
             self._forget()
-        codes, new, words, sizes = self.codes, [], [], []
+        words, sizes = [], []
         for text in texts:
             pieces = self.pieces(text)
             # A first word has no blank before it, so a tuple keeps it apart from later ones.
             pieces[0] = (pieces[0],)
             words += pieces
             sizes.append(len(pieces))
-        for word in set(words).difference(codes):
-            codes[word] = len(codes)
-            new.append(word[0] if isinstance(word, tuple) else word if word[:1] == "\n" else " " + word)
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-        start, count = self.ends[code], self.ends[code + 1] - self.ends[code]
+        code = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.nonzero(code < 0)[0].tolist()
+        if unknown:
+            self._learn({words[i] for i in unknown})
+            code[unknown] = [self.codes[words[i]] for i in unknown]
+        ids, count = self._ids_of(code)
         upto = np.concatenate([[0], np.cumsum(count)])
-        taken = np.repeat(start - upto[:-1], count) + np.arange(upto[-1])
-        doc = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[taken], np.diff(upto[doc])
+        return ids, np.diff(upto[np.concatenate([[0], np.cumsum(sizes)])])
 
 
 _encoders: dict[int, WordEncoder] = {}
