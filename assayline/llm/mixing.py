@@ -4,12 +4,14 @@ Tokens are summed per cell (source, language, topic). Iterative proportional
 fitting then rakes the cells' weights until each of the three marginals has
 its target share, and documents are sampled with the probability that gives
 each cell its weight. All steps work on the table of cells, which has at most
-one row per combination of the three values, except for one pass that counts
-tokens and one that samples.
+one row per combination of the three values, except for one pass that measures
+the texts and one that samples them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,26 +20,28 @@ from assayline.sources.workspace import run_dir
 
 AXES = ("source", "lang", "topic")
 
-# Words that tell a topic, tried in this order; other texts are "general".
+# Strings that tell a topic, tried in this order; other texts are "general".
 TOPICS = {
-    "licences": "licen[cs]ed? under|general public license|copyright|all rights reserved",
-    "credentials": "password|secret|token ?=|api[_ ]key|private key",
-    "contacts": "@[a-z0-9-]+[.]|[+][0-9]",
-    "tables": "[|] [^|\n]+ [|]",
+    "licences": ("Licensed under", "licensed under", "General Public License", "Copyright", "All rights reserved"),
+    "credentials": ("password", "secret", "token =", "api_key", "PRIVATE KEY"),
+    "contacts": ("@", "+1 ("),
+    "tables": (" | ",),
 }
+# Mean length of a token; the shares only need lengths relative to each other.
+BYTES_PER_TOKEN = 4
 
 
 def topic_of(text: Column) -> Column:
-    """The first topic of TOPICS whose words occur in the text."""
+    """The first topic of TOPICS one of whose strings occurs in the text."""
     named = F.when(F.lit(False), F.lit(""))
-    for topic, words in TOPICS.items():
-        named = named.when(text.rlike(f"(?i){words}"), F.lit(topic))
+    for topic, strings in TOPICS.items():
+        named = named.when(reduce(Column.__or__, [text.contains(s) for s in strings]), F.lit(topic))
     return named.otherwise(F.lit("general"))
 
 
-def count_tokens(text: Column) -> Column:
-    """White-space separated words of a text, as a long; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\s]++")), F.lit(0)).cast("long")
+def estimate_tokens(text: Column) -> Column:
+    """About how many tokens a text has, from its bytes; 0 for null and empty texts."""
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
 def tempered_targets(cells: DataFrame, axis: str, power: float) -> Column:
@@ -94,14 +98,14 @@ def mix_documents(
     the greatest weight is kept whole and every other cell in proportion, so
     no document is repeated. The choice depends on doc_id, text and seed
     alone. Returns the input's rows and columns plus ``column``, a struct of
-    topic, tokens, weight and probability. Documents without words stay, with probability 1:
+    topic, tokens, weight and probability. Empty documents stay, with probability 1:
     they have no tokens to mix. Null sources and languages are values of
     their own.
     """
     powers = powers or {"source": 0.8, "lang": 0.8, "topic": 0.9}
     spark = docs.sparkSession
     mixed = docs.withColumn(
-        column, F.struct(topic_of(F.coalesce("text", F.lit(""))).alias("topic"), count_tokens(F.col("text")).alias("tokens"))
+        column, F.struct(topic_of(F.coalesce("text", F.lit(""))).alias("topic"), estimate_tokens(F.col("text")).alias("tokens"))
     )
     mixed.groupBy("source", "lang", F.col(f"{column}.topic").alias("topic")).agg(F.sum(f"{column}.tokens").alias("tokens")).where(
         "tokens > 0"
