@@ -196,7 +196,7 @@ def fit_toxicity(sample: pd.DataFrame, epochs: int = 4, min_texts: int = 3, seed
     the limit unless all labels are toxic.
     """
     rng = np.random.default_rng(seed)
-    texts, toxic = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(np.int64)
+    texts, toxic = pa.array(sample["text"].tolist(), pa.string()), sample["label"].to_numpy(np.int64)
     fit = np.arange(len(toxic)) % 3 != 0
     model = _new_model(texts.filter(pa.array(fit)), toxic[fit], min_texts, rng)
     if 0 < toxic[fit].sum() < fit.sum():
