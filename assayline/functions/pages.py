@@ -46,23 +46,22 @@ def parse_envelope(body: str | Column, records: bool = True) -> Column:
     return F.from_json(quote_text_numbers(body), ENVELOPE_SCHEMA, options)
 
 
-def is_json_object(body: str | Column, envelope: Column | None = None) -> Column:
-    """True when the body parses as one JSON object.
+def is_json_object(body: str | Column) -> Column:
+    """True when the body is one complete JSON object and nothing else; false for null.
 
-    When a parsed envelope is given and it came out clean, the second parse
-    is skipped.
+    Spark's parser stops at the end of the first value, so the body is parsed
+    inside an object of its own: text after it then breaks that object.
     """
-    as_map = F.from_json(_col(body), "map<string,string>").isNotNull()
-    if envelope is None:
-        return F.coalesce(as_map, F.lit(False))
-    clean = envelope.isNotNull() & envelope[CORRUPT_COLUMN].isNull()
-    return F.when(clean, F.lit(True)).otherwise(F.coalesce(as_map, F.lit(False)))
+    wrapped = F.concat(F.lit('{"body":'), _col(body), F.lit(',"end_of_body":1}'))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(wrapped, "body struct<page_meta:string>, end_of_body int", options)
+    return F.coalesce(parsed["body"].isNotNull() & (parsed["end_of_body"] == 1), F.lit(False))
 
 
 def page_problem(body: str | Column, envelope: Column) -> Column:
     """'unparsable', 'missing_records' or null for a usable body."""
     return (
-        F.when(~is_json_object(body, envelope), F.lit(PROBLEM_UNPARSABLE))
+        F.when(~is_json_object(body), F.lit(PROBLEM_UNPARSABLE))
         .when(envelope["activities"].isNull(), F.lit(PROBLEM_MISSING_RECORDS))
     )
 

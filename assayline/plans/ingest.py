@@ -40,15 +40,19 @@ WALK_COLUMNS = [
 ]
 
 
-class FeedWalkError(RuntimeError):
-    """Feeds were still open after the largest allowed number of waves."""
+# Page numbers made from one row at a time, so that no array grows with a feed.
+_PAGE_BLOCK = 4096
 
 
 def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) -> DataFrame:
-    pages = open_feeds.select(
+    end = F.col("cursor") + F.col("size") - 1
+    blocks = open_feeds.select(
+        "*", F.explode(F.sequence(F.col("cursor"), end, F.lit(_PAGE_BLOCK).cast("long"))).alias("_from")
+    )
+    pages = blocks.select(
         "feed_id",
         "page_limit",
-        F.explode(F.sequence(F.col("cursor"), F.col("cursor") + F.col("size") - 1)).alias("page_no"),
+        F.explode(F.sequence(F.col("_from"), F.least(end, F.col("_from") + _PAGE_BLOCK - 1))).alias("page_no"),
     ).withColumn("page_offset", (F.col("page_no") - 1) * F.col("page_limit"))
     if known is not None:
         pages = pages.join(known.select(*PAGE_KEY, F.col("record_count").alias("_known")), PAGE_KEY, "left")
@@ -100,8 +104,6 @@ def walk(
     work: str,
     known: DataFrame | None = None,
     first_wave: int = 8,
-    max_wave: int = 4096,
-    max_waves: int = 64,
     landed_sink: str | None = None,
     replace: bool = False,
     run_tag: str | None = None,
@@ -121,15 +123,14 @@ def walk(
     open_feeds = feeds.select(
         "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
     )
-    waves_run = 0
-    # The caller's feed list is written once; later waves derive the open
-    # feeds from the stored wave tables, so their lineage stays short.
-    open_feeds.write.mode(mode).parquet(f"{work}/open")
-    open_feeds = spark.read.parquet(f"{work}/open")
-    for wave in range(max_waves):
+    wave = 0
+    while True:
+        # The open feeds are written for every wave, so a wave's plan is as
+        # short as the first one's.
+        open_feeds.write.mode(mode).parquet(f"{work}/open/wave={wave}")
+        open_feeds = spark.read.parquet(f"{work}/open/wave={wave}")
         if open_feeds.isEmpty():
             break
-        waves_run += 1
         wave_path = f"{work}/walk/wave={wave}"
         _resolve_wave(open_feeds, transport, known).write.mode(mode).parquet(wave_path)
         stored = spark.read.parquet(wave_path)
@@ -146,18 +147,14 @@ def walk(
         next_cursor = F.col("cursor") + F.col("size")
         # The short page that ends a feed of T records is page floor(T / limit) + 1.
         last_page = F.floor(F.col("_total") / F.col("page_limit")) + 1
-        next_size = F.least(
-            F.lit(max_wave).cast("long"),
-            F.greatest(F.col("size") * 2, F.coalesce(last_page - next_cursor + 1, F.lit(0))),
-        )
+        next_size = F.greatest(F.col("size") * 2, F.coalesce(last_page - next_cursor + 1, F.lit(0)))
         open_feeds = (
             open_feeds.join(stop, "feed_id", "left_anti")
             .join(announced, "feed_id", "left")
             .select("feed_id", "page_limit", next_cursor.alias("cursor"), next_size.cast("long").alias("size"))
         )
-    else:
-        raise FeedWalkError(f"feeds still open after {max_waves} waves")
-    if waves_run == 0:
+        wave += 1
+    if wave == 0:
         # Nothing to walk: an empty result with the walk's columns.
         return _resolve_wave(open_feeds, transport, known).join(open_feeds.select("feed_id"), "feed_id", "left_semi").select(*WALK_COLUMNS)
     resolved = spark.read.parquet(f"{work}/walk")

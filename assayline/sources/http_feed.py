@@ -10,6 +10,7 @@ is set by the number of partitions of the request frame.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -43,17 +44,19 @@ def urllib_get(url: str, timeout: float) -> Reply:
     start = time.monotonic()
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            body = response.read().decode("utf-8")
+            data = response.read()
             status = response.status
     except urllib.error.HTTPError as err:
         return Reply("http_error", err.code, None, int(1000 * (time.monotonic() - start)))
     except TimeoutError:
         return Reply("timeout", None, None, int(1000 * timeout))
-    except (urllib.error.URLError, ConnectionError, OSError) as err:
+    except (http.client.HTTPException, urllib.error.URLError, OSError) as err:
+        # A reply cut off in transfer is an http.client.IncompleteRead.
         kind = "timeout" if isinstance(getattr(err, "reason", None), TimeoutError) else "connection_error"
         return Reply(kind, None, None, int(1000 * (time.monotonic() - start)))
     latency = int(1000 * (time.monotonic() - start))
     try:
+        body = data.decode("utf-8")
         json.loads(body)
     except ValueError:
         return Reply("invalid_json", status, None, latency)
@@ -96,7 +99,9 @@ class HttpFeed:
     """Pages of a REST resource addressed by ``limit`` and ``offset`` query parameters.
 
     ``get`` and ``sleep`` may be replaced (for instance in tests); they are
-    shipped to the executors with the task, so they must be picklable.
+    shipped to the executors with the task, so they must be picklable. The
+    requests of a wave are dealt over ``parallel_requests`` tasks, whichever
+    feeds they belong to.
     """
 
     def __init__(
@@ -107,8 +112,10 @@ class HttpFeed:
         sleep: Callable[[float], None] = time.sleep,
         max_attempts: int = retry.MAX_ATTEMPTS,
         base_delay: int = retry.BASE_DELAY_SECONDS,
+        parallel_requests: int = 32,
     ):
         self.url = url
+        self.parallel_requests = parallel_requests
         self.timeout = timeout
         self.get = get
         self.sleep = sleep
@@ -135,6 +142,9 @@ class HttpFeed:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Answer requests (feed_id, page_no, page_offset, page_limit, ...) with fetch columns."""
-        keys = requests.select("feed_id", "page_no", "page_limit", "page_offset")
+        # With a stated number, adaptive execution does not merge the partitions.
+        keys = requests.select("feed_id", "page_no", "page_limit", "page_offset").repartition(
+            self.parallel_requests, "feed_id", "page_no"
+        )
         fetched = keys.mapInPandas(self._fetch_batches, FETCH_SCHEMA)
         return requests.join(fetched, ["feed_id", "page_no"], "left")

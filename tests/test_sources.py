@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import http.client
 import json
 import os
 import tempfile
+import urllib.request
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from assayline.functions.pages import with_page_parse
 from assayline.operators import analytics
 from assayline.operators import pages as page_ops
 from assayline.plans import ingest
+from assayline.schemas import LANDED_SCHEMA
 from assayline.sources.files import NoInputFiles, read_page_files, read_record_files
-from assayline.sources.http_feed import HttpFeed, Reply, fetch_with_retry
+from assayline.sources.http_feed import HttpFeed, Reply, fetch_with_retry, urllib_get
 from assayline.sources.workspace import run_dir
 
 
@@ -42,7 +46,7 @@ def test_fetch_with_retry_calls_and_sleeps(script, calls, sleeps, outcome):
         step = script[min(len(made), len(script) - 1)]
         made.append(step)
         if step == "ok":
-            return Reply("ok", 200, _page([{"activity_id": 1, "standard_value": "50"}], 2, 0))
+            return Reply("ok", 200, _page([{"activity_id": 9001, "standard_units": "ug/mL"}] * 3, 40, 120))
         if isinstance(step, int):
             return Reply("http_error", step)
         return Reply(step, 200 if step == "invalid_json" else None)
@@ -140,3 +144,73 @@ def test_json_lines_round_trip_keeps_odd_text(spark):
     path = f"{run_dir(spark, 'json_odd')}/records"
     sinks.write_json_lines(df, path)
     assert rows_of(sinks.read_json_lines(spark, path)) == rows_of(df)
+
+
+def test_long_feed_completes_with_requests_in_several_tasks(spark):
+    total, limit = 997, 3
+
+    def get(url, timeout):
+        from urllib.parse import parse_qs, urlparse
+
+        from pyspark import TaskContext
+
+        query = parse_qs(urlparse(url).query)
+        offset = int(query["offset"][0])
+        task = TaskContext.get().partitionId()
+        # Made-up records that name the task their page was requested in; the feed does not announce its size.
+        page = {"page_meta": {}, "activities": [{"activity_id": i, "document_id": f"{task}"} for i in range(offset, min(total, offset + limit))]}
+        return Reply("ok", 200, json.dumps(page))
+
+    feed = HttpFeed("http://feed.invalid/activity.json", get=get, sleep=lambda s: None, parallel_requests=4)
+    feeds = spark.createDataFrame([(1, limit)], "feed_id bigint, page_limit int")
+    out = run_dir(spark, "long_feed")
+    walked = ingest.walk(spark, feeds, feed, f"{out}/walk", first_wave=1, landed_sink=f"{out}/landed")
+    assert walked.where("stops").select("page_no").collect() == [(total // limit + 1,)]
+    records = page_ops.normalize(spark.read.parquet(f"{out}/landed")).select("activity_id", "document_id").collect()
+    assert sorted(r[0] for r in records) == list(range(total))
+    assert len({r[1] for r in records}) > 1
+
+
+def test_cut_off_and_undecodable_replies_are_classified(monkeypatch):
+    class Response:
+        status = 200
+
+        def __init__(self, read):
+            self.read = read
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            return False
+
+    def cut_off():
+        raise http.client.IncompleteRead(b"{")
+
+    for read, kind in ((cut_off, "connection_error"), (lambda: b"\xff{}", "invalid_json"), (lambda: b"{}", "ok")):
+        monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout, read=read: Response(read))
+        assert urllib_get("http://feed.invalid", 1.0).kind == kind
+
+
+@pytest.mark.parametrize(
+    "body, problem",
+    [
+        # Made-up bodies, complete and broken.
+        ('{"page_meta": {"limit": 2}, "activities": []}', None),
+        (' {"activities": [{"activity_id": 5}]}\n', None),
+        ('{"activities": []} and more', "unparsable"),
+        ('{"activities": []}{"activities": []}', "unparsable"),
+        ("{'activities': []}", "unparsable"),
+        ('{"activities": [', "unparsable"),
+        ("[]", "unparsable"),
+        ("null", "unparsable"),
+        ("", "unparsable"),
+        ('{"page_meta": {}}', "missing_records"),
+        ('{"activities": null}', "missing_records"),
+    ],
+)
+def test_a_page_is_one_complete_object(spark, body, problem):
+    row = (1, 1, 0, 2, dt.datetime(2026, 5, 1), body)
+    landed = spark.createDataFrame([row], LANDED_SCHEMA)
+    assert page_ops.scan_pages(landed).first()["problem"] == problem
+    assert page_ops.normalize(landed).count() == (0 if problem or "5" not in body else 1)
