@@ -49,13 +49,13 @@ class SnapshotTable:
     def append(self, rows: DataFrame) -> int:
         """Write ``rows`` as version greatest + 1, timed after every earlier write."""
         version, last = self.latest()
-        now = dt.datetime.now()
-        if last is not None and now <= last:
-            now = last + dt.timedelta(microseconds=1)
+        # Clock times of the session's zone throughout, as text so that no
+        # other zone gets between.
+        after_last = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 0.000001 SECOND")
         new = rows.select(*self.columns).withColumns(
             {
                 SNAPSHOT_VERSION: F.lit(version + 1).cast("long"),
-                SNAPSHOT_TIME: F.lit(now).cast("timestamp_ntz"),
+                SNAPSHOT_TIME: F.greatest(F.localtimestamp(), after_last),
             }
         )
         new.write.mode("append").partitionBy(SNAPSHOT_VERSION).parquet(self.path)

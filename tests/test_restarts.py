@@ -13,12 +13,14 @@ from hypothesis import strategies as st
 
 from assayline.functions.measures import parse_number
 from assayline.operators import pages as page_ops
+from assayline.operators.snapshots import SnapshotTable
 from assayline.plans import feeds
 from assayline.schemas import LANDED_SCHEMA
 from assayline.sources.http_feed import HttpFeed, Reply
 from assayline.sources.workspace import run_dir
+from assayline.streaming import jobs as streams
 from assayline.streaming.jobs import LandedPageStream
-from tests.compare import rows_of
+from tests.compare import rows_of, same_rows
 
 
 def _serve(total, broken_page=None):
@@ -108,3 +110,34 @@ def test_resume_with_another_page_size_is_refused(spark):
     first = feeds.ingest_run(spark, spark.createDataFrame([(1, 4)], "feed_id bigint, page_limit int"), nothing, HttpFeed("http://feed.invalid/a", get=_serve(10), sleep=lambda s: None), f"{out}/run1")
     with pytest.raises(feeds.PageSizeChanged):
         feeds.ingest_run(spark, spark.createDataFrame([(1, 5)], "feed_id bigint, page_limit int"), first["landed"], HttpFeed("http://feed.invalid/a", get=_serve(10), sleep=lambda s: None), f"{out}/run2")
+
+
+def test_snapshot_times_rise_whatever_the_time_zones(spark):
+    # The session lies hours behind UTC, where the first version was written.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    row = "SELECT 0L AS snapshot_version, timestamp_ntz'{}' AS written_at, 1L AS activity_id"
+    base = spark.sql(row.format("2090-01-01 12:00:00"))
+    table = SnapshotTable(spark, f"{run_dir(spark, 'zones')}/table", base, ["activity_id"])
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for _ in range(2):
+            table.append(base)
+        rows = table.read().selectExpr("snapshot_version", "string(written_at)").orderBy("snapshot_version").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    times = [r[1] for r in rows]
+    assert times == ["2090-01-01 12:00:00", "2090-01-01 12:00:00.000001", "2090-01-01 12:00:00.000002"]
+
+
+@pytest.mark.parametrize("job", [streams.stream_quality_counts, streams.stream_gold_summary])
+def test_streams_continue_after_a_restart(spark, data_root, job):
+    folder, whole = run_dir(spark, "restart_in"), run_dir(spark, "restart_all")
+    rows = spark.read.parquet(f"{data_root}/sf0.001/activity_records.parquet")
+    # Both parts hold a quarter of the records, so ids and molecules repeat across runs.
+    parts = [rows.where("pmod(hash(activity_id), 4) < 2"), rows.where("pmod(hash(activity_id), 4) > 0")]
+    out = run_dir(spark, "restart_out")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/activity_records.parquet")
+        result = job(spark, folder, out)
+    parts[0].union(parts[1]).coalesce(1).write.parquet(f"{whole}/activity_records.parquet")
+    assert same_rows(rows_of(result), rows_of(job(spark, whole)))
