@@ -1,52 +1,49 @@
 """Lookup joins that survive heavily skewed keys.
 
-``broadcast`` ships the lookup whole to every task after checking its row
-count; beyond the limit it falls back to the salted shuffle join. The salted
-join finds hot keys from a sample of the fact keys, spreads each hot key's
+``broadcast`` ships the lookup whole to every task after checking its size in
+bytes, and fails when it is too large. The salted join finds hot keys from a sample of the fact keys, spreads each hot key's
 fact rows over several salts (by a hash of the row, so reruns agree) and
 copies the matching lookup rows once per salt. Hot keys are few by
-construction (each holds at least ``hot_fraction`` of the sample), so the
-hot-key table is safe to broadcast.
+construction (each holds millions of rows), so the hot-key table is safe to
+broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.sources.workspace import run_dir
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 512 << 20
+
 
+class LookupTooLarge(ValueError):
+    """A lookup that was to be sent whole to every task is larger than allowed."""
 
-def lookup_rows_within(lookup: DataFrame, max_rows: int) -> bool:
-    """True when the lookup has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
+
+def lookup_bytes(lookup: DataFrame) -> int:
+    """About how many bytes the lookup's values take, from one aggregate."""
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in lookup.columns), F.lit(16))
+    return int(lookup.agg(F.sum(size)).first()[0] or 0)
 
 
 def hot_keys(
     fact: DataFrame,
     key: str,
-    hot_fraction: float = 0.01,
-    sample_fraction: float = 0.01,
     rows_per_salt: int = 2_000_000,
-    max_salts: int = 4096,
+    sample_fraction: float = 0.01,
     seed: int = 7,
 ) -> DataFrame:
-    """Keys holding at least ``hot_fraction`` of a row sample, with a salt count.
+    """Keys estimated to hold more than ``rows_per_salt`` rows, with a salt count.
 
-    The salt count scales each key's estimated size down to about
-    ``rows_per_salt`` rows per join task; at least 2 for every hot key.
+    The estimate comes from a row sample. Each hot key gets as many salts as
+    bring its share of a join task down to about ``rows_per_salt`` rows, so a
+    key counts as hot by its size, whatever its share of the table.
     """
     sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.count()
-    threshold = max(1, math.ceil(hot_fraction * total))
-    est = F.col("_n") / F.lit(sample_fraction)
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(est / F.lit(rows_per_salt)))).cast("int")
-    return counts.where(F.col("_n") >= threshold).select(key, salts.alias("_salts"))
+    salts = F.ceil(F.count(F.lit(1)) / F.lit(sample_fraction * rows_per_salt)).cast("int")
+    return sample.groupBy(key).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 def salted_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None, null_spread: int = 1024) -> DataFrame:
@@ -90,18 +87,22 @@ def enrich(
     key: str,
     how: str = "inner",
     strategy: str = "auto",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach lookup columns to fact rows on ``key``; the key appears once.
 
-    strategy: ``broadcast`` (checked size, salted fallback), ``salted``
-    (shuffle join with hot-key salting) or ``auto`` (broadcast when the
-    lookup is within the row limit, else salted).
+    strategy: ``broadcast`` (no shuffle of facts; raises
+    :class:`LookupTooLarge` beyond ``broadcast_max_bytes``), ``salted``
+    (shuffle join with hot-key salting) or ``auto`` (whichever of the two the
+    lookup's size allows).
     """
     if strategy not in ("auto", "broadcast", "salted"):
         raise ValueError(f"unknown join strategy {strategy!r}")
-    fact_cols = fact.columns
-    lookup_cols = [c for c in lookup.columns if c != key]
-    if strategy != "salted" and lookup_rows_within(lookup, broadcast_max_rows):
-        return fact.join(F.broadcast(lookup), key, how).select(*fact_cols, *lookup_cols)
+    if strategy != "salted":
+        size = lookup_bytes(lookup)
+        if size <= broadcast_max_bytes:
+            lookup_cols = [c for c in lookup.columns if c != key]
+            return fact.join(F.broadcast(lookup), key, how).select(*fact.columns, *lookup_cols)
+        if strategy == "broadcast":
+            raise LookupTooLarge(f"the lookup has {size} bytes, more than the {broadcast_max_bytes} allowed")
     return salted_join(fact, lookup, key, how)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import out_of_range, parse_number, value_negative
-from assayline.operators.joins import lookup_rows_within
 from assayline.schemas import MEASURE_FIELDS, RECORD_FIELDS, REQUIRED_IDS
 from assayline.sources.workspace import run_dir
 
@@ -250,23 +249,17 @@ def quarantine_reasons(
     df: DataFrame,
     key: str = "activity_id",
     keep_parsed: bool = False,
-    broadcast_max_keys: int = 5_000_000,
 ) -> DataFrame:
     """Every row with the first rule it breaks, or a null reason when clean.
 
-    Repeated keys are computed once and written to the run folder. When
-    they number at most ``broadcast_max_keys`` they are broadcast, so no
-    record moves; beyond that the records are shuffled by key, and adaptive
-    execution splits a hot key's partition (the null key included, whose
-    rows never match). With ``keep_parsed`` the parsed measurement columns
+    Repeated keys are computed once and written to the run folder, so Spark
+    knows their size when it picks the join. With ``keep_parsed`` the parsed measurement columns
     of :func:`with_parsed` are kept as well.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, 'repeated_keys')}/keys"
     repeated_keys(df, key).write.parquet(path)
     repeated = spark.read.parquet(path).withColumn("_repeated", F.lit(True))
-    if lookup_rows_within(repeated, broadcast_max_keys):
-        repeated = F.broadcast(repeated)
     flagged = with_parsed(df).join(repeated, key, "left")
     bad = {c: F.col(c).isNotNull() & _parsed(c).isNull() for c in MEASURE_FIELDS}
     reason = (

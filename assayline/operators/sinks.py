@@ -25,12 +25,13 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
 def write_partitioned(df: DataFrame, path: str, columns, replace: bool = False, max_records_per_file: int = 5_000_000) -> None:
     """Write a Parquet dataset partitioned by ``columns`` (static replace with ``replace``).
 
-    Rows are not shuffled first: each task sorts its rows by the partition
-    columns and writes one file per value it holds, so a value holding a
-    large share of the rows is written by many tasks in parallel.
+    Rows are first brought together by the partition columns, with small
+    values sharing a task and large ones split over several, so the number of
+    files grows with the data and not with the number of tasks.
     """
     (
-        df.write.mode(_mode(replace))
+        df.hint("rebalance", *columns)
+        .write.mode(_mode(replace))
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*columns)

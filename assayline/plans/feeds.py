@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from assayline.functions.pages import with_page_parse
 from assayline.operators import pages as page_ops
-from assayline.operators import retry, sinks
+from assayline.operators import quality, retry, sinks
 from assayline.plans import ingest
 from assayline.plans.gold import gold_pipeline
-from assayline.plans.silver_build import GateFailed, silver_pipeline
+from assayline.plans.silver_build import silver_pipeline
 from assayline.schemas import LANDED_SCHEMA, RECORD_FIELDS
 from assayline.sources.feed import RecordedFeed
 from assayline.sources.tables import read_parquet_or_empty, read_table
@@ -20,6 +21,8 @@ from assayline.sources.workspace import run_dir
 
 PAGE_KEY = ["feed_id", "page_no"]
 
+log = logging.getLogger(__name__)
+
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_pages")
@@ -247,43 +250,33 @@ def ingest_run(
     }
 
 
-REFRESH_REPORT_SCHEMA = "stage string, status string, rows bigint, detail string"
-
-
 def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, normalise, gate and type Silver, then Gold, as one refresh.
+    """Ingest, normalise, clean, gate and type Silver, then write Gold, as one refresh; returns Gold.
 
-    Returns one report row per stage (stage, status, rows, detail). Records
-    reach Silver only through the gate; when it fails, the refresh stops
-    there and Gold is skipped.
+    Records equal in all fields count once. Records that break a rule are
+    written to the run's ``quarantine`` folder with their first reason, and
+    the rest passes the gate. How many were dropped and set aside is logged
+    and kept in the run's ``report``.
     """
-
     out = run_dir(spark, "feed_to_gold")
     served = _feed_pages(spark, data_dir)
     transport = RecordedFeed(served, _replies(spark, data_dir))
     run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest", replace=True)
-    outcomes = {r["outcome"]: r["n"] for r in run["requests"].groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    open_feeds = run["status"].where(~F.col("completed")).count()
-    report = [
-        (
-            "ingest",
-            "complete" if open_feeds == 0 else "incomplete",
-            int(outcomes.get("landed", 0)),
-            f"{outcomes.get('failed', 0)} failed requests, {open_feeds} feeds not complete",
-        )
-    ]
-    recs = normalize_landed(spark, run["landed"], f"{out}/normalize", replace=True).select(*RECORD_FIELDS)
-    report.append(("normalize", "written", recs.count(), f"{out}/normalize"))
-    try:
-        silver = silver_pipeline(spark, recs, f"{out}/silver", replace=True)
-    except GateFailed as failure:
-        report.append(("silver", "gate_failed", 0, str(failure)))
-        report.append(("gold", "skipped", 0, "Silver was not written"))
-    else:
-        report.append(("silver", "written", silver.count(), f"{out}/silver"))
-        result = gold_pipeline(spark, silver, f"{out}/gold", replace=True)
-        report.append(("gold", "written", spark.table(result["gold"]).count(), result["gold"]))
-    return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
+    received = normalize_landed(spark, run["landed"], f"{out}/normalize", replace=True).select(*RECORD_FIELDS)
+    sinks.write_parquet(received.distinct(), f"{out}/distinct")
+    distinct = spark.read.parquet(f"{out}/distinct")
+    sinks.write_parquet(quality.quarantine_reasons(distinct), f"{out}/flagged")
+    flagged = spark.read.parquet(f"{out}/flagged")
+    quarantined = flagged.where(F.col("reason").isNotNull())
+    sinks.write_parquet(quarantined, f"{out}/quarantine")
+
+    counts = [("repeats_dropped", received.count() - distinct.count()), ("quarantined", quarantined.count())]
+    sinks.write_parquet(spark.createDataFrame(counts, "step string, records bigint"), f"{out}/report")
+    log.info("Refresh: %d repeated records dropped, %d quarantined", counts[0][1], counts[1][1])
+
+    clean = flagged.where(F.col("reason").isNull()).select(*RECORD_FIELDS)
+    silver = silver_pipeline(spark, clean, f"{out}/silver")
+    return spark.table(gold_pipeline(spark, silver, f"{out}/gold")["gold"])
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------

@@ -115,6 +115,9 @@ def gold_pipeline(spark: SparkSession, silver: DataFrame, out: str, replace: boo
     for row in spark.read.parquet(f"{out}/gold_checks").collect():
         if row["violations"]:
             log.warning("Gold check %s: %d violations", row["check"], row["violations"])
+    grain = spark.read.parquet(f"{out}/gold_grain").first()
+    if not grain["passed"]:
+        log.warning("Gold has %d rows for %d assay and target pairs", grain["rows"], grain["distinct_pairs"])
     return {"labelled": labelled_name, "gold": gold_name, "out": out}
 
 

@@ -7,7 +7,6 @@ folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,11 @@ from assayline.functions.measures import (
     value_negative,
 )
 from assayline.operators import analytics, joins, quality, sinks
-from assayline.plans.silver_build import GateFailed, silver_pipeline
-from assayline.schemas import RECORD_FIELDS, SILVER_SCHEMA
+from assayline.plans.silver_build import silver_pipeline
+from assayline.schemas import RECORD_FIELDS
 from assayline.sources.tables import TABLES, read_table
 from assayline.sources.workspace import run_dir
 
-log = logging.getLogger(__name__)
 
 # Measurement types and their descriptions, written into the job as literal rows.
 TYPE_DESCRIPTIONS = [
@@ -78,10 +76,10 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.enrich(records(spark, data_dir), _targets(spark, data_dir), "target_id", strategy="salted")
 
 
-def broadcast_join(spark: SparkSession, data_dir: str, max_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The same join with the target table broadcast after a row-count check."""
+def broadcast_join(spark: SparkSession, data_dir: str, max_bytes: int = joins.DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The same join with the target table broadcast after a check of its size."""
     return joins.enrich(
-        records(spark, data_dir), _targets(spark, data_dir), "target_id", strategy="broadcast", broadcast_max_rows=max_rows
+        records(spark, data_dir), _targets(spark, data_dir), "target_id", strategy="broadcast", broadcast_max_bytes=max_bytes
     )
 
 
@@ -234,14 +232,10 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the records and, only when every check passes, write Silver.
 
-    A failed gate writes nothing and yields no rows; the failure is logged
-    and the gate report is kept in the run folder.
+    When one fails, the job raises :class:`GateFailed` naming the first
+    failing check and writes nothing but the gate report.
     """
-    try:
-        return silver_pipeline(spark, records(spark, data_dir), run_dir(spark, "build_silver"), replace=True)
-    except GateFailed as failure:
-        log.warning("Silver not written: %s", failure)
-        return spark.createDataFrame([], SILVER_SCHEMA)
+    return silver_pipeline(spark, records(spark, data_dir), run_dir(spark, "build_silver"), replace=True)
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------

@@ -12,6 +12,7 @@ from assayline.operators import pages as page_ops
 from assayline.plans import feeds
 from assayline.sources.workspace import run_dir
 from tests import brute
+from tests.compare import rows_of
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
@@ -191,11 +192,8 @@ def test_normalize_keeps_null_elements_and_skips_empty_pages(spark):
     assert [r["page_no"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
 
 
-def test_feed_to_gold_reports_every_stage(spark, data_root):
-    report = {r["stage"]: r for r in feeds.feed_to_gold(spark, f"{data_root}/sf0.001").collect()}
-    assert list(report) == ["ingest", "normalize", "silver", "gold"]
-    assert report["normalize"]["rows"] > 0
-    if report["silver"]["status"] == "gate_failed":
-        assert report["gold"]["status"] == "skipped" and report["silver"]["rows"] == 0
-    else:
-        assert report["gold"]["status"] == "written"
+def test_feed_to_gold_reaches_gold_and_repeats(spark, data_root):
+    gold = feeds.feed_to_gold(spark, f"{data_root}/sf0.01")
+    assert gold.columns == ["assay_id", "target_id", "molecule_ids", "count_distinct_mol_id", "avg_standard_value"]
+    assert gold.count() == gold.select("assay_id", "target_id").distinct().count() > 0
+    assert rows_of(feeds.feed_to_gold(spark, f"{data_root}/sf0.01")) == rows_of(gold)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,23 +57,40 @@ def test_number_rule(spark, text, expected):
     assert row["e"] is (text is not None and expected is None)
 
 
-def test_numeric_check_counts_one_bad_value(spark):
-    df = spark.createDataFrame([(1, "25.5"), (2, "not_a_number"), (3, "100"), (4, None)], "activity_id bigint, standard_value string")
-    assert quality.check_numeric(df, ["standard_value"]).first()["violations"] == 1
-
-
-def test_required_check_counts_rows_whatever_the_id_type(spark):
-    df = spark.createDataFrame([(1, 1, 1), (2, None, None), (3, 3, None)], "activity_id bigint, molecule_id bigint, target_id bigint")
-    assert quality.check_required(df).first()["violations"] == 2
-    text = spark.createDataFrame([(1, "", " "), (None, "m", "t")], "activity_id bigint, molecule_id string, target_id string")
-    assert quality.check_required(text).first()["violations"] == 1
-
-
-def test_duplicate_check_counts_key_values_nulls_as_one(spark):
-    df = spark.createDataFrame([(v,) for v in (1, 1, 2, 3, 3, 4)], "activity_id bigint")
-    assert quality.check_duplicate_keys(df).first()["violations"] == 2
-    nulls = spark.createDataFrame([(None,), (None,), (5,), (5,), (5,)], "activity_id bigint")
-    assert quality.check_duplicate_keys(nulls).first()["violations"] == 2
+def _generated_records(n: int = 400, seed: int = 11) -> list[tuple]:
+    """Invented records with ids, types and measurements drawn from fixed lists, good and bad."""
+    rng = random.Random(seed)
+    numbers = ["0.25", "-4", " 8e1 ", "17.", "", "~3", "2,5", "NaN", None]
+    return [
+        (
+            rng.choice([None, None, None, *range(n // 2)]),
+            rng.choice(["", "mol", None]),
+            rng.choice(["tgt", None]),
+            "assay",
+            rng.choice(["Kd", " ec50", "iC50", None]),
+            rng.choice(numbers),
+            "uM",
+            rng.choice(numbers),
+            "paper",
+        )
+        for _ in range(n)
+    ]
+
+
+def _is_number(text: str | None) -> bool:
+    return text is not None and text.strip() in ("0.25", "-4", "8e1", "17.", "NaN")
+
+
+def test_checks_agree_with_plain_python(spark):
+    rows = _generated_records()
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    bad = {c: sum(r[i] is not None and not _is_number(r[i]) for r in rows) for c, i in (("standard_value", 5), ("log_potency", 7))}
+    for column, expected in bad.items():
+        assert quality.check_numeric(df, [column]).first()["violations"] == expected > 0
+    assert quality.check_required(df).first()["violations"] == sum(None in r[:3] for r in rows)
+    repeated = [k for k, n in Counter(r[0] for r in rows).items() if n > 1]
+    assert None in repeated
+    assert quality.check_duplicate_keys(df).first()["violations"] == len(repeated)
 
 
 REPLY_SCHEMA = "feed_id bigint, page_no bigint, attempt_no int, reply_kind string, http_status int, latency_ms int"
@@ -97,21 +116,13 @@ def test_retry_rule(spark, script, attempts, sleeps, outcome):
     assert got["wait_ms"] == 100 * attempts + 1000 * sleeps
 
 
-def test_silver_typing_keeps_values_and_nulls(spark):
-    # Made-up records shaped like the feed's.
-    df = spark.createDataFrame(
-        [
-            (1, "M1", "T2", "A3", "ic50", "25.5", "nM", "7.2", "D4"),
-            (2, "M5", "T6", "A7", "IC50", None, "nM", None, "D8"),
-        ],
-        RECORD_SCHEMA,
+def test_silver_typing_agrees_with_plain_python(spark):
+    rows = _generated_records(seed=12)
+    plain = lambda text: float(text) if _is_number(text) else None
+    expected = Counter(
+        repr((*r[:4], r[4] and r[4].upper(), plain(r[5]), r[6], plain(r[7]), r[8])) for r in rows
     )
-    out = to_silver(df)
-    assert dict(out.dtypes)["standard_value"] == "double"
-    assert dict(out.dtypes)["log_potency"] == "double"
-    rows = sorted(out.collect())
-    assert rows[0]["standard_type"] == "IC50" and rows[0]["standard_value"] == 25.5 and rows[0]["log_potency"] == 7.2
-    assert rows[1]["standard_value"] is None and rows[1]["log_potency"] is None
+    assert Counter(repr(tuple(r)) for r in to_silver(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()) == expected
 
 
 def test_gate_stops_before_any_write(spark):
@@ -159,3 +170,9 @@ def test_silver_build_writes_when_the_gate_passes(spark, data_root):
     assert rows_of(silver) == rows_of(to_silver(clean))
     by_type = spark.read.parquet(f"{out}/silver_by_type")
     assert by_type.count() == clean.count()
+
+
+def test_silver_build_raises_and_writes_nothing(spark, data_root):
+    with pytest.raises(GateFailed) as failure:
+        records.build_silver(spark, f"{data_root}/sf0.001")
+    assert failure.value.check == "value_numeric"
