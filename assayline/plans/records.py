@@ -91,6 +91,11 @@ def inline_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(F.broadcast(lookup), "standard_type").select("standard_type", "description", "rows")
 
 
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per physical partition of the records, to size shuffle partitions before a write."""
+    return analytics.partition_profile(records(spark, data_dir))
+
+
 def unit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per upper-cased measurement type and unit as received.
 
