@@ -80,6 +80,13 @@ def history_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def versions_with_previous(history: DataFrame) -> DataFrame:
+    """The versions v whose version v - 1 exists too: at most one row per write."""
+    versions = history.select(SNAPSHOT_VERSION).distinct()
+    following = versions.select((F.col(SNAPSHOT_VERSION) + 1).alias(SNAPSHOT_VERSION))
+    return versions.join(following, SNAPSHOT_VERSION, "left_semi")
+
+
 def changes(history: DataFrame, key: str = "activity_id") -> DataFrame:
     """Per version v with a version v - 1: keys added, removed or changed.
 
@@ -87,10 +94,6 @@ def changes(history: DataFrame, key: str = "activity_id") -> DataFrame:
     is unique within a version, so no join key is hot. Values compare
     null-safe, and NaN equals NaN.
     """
-    versions = history.select(SNAPSHOT_VERSION).distinct()
-    with_prev = versions.join(
-        versions.select((F.col(SNAPSHOT_VERSION) + 1).alias(SNAPSHOT_VERSION)), SNAPSHOT_VERSION, "left_semi"
-    )
     value_cols = [c for c in SILVER_COLUMNS if c != key]
     cur = history.select(SNAPSHOT_VERSION, key, F.struct(*value_cols).alias("_cur"))
     prev = history.select(
@@ -98,7 +101,7 @@ def changes(history: DataFrame, key: str = "activity_id") -> DataFrame:
     )
     # One row per version that has a predecessor: small enough to broadcast.
     joined = cur.join(prev, [SNAPSHOT_VERSION, key], "full_outer").join(
-        F.broadcast(with_prev), SNAPSHOT_VERSION, "left_semi"
+        F.broadcast(versions_with_previous(history)), SNAPSHOT_VERSION, "left_semi"
     )
     differs = ~F.col("_cur").eqNullSafe(F.col("_prev"))
     change = (

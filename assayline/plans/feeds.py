@@ -189,6 +189,26 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_run(spark, served.select("feed_id", "page_limit"), landed, RecordedFeed(served, _replies(spark, data_dir)), run_dir(spark, "ingest"), replace=True)["requests"]
 
 
+def landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest run and wave: pages requested, landed, failed and unanswered, and the records landed."""
+    # One row per page first, so requests that were logged twice count once.
+    pages = read_table(spark, data_dir, "ingest_requests").groupBy("run_id", "wave_no", *PAGE_KEY).agg(
+        F.min("requested_at").alias("requested_at"),
+        F.coalesce(F.bool_or(F.col("outcome") == "landed"), F.lit(False)).alias("landed"),
+        F.coalesce(F.bool_or(F.col("outcome") == "failed"), F.lit(False)).alias("failed"),
+        F.max(F.when(F.col("outcome") == "landed", F.col("record_count"))).alias("records"),
+    )
+    landed, failed = F.col("landed"), F.col("failed")
+    return pages.groupBy("run_id", "wave_no").agg(
+        F.min("requested_at").alias("started_at"),
+        F.count(F.lit(1)).alias("pages_requested"),
+        F.count_if(landed).alias("pages_landed"),
+        F.count_if(~landed & failed).alias("pages_failed"),
+        F.count_if(~landed & ~failed).alias("pages_unanswered"),
+        F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records_landed"),
+    )
+
+
 class PageSizeChanged(ValueError):
     """A feed's landed pages were requested with another page size."""
 
@@ -310,3 +330,11 @@ SELECT feed_id, page_no, page_offset, page_limit, landed_at, body FROM (
   FROM landed_pages)
 WHERE rn = 1
 """
+
+LANDING_BATCHES_SQL = """
+SELECT run_id, wave_no, min(requested_at) AS started_at, count(*)::BIGINT AS pages_requested,
+       count_if(outcome = 'landed')::BIGINT AS pages_landed, count_if(outcome = 'failed')::BIGINT AS pages_failed,
+       count_if(outcome IS NULL)::BIGINT AS pages_unanswered,
+       coalesce(sum(record_count) FILTER (WHERE outcome = 'landed'), 0)::BIGINT AS records_landed
+FROM (SELECT DISTINCT * FROM ingest_requests) GROUP BY 1, 2
+"""

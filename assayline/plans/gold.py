@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from assayline.operators import analytics, joins, quality, sinks
 from assayline.operators.ordering import with_position
-from assayline.plans.silver import GOLD_ROWS_SQL, STATUS, gold_rows, reconcile
+from assayline.operators.snapshots import versions_with_previous
+from assayline.plans.silver import GOLD_ROWS_SQL, STATUS, gold_rows, history, reconcile
 from assayline.functions.measures import presence_label
+from assayline.schemas import SNAPSHOT_VERSION
 from assayline.sources.tables import read_silver, read_table
 from assayline.sources.workspace import run_dir, run_table_name
 
@@ -127,6 +129,64 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(result["gold"])
 
 
+def gold_target_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write Gold per assay and target and Gold per target as named tables; returns the latter, read by name."""
+    out, rows = run_dir(spark, "gold_tables"), gold_rows(spark, data_dir)
+    sinks.save_table(analytics.gold_summary(rows), run_table_name("gold"), f"{out}/per_assay", replace=True)
+    name = run_table_name("gold_per_target")
+    sinks.save_table(analytics.target_rollup(rows), name, f"{out}/per_target", replace=True)
+    return spark.table(name)
+
+
+def gold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Silver version: the (assay, target) pairs it added to Gold, removed from it or changed."""
+    return changed_summaries(history(spark, data_dir))
+
+
+def changed_summaries(silver_history: DataFrame) -> DataFrame:
+    """Gold's differences between each version and the one before.
+
+    Every measurement counts for its own version and, as an earlier one, for
+    the next, so both sides meet in one aggregation and nothing is joined.
+    A pair has changed when its measurements (molecule and value) differ.
+    """
+    sides = F.array(
+        F.struct(F.col(SNAPSHOT_VERSION).alias("version"), F.lit(0).alias("before"), F.lit(1).alias("after")),
+        F.struct((F.col(SNAPSHOT_VERSION) + 1).alias("version"), F.lit(1).alias("before"), F.lit(0).alias("after")),
+    )
+    pair = [SNAPSHOT_VERSION, "assay_id", "target_id"]
+    compared = (
+        analytics.measurement_filter(silver_history)
+        .select("assay_id", "target_id", "molecule_id", "standard_value", F.explode(sides).alias("side"))
+        .select(F.col("side.version").alias(SNAPSHOT_VERSION), "*", "side.before", "side.after")
+        .join(F.broadcast(versions_with_previous(silver_history)), SNAPSHOT_VERSION, "left_semi")
+    )
+    per_value = compared.groupBy(*pair, "molecule_id", "standard_value").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after")
+    )
+    times = {"before": F.col("before"), "after": F.col("after")}
+    # An infinite value times zero would be NaN.
+    per_molecule = per_value.groupBy(*pair, "molecule_id").agg(
+        F.max(times["before"] != times["after"]).alias("differs"),
+        *[F.sum(n).alias(side) for side, n in times.items()],
+        *[F.sum(F.when(n > 0, F.col("standard_value") * n)).alias(f"sum_{side}") for side, n in times.items()],
+    )
+    known = F.col("molecule_id").isNotNull()
+    per_pair = per_molecule.groupBy(*pair).agg(
+        F.max("differs").alias("differs"),
+        *[F.sum(n).alias(side) for side, n in times.items()],
+        *[F.count_if(known & (n > 0)).alias(f"molecules_{side}") for side, n in times.items()],
+        *[F.sum(f"sum_{side}").alias(f"sum_{side}") for side in times],
+    )
+    change = F.when(times["before"] == 0, "added").when(times["after"] == 0, "removed").otherwise("changed")
+    return per_pair.where("differs").select(
+        *pair,
+        change.alias("change"),
+        *[F.when(n > 0, F.col(f"molecules_{side}")).alias(f"molecules_{side}") for side, n in times.items()],
+        *[F.when(n > 0, F.col(f"sum_{side}") / n).alias(f"avg_{side}") for side, n in times.items()],
+    )
+
+
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------
 
 GOLD_SQL = f"""(SELECT assay_id, target_id,
@@ -172,3 +232,24 @@ SELECT reason, standard_units, count(*)::BIGINT AS rows FROM (
   WHERE snapshot_version = (SELECT max(snapshot_version) FROM silver_history) AND trim(standard_type) = 'IC50')
 WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+GOLD_CHANGES_SQL = """
+WITH gold AS (
+  SELECT snapshot_version AS v, assay_id, target_id, count(DISTINCT molecule_id)::BIGINT AS molecules,
+         avg(standard_value) AS mean,
+         list(struct_pack(molecule_id, standard_value) ORDER BY molecule_id, standard_value) AS measured
+  FROM silver_history WHERE standard_type = 'IC50' AND standard_value IS NOT NULL AND standard_units = 'nM'
+  GROUP BY 1, 2, 3),
+versions AS (SELECT DISTINCT snapshot_version AS v FROM silver_history
+             WHERE snapshot_version - 1 IN (SELECT snapshot_version FROM silver_history)),
+new AS (SELECT *, true AS there FROM gold WHERE v IN (FROM versions)),
+old AS (SELECT * REPLACE (v + 1 AS v), true AS there FROM gold WHERE v + 1 IN (FROM versions))
+SELECT coalesce(new.v, old.v) AS snapshot_version,
+       CASE WHEN new.there THEN new.assay_id ELSE old.assay_id END AS assay_id,
+       CASE WHEN new.there THEN new.target_id ELSE old.target_id END AS target_id,
+       CASE WHEN old.there IS NULL THEN 'added' WHEN new.there IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.molecules AS molecules_before, new.molecules AS molecules_after, old.mean AS avg_before, new.mean AS avg_after
+FROM new FULL OUTER JOIN old ON new.v = old.v AND new.assay_id IS NOT DISTINCT FROM old.assay_id
+     AND new.target_id IS NOT DISTINCT FROM old.target_id
+WHERE new.measured IS DISTINCT FROM old.measured
+"""

@@ -6,13 +6,14 @@ a literal version, which reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import out_of_range, presence_label, value_negative
 from assayline.operators import analytics, quality, sinks, snapshots
 from assayline.operators.ordering import top_rows
-from assayline.schemas import SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_VERSION
+from assayline.plans.silver_build import to_silver
+from assayline.schemas import RECORD_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_VERSION
 from assayline.sources.tables import current_silver, read_silver, read_table, version_rows
 from assayline.sources.workspace import run_dir, run_table_name
 
@@ -111,6 +112,44 @@ def potency_by_target(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: f
     )
 
 
+def potency_mismatches(spark: SparkSession, data_dir: str, tolerance: float = 0.015) -> DataFrame:
+    """Current Silver rows in nM whose log potency contradicts their value.
+
+    A value of v nM has the log potency 9 - log10(v). Differences up to
+    ``tolerance`` come from rounding to two decimals.
+    """
+    v, p = F.col("standard_value"), F.col("log_potency")
+    finite = (v > 0) & (v < float("inf"))
+    rows = read_silver(spark, data_dir).where((F.col("standard_units") == "nM") & finite & p.isNotNull() & ~F.isnan(p))
+    expected = rows.withColumn("expected_log_potency", 9 - F.log10(v))
+    return expected.where(F.abs(p - F.col("expected_log_potency")) > tolerance).select(
+        "activity_id", "standard_type", "standard_value", "log_potency", "expected_log_potency"
+    )
+
+
+def molecule_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per molecule measured on several targets: the strongest one and how far the next lies behind.
+
+    Targets are compared by their mean IC50 in nM; ties go to the smaller id.
+    Values that form no ratio (zero, negative, NaN, infinite) are left out.
+    """
+    v = F.col("standard_value")
+    rows = gold_rows(spark, data_dir).where((v > 0) & (v < float("inf"))).dropna(subset=["molecule_id", "target_id"])
+    means = rows.groupBy("molecule_id", "target_id").agg(F.avg(v).alias("best_avg"))
+    # A molecule has at most one row per target here, so its window stays small.
+    molecule = Window.partitionBy("molecule_id")
+    strongest = molecule.orderBy("best_avg", "target_id")
+    ranked = means.select(
+        "molecule_id",
+        F.count(F.lit(1)).over(molecule).alias("targets"),
+        F.col("target_id").alias("best_target_id"),
+        "best_avg",
+        F.lead("best_avg").over(strongest).alias("next_avg"),
+        F.row_number().over(strongest).alias("place"),
+    )
+    return ranked.where("place = 1 AND targets > 1").drop("place").withColumn("selectivity", F.col("next_avg") / F.col("best_avg"))
+
+
 # Writes and read-backs ----------------------------------------------------------
 
 
@@ -199,6 +238,32 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.changes(history(spark, data_dir))
 
 
+def merge_silver(spark: SparkSession, table: snapshots.SnapshotTable, batch: DataFrame, out: str) -> DataFrame:
+    """Merge new and revised records into the table's latest version by activity id, as its next version.
+
+    ``batch`` holds records as received. Equal ones count once, and those
+    that break a rule go to ``out``/quarantine with their reason. A record
+    whose id is known replaces the whole row. Returns the merged rows with
+    ``change``: added, replaced or kept.
+    """
+    flagged_path, merged_path = f"{out}/flagged", f"{out}/merged"
+    sinks.write_parquet(batch.select(*RECORD_FIELDS).distinct(), f"{out}/distinct")
+    sinks.write_parquet(quality.quarantine_reasons(spark.read.parquet(f"{out}/distinct")), flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    sinks.write_parquet(flagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+
+    new = to_silver(flagged.where(F.col("reason").isNull()))
+    version, _ = table.latest()
+    as_row = lambda df, name: df.select("activity_id", F.struct(*SILVER_COLUMNS).alias(name))
+    both = as_row(version_rows(table.read(), version), "old").join(as_row(new, "new"), "activity_id", "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept").otherwise("replaced")
+    merged = both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
+    sinks.write_parquet(merged, merged_path)
+    stored = spark.read.parquet(merged_path)
+    table.append(stored)
+    return stored
+
+
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------
 
 SILVER_SQL = """(SELECT activity_id, molecule_id, target_id, assay_id, standard_type, standard_value,
@@ -290,3 +355,22 @@ APPROX_DISTINCT_MOLECULES_SQL = f"""
 SELECT assay_id, target_id, count(*)::BIGINT AS rows, count(DISTINCT molecule_id)::BIGINT AS approx_distinct_mol_id
 FROM {GOLD_ROWS_SQL} GROUP BY 1, 2
 """
+
+POTENCY_MISMATCHES_SQL = f"""
+SELECT activity_id, standard_type, standard_value, log_potency, 9 - log10(standard_value) AS expected_log_potency
+FROM (SELECT * FROM {SILVER_SQL} WHERE standard_units = 'nM' AND standard_value > 0 AND isfinite(standard_value)
+      AND log_potency IS NOT NULL AND NOT isnan(log_potency))
+WHERE abs(log_potency - (9 - log10(standard_value))) > 0.015
+"""
+
+MOLECULE_SELECTIVITY_SQL = f"""
+WITH means AS (
+  SELECT molecule_id, target_id, avg(standard_value) AS mean FROM {GOLD_ROWS_SQL}
+  WHERE standard_value > 0 AND isfinite(standard_value) AND molecule_id IS NOT NULL AND target_id IS NOT NULL
+  GROUP BY 1, 2),
+sorted AS (
+  SELECT molecule_id, list(struct_pack(mean, target_id) ORDER BY mean, target_id) AS t FROM means GROUP BY 1)
+SELECT molecule_id, len(t)::BIGINT AS targets, t[1].target_id AS best_target_id, t[1].mean AS best_avg,
+       t[2].mean AS next_avg, t[2].mean / t[1].mean AS selectivity
+FROM sorted WHERE len(t) > 1
+"""

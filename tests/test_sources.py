@@ -17,7 +17,7 @@ from assayline.operators import analytics
 from assayline.operators import pages as page_ops
 from assayline.plans import ingest
 from assayline.schemas import LANDED_SCHEMA
-from assayline.sources.files import NoInputFiles, read_page_files, read_record_files
+from assayline.sources.files import NoInputFiles, read_page_files, read_record_files, read_record_pages
 from assayline.sources.http_feed import HttpFeed, Reply, fetch_with_retry, urllib_get
 from assayline.sources.workspace import run_dir
 
@@ -99,6 +99,22 @@ def test_no_page_files_is_an_error(spark):
         read_page_files(spark, tempfile.mkdtemp(prefix="empty-"))
 
 
+@pytest.mark.parametrize("rest", [" []", "\n[", ", 1"])
+def test_record_pages_take_page_files_only_and_fail_on_more_than_one_array(spark, rest):
+    folder = tempfile.mkdtemp(prefix="records-")
+    array = '[{"activity_id": 7, "standard_value": 1.50, "molecule_id": ""},\n {"molecule_id": null}]'
+    for name, text in {"page_3.json": array, "page_4.json": "[]", "page_x.json": "no page", "combined.json": array}.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = read_record_pages(spark, folder).select("page_no", "record_pos", "activity_id", "molecule_id", "standard_value")
+    assert sorted(map(tuple, got.collect())) == [(3, 1, 7, "", "1.50"), (3, 2, None, None, None)]
+    # Deliberately malformed.
+    with open(os.path.join(folder, "page_5.json"), "w") as fh:
+        fh.write(array + rest)
+    with pytest.raises(Exception, match="page_5.json"):
+        read_record_pages(spark, folder).collect()
+
+
 def test_record_files_read_arrays_with_schema(spark):
     folder = tempfile.mkdtemp(prefix="records-")
     path = os.path.join(folder, "page_1.json")
