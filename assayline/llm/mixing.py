@@ -2,8 +2,9 @@
 
 Tokens are summed per cell (source, language, topic). Iterative proportional
 fitting then rakes the cells' weights until each of the three marginals has
-its target share, and documents are sampled with the probability that gives
-each cell its weight. All steps work on the table of cells, which has at most
+its target share of a token budget, and documents are sampled with the
+probability that gives each cell its weight. A cell with fewer tokens than its
+weight asks for is kept whole, and the others make up for it. All steps work on the table of cells, which has at most
 one row per combination of the three values, except for one pass that measures
 the texts and one that samples them.
 """
@@ -29,6 +30,8 @@ TOPICS = {
 }
 # Mean length of a token; the shares only need lengths relative to each other.
 BYTES_PER_TOKEN = 4
+# Share of the corpus's tokens that is sampled when no budget is given.
+TOKEN_SHARE = 0.5
 
 
 def topic_of(text: Column) -> Column:
@@ -52,51 +55,82 @@ def tempered_targets(cells: DataFrame, axis: str, power: float) -> Column:
     return F.pow(F.sum("tokens").over(Window.partitionBy(axis)), F.lit(power))
 
 
-def rake(cells: DataFrame, powers: dict[str, float], work: str, tolerance: float = 0.01, sweeps: int = 4) -> DataFrame:
+def fill_level(cells: DataFrame, axis: str, power: float, budget: float) -> float:
+    """Factor by which the tempered targets of an axis add up to ``budget``, none counting for more tokens than its value has."""
+    values = cells.groupBy(axis).agg(F.sum("tokens").alias("supply")).withColumn("goal", F.pow("supply", F.lit(power)))
+    level = 0.0
+    while True:
+        short = F.col("goal") * F.lit(level) >= F.col("supply")
+        used, goals = values.agg(F.sum(F.when(short, F.col("supply"))), F.sum(F.when(~short, F.col("goal")))).first()
+        higher = (budget - (used or 0)) / goals if goals else level
+        if higher <= level * (1 + 1e-9):
+            return level
+        level = higher
+
+
+def rake(
+    cells: DataFrame,
+    powers: dict[str, float],
+    work: str,
+    budget: float | None = None,
+    tolerance: float = 0.01,
+    sweeps: int = 4,
+) -> DataFrame:
     """Fit ``weight`` so that every axis has its target shares of the weighted tokens.
 
-    ``cells`` has the axes and ``tokens``. Sweeps over the axes run in groups
-    of ``sweeps``, each written to ``work``, until no marginal is further than
-    ``tolerance`` from its target, relative to it. Axis values are compared
-    as they are; a null is a value of its own.
+    ``cells`` has the axes and ``tokens``. With a ``budget``, at most the sum
+    of ``tokens``, the weighted tokens add up to it and a weight over 1 counts
+    as 1: what a cell or value lacks is shared out among the others. Sweeps
+    over the axes run in groups of ``sweeps``, each written to ``work``, until
+    no marginal is further than ``tolerance`` from its target, relative to it,
+    or, where full cells keep the targets out of reach, until the weighted
+    tokens hardly move. Axis values are compared as they are; a null is a
+    value of its own.
     """
     spark = cells.sparkSession
     total = lambda column, axis: F.sum(column).over(Window.partitionBy(axis))
-    goals = {f"goal_{axis}": tempered_targets(cells, axis, power) for axis, power in powers.items()}
-    # A value's goal is the same in all of its cells, so each value counts once.
-    shares = cells.withColumns(goals)
-    sums = [
-        cells.groupBy(axis).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("goal")).agg(F.sum("goal")).first()[0]
-        for axis, power in powers.items()
-    ]
-    fitted = shares.select(
-        *AXES,
-        "tokens",
-        F.col("tokens").cast("double").alias("mass"),
-        *[(F.col(goal) / F.lit(s)).alias(goal) for goal, s in zip(goals, sums)],
-    )
+    goals = {}
+    for axis, power in powers.items():
+        goal = tempered_targets(cells, axis, power)
+        if budget is None:
+            # A value's goal is the same in all of its cells, so each value counts once.
+            goal /= F.lit(cells.groupBy(axis).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("goal")).agg(F.sum("goal")).first()[0])
+        else:
+            goal = F.least(goal * F.lit(fill_level(cells, axis, power, budget)), total("tokens", axis).cast("double"))
+        goals[f"goal_{axis}"] = goal
+    mass = F.col("tokens") * (F.col("weight") if budget is None else F.least("weight", F.lit(1.0)))
+    fitted = cells.select(*AXES, "tokens", F.lit(1.0).alias("weight"), *[goal.alias(name) for name, goal in goals.items()])
     step = 0
     while True:
+        fitted = fitted.withColumn("before", mass)
         for _ in range(sweeps):
             for axis in powers:
-                fitted = fitted.withColumn("mass", F.col("mass") * F.col(f"goal_{axis}") / total("mass", axis))
+                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"goal_{axis}") / total(mass, axis))
         fitted.write.parquet(f"{work}/sweep={step}")
         fitted = spark.read.parquet(f"{work}/sweep={step}")
-        off = [F.max(F.abs(F.col(f"sum_{a}") / F.col(f"goal_{a}") - 1)).alias(a) for a in powers]
-        worst = fitted.withColumns({f"sum_{a}": total("mass", a) for a in powers}).agg(*off).first()
+        off = [F.max(F.abs(F.col(f"sum_{a}") / F.col(f"goal_{a}") - 1)) for a in powers]
+        moved = F.sum(F.abs(mass - F.col("before"))) / F.sum(mass)
+        *worst, moved = fitted.withColumns({f"sum_{a}": total(mass, a) for a in powers}).agg(*off, moved).first()
         step += 1
-        if not worst or max((x or 0.0) for x in worst) <= tolerance or step * sweeps >= 200:
-            return fitted.select(*AXES, "tokens", (F.col("mass") / F.col("tokens")).alias("weight"))
+        settled = budget is not None and (moved or 0.0) <= tolerance / 100
+        if settled or max((x or 0.0) for x in worst) <= tolerance or step * sweeps >= 200:
+            return fitted.select(*AXES, "tokens", "weight")
 
 
 def mix_documents(
-    docs: DataFrame, work: str, powers: dict[str, float] | None = None, seed: int = 17, column: str = "mix"
+    docs: DataFrame,
+    work: str,
+    powers: dict[str, float] | None = None,
+    seed: int = 17,
+    column: str = "mix",
+    budget: int | None = None,
 ) -> DataFrame:
     """Sample documents so that sources, languages and topics come near their target shares of the tokens.
 
-    ``powers`` tempers each axis (see :func:`tempered_targets`). The cell with
-    the greatest weight is kept whole and every other cell in proportion, so
-    no document is repeated. The choice depends on doc_id, text and seed
+    ``powers`` tempers each axis (see :func:`tempered_targets`). About
+    ``budget`` tokens are sampled, or TOKEN_SHARE of the corpus's without one.
+    No document is repeated: a cell with a weight of 1 or more is kept whole,
+    and what it lacks comes from the others. The choice depends on doc_id, text and seed
     alone. Returns the input's rows and columns plus ``column``, a struct of
     topic, tokens, weight and probability. Empty documents stay, with probability 1:
     they have no tokens to mix. Null sources and languages are values of
@@ -110,12 +144,13 @@ def mix_documents(
     mixed.groupBy("source", "lang", F.col(f"{column}.topic").alias("topic")).agg(F.sum(f"{column}.tokens").alias("tokens")).where(
         "tokens > 0"
     ).write.parquet(f"{work}/cells")
-    cells = rake(spark.read.parquet(f"{work}/cells"), powers, f"{work}/rake")
-    greatest = cells.agg(F.max("weight")).first()[0]
+    cells = spark.read.parquet(f"{work}/cells")
+    supply = cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = rake(cells, powers, f"{work}/rake", supply * TOKEN_SHARE if budget is None else min(budget, supply))
     chances = cells.select(
         *[F.col(axis).alias(f"_mix_{axis}") for axis in AXES],
         F.col("weight").alias("_mix_weight"),
-        (F.col("weight") / F.lit(greatest)).alias("_mix_probability"),
+        F.least("weight", F.lit(1.0)).alias("_mix_probability"),
     )
     same_cell = (
         F.col("source").eqNullSafe(F.col("_mix_source"))

@@ -131,6 +131,18 @@ def test_mixing_samples_repeatably_and_keeps_columns(spark):
     assert not rows_of(runs[0].drop("weights")) - rows_of(docs)
 
 
+def test_a_tiny_source_leaves_the_rest_of_the_mix_alone(spark):
+    rows = [(i, "word " * 200, "abc"[i % 7 % 3], "en") for i in range(2000)]
+    rare = [(5000, "one small text", "rare", "en")]
+    kept = {}
+    for name, added in (("plain", []), ("rare", rare)):
+        docs = spark.createDataFrame(rows + added, "doc_id bigint, text string, source string, lang string")
+        kept[name] = {r["doc_id"]: r["mix"] for r in mixing.mix_documents(docs, run_dir(spark, name), budget=300_000).collect()}
+        assert sum(m["tokens"] for m in kept[name].values()) == pytest.approx(300_000, rel=0.05)
+    assert kept["rare"].pop(5000)["probability"] == 1
+    assert len(kept["rare"]) == pytest.approx(len(kept["plain"]), rel=0.01)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(empty, run_dir(spark, "e1")).count() == 0
