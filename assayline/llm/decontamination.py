@@ -30,6 +30,8 @@ MIN_ITEM_BYTES = 40
 PIECE_BYTES = 1 << 21
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
+# No byte of UTF-8, so it matches nothing.
+_OUTSIDE = 0xFF
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -73,6 +75,14 @@ def edit_distance_within(item: np.ndarray, region: np.ndarray, budget: int) -> i
     return int(cost.min())
 
 
+def padded_region(data: np.ndarray, low: int, high: int, begin: int, end: int) -> np.ndarray:
+    """``data[low:high]``, with bytes that match nothing for what lies outside of the text ``data[begin:end]``."""
+    region = np.full(high - low, _OUTSIDE, np.uint8)
+    inside, stop = max(low, begin), min(high, end)
+    region[inside - low : max(inside, stop) - low] = data[inside : max(inside, stop)]
+    return region
+
+
 class ItemIndex:
     """Q-grams of a block of benchmark items, and each item's edit budget and bound of shared q-grams."""
 
@@ -127,10 +137,12 @@ class ItemIndex:
                 text = int(np.searchsorted(offsets, start + budget + size // 2, "right")) - 1
                 if not 0 <= text < len(texts):
                     continue
-                low, high = max(offsets[text], start - budget), min(offsets[text + 1], start + size + 3 * budget + 2)
-                edits = edit_distance_within(self.items[item], data[low:high], budget)
+                # Padded at the text's borders, so that the band has its full width there too.
+                low, high = start - budget, start + size + 3 * budget + 2
+                region = padded_region(data, low, high, int(offsets[text]), int(offsets[text + 1]))
+                edits = edit_distance_within(self.items[item], region, budget)
                 if edits is not None and edits <= found.get((text, item), (budget, 0))[0]:
-                    found[text, item] = edits, int(low - offsets[text])
+                    found[text, item] = edits, max(0, int(low - offsets[text]))
         for (text, item), (edits, start) in found.items():
             yield text, self.ids[item], start, edits
 

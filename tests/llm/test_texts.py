@@ -114,6 +114,16 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found.collect()} == {(1, 2, 0), (2, 3, 2)}
 
 
+def test_shortened_benchmark_passages_are_found_at_the_borders_of_a_text():
+    rng = random.Random(12)
+    item, other = words(rng, 40).strip(), words(rng, 60)
+    cut = int(len(item.encode()) * 0.05) - 1
+    shortened = [item[cut:], item[:-cut], item[:50] + item[50 + cut :], item[:-50 - cut] + item[-50:]]
+    texts = [text for s in shortened for text in (s, s + other, other + s)]
+    found = decontamination.ItemIndex([7], [item], 0.05).search(pa.array(texts))
+    assert sorted(text for text, *_ in found) == list(range(len(texts)))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu one</a></nav>
 <div class="cookie-notice">We use cookies &amp; more of them on this page than you think</div><%s>
 <h1>A  title</h1><p>First &lt;b&gt; <b>bold</b><br>line<p>Second&nbsp;one, long enough to count as text of the article</p>
