@@ -1,13 +1,13 @@
-"""Removing passages that repeat across documents, in chunks of lines.
+"""Removing passages of whole lines that repeat across documents.
 
-Where a chunk of lines ends is decided by its content: a rolling hash over the
-hashes of neighbouring lines marks the boundaries, so a passage pasted into
-another document is cut in the same places however far it has shifted. Long
-lines stand alone. Chunks that occur more than once are compared byte by byte
-with their first occurrence, which stays; the others are removed.
+From every line on, the shortest run of lines with a minimum length is looked
+at, and so is the shortest one up to every line. Both depend on the lines
+alone, so a passage pasted into another document has the same runs there
+however far it has shifted, and those inside it cover it from its first line to
+its last. Lines of runs that occur earlier in the corpus are removed.
 
-Digests are counted before anything is joined, texts of chunks move only where
-they repeat, and each document's text is shuffled once.
+Runs are compared by half of their SHA-256, so only digests move, and each
+document's text is shuffled once.
 """
 
 from __future__ import annotations
@@ -19,91 +19,78 @@ from assayline.sources.tables import read_table
 from assayline.sources.workspace import run_dir
 
 
-def with_line_chunks(docs: DataFrame, text: Column, chunk_lines: int, long_line: int) -> DataFrame:
-    """Return doc_id and ``chunks``, the text cut into chunks of lines; joined with newlines they give it back.
+def line_runs(text: Column, min_chars: int) -> Column:
+    """For each line in turn, the shortest run of lines from it on with ``min_chars`` code points, while there is one."""
+    return F.regexp_extract_all(text, F.lit(rf"(?md)^(?=([\s\S]{{{min_chars},}}?$))"), F.lit(1))
 
-    A boundary falls where the rolling hash of two neighbouring lines is a
-    multiple of ``chunk_lines`` (so chunks have about that many lines), and
-    around every line of ``long_line`` code points or more.
-    """
-    lines, hashed, starts = F.col("lines"), F.col("hashed"), F.col("starts")
 
-    def starts_chunk(i: Column) -> Column:
-        here, before = F.get(hashed, i), F.get(hashed, i - 1)
-        rolled = F.shiftleft(before["h"], 1).bitwiseXOR(here["h"])
-        return (i == 0) | here["long"] | before["long"] | (F.pmod(rolled, F.lit(chunk_lines)) == 0)
+def placed_runs(docs: DataFrame, text: Column, min_chars: int) -> DataFrame:
+    """Return doc_id, backward, start, span (both in lines) and digest of the runs from and up to every line."""
 
-    hash_line = lambda line: F.struct(F.xxhash64(line).alias("h"), (F.length(line) >= long_line).alias("long"))
-    ends = F.concat(F.slice(starts, 2, F.size(lines)), F.array(F.size(lines)))
-    chunk = lambda c: F.array_join(F.slice(lines, c["start"] + 1, c["end"] - c["start"]), "\n")
-    return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(text, "\n", -1).alias("lines"))
-        .withColumn("hashed", F.transform(lines, hash_line))
-        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), starts_chunk))
-        .withColumn("spans", F.arrays_zip(starts.alias("start"), ends.alias("end")))
-        .select("doc_id", F.transform("spans", chunk).alias("chunks"))
-    )
+    def describe(run: Column) -> Column:
+        span = F.length(run) - F.length(F.translate(run, "\n", "")) + 1
+        return F.struct(span.alias("span"), F.unhex(F.substring(F.sha2(run, 256), 1, 32)).alias("digest"))
+
+    def runs(text: Column) -> DataFrame:
+        described = F.transform(line_runs(text, min_chars), describe)
+        last = F.length(text) - F.length(F.translate(text, "\n", ""))
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), last.alias("last"), F.posexplode(described).alias("pos", "run"))
 
+    forward = runs(text).select("doc_id", F.lit(False).alias("backward"), F.col("pos").alias("start"), "run.*")
+    # A run of one line is the same in both directions.
+    backward = runs(F.reverse(text)).where("run.span > 1")
+    start = F.col("last") - F.col("pos") - F.col("run.span") + 1
+    return forward.unionByName(backward.select("doc_id", F.lit(True).alias("backward"), start.alias("start"), "run.*"))
 
-def remove_repeated_chunks(
-    docs: DataFrame, work: str, chunk_lines: int = 3, long_line: int = 120, min_chars: int = 120
-) -> DataFrame:
-    """Return doc_id, text without repeated chunks, n_chunks and n_removed for every row of ``docs``.
 
-    A chunk of at least ``min_chars`` code points that occurs more than once,
-    in one document or in several, stays where it comes first (smallest
-    doc_id, then position). Null counts as an empty text. Rows without an id
-    keep their text; rows repeated with the same id count as one document.
-    Intermediate tables go to ``work``, a new shared folder.
+def remove_repeated_passages(docs: DataFrame, work: str, min_chars: int = 120) -> DataFrame:
+    """Return doc_id, text without repeated passages, n_lines and n_removed for every row of ``docs``.
+
+    A passage is a run of whole lines with at least ``min_chars`` code points,
+    line breaks between them included. Where it occurs more than once, in one
+    document or in several, it stays where it comes first (smallest doc_id,
+    then position). Null counts as an empty text. Rows without an id keep their
+    text; rows repeated with the same id count as one document. Intermediate
+    tables go to ``work``, a new shared folder.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    chunks = with_line_chunks(docs, text, chunk_lines, long_line)
-    # The outer form, because the plain one makes Spark test the array's size
-    # before it is built, by computing all chunks once more.
-    placed = chunks.select("doc_id", F.posexplode_outer("chunks").alias("pos", "chunk")).where(
-        F.length("chunk") >= min_chars
-    )
-    # Two independent hashes make the digest, so that few comparisons are in vain.
-    key = [F.xxhash64("chunk").alias("h1"), F.hash("chunk").alias("h2")]
-    placed.select("doc_id", "pos", *key).write.parquet(f"{work}/placed")
-    ids = spark.read.parquet(f"{work}/placed")
-    ids.groupBy("h1", "h2").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "pos")).alias("first")
-    ).where("n > 1").select("h1", "h2", "first.doc_id", "first.pos").write.parquet(f"{work}/repeated")
-    repeated = spark.read.parquet(f"{work}/repeated")
-
-    # The bytes of each repeated chunk's first occurrence.
-    firsts = repeated.groupBy("doc_id").agg(F.collect_set("pos").alias("at"))
-    original = (
-        chunks.join(firsts, "doc_id")
-        .select("doc_id", F.explode("at").alias("pos"), "chunks")
-        .select("doc_id", "pos", F.get("chunks", F.col("pos")).alias("original"))
-        .join(repeated, ["doc_id", "pos"])
-        .select("h1", "h2", F.col("doc_id").alias("first_id"), F.col("pos").alias("first_pos"), "original")
+    placed_runs(docs, text, min_chars).write.parquet(f"{work}/runs")
+    runs = spark.read.parquet(f"{work}/runs")
+    repeated = (
+        runs.groupBy("backward", "digest")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
+        .where("n > 1")
+        .select("backward", "digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
     )
-    later = (
-        ids.join(original, ["h1", "h2"])
-        .where((F.col("doc_id") != F.col("first_id")) | (F.col("pos") != F.col("first_pos")))
+    # A run that overlaps its own first occurrence is no repeat of it.
+    later = (F.col("doc_id") != F.col("first_id")) | (F.col("start") >= F.col("first_start") + F.col("span"))
+    gone = (
+        runs.join(repeated, ["backward", "digest"])
+        .where(later)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("pos", "original")).alias("later"))
-    )
-    repeats = lambda chunk, i: F.exists("later", lambda x: (x["pos"] == i) & (x["original"] == chunk))
-    stay = F.when(F.col("later").isNull(), F.col("chunks")).otherwise(
-        F.filter("chunks", lambda chunk, i: ~repeats(chunk, i))
+        .agg(F.collect_set(F.struct("start", "span")).alias("later"))
+        .select("doc_id", F.flatten(F.transform("later", lambda r: F.sequence(r["start"], r["start"] + r["span"] - 1))).alias("gone"))
     )
+    lines = F.split("text", "\n", -1)
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    stay = F.when(F.col("gone").isNull(), numbers).otherwise(F.array_except(numbers, "gone"))
     return (
-        chunks.join(later, "doc_id", "left")
-        .select("doc_id", F.size("chunks").cast("long").alias("n_chunks"), stay.alias("stay"))
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+        .join(gone, "doc_id", "left")
+        .withColumn("lines", lines)
+        .withColumn("stay", stay)
         .select(
             "doc_id",
-            F.array_join("stay", "\n").alias("text"),
-            "n_chunks",
-            (F.col("n_chunks") - F.size("stay")).alias("n_removed"),
+            F.when(F.col("gone").isNull(), F.col("text"))
+            .otherwise(F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n"))
+            .alias("text"),
+            F.size("lines").cast("long").alias("n_lines"),
+            (F.size("lines") - F.size("stay")).cast("long").alias("n_removed"),
         )
     )
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the passages removed that already occur earlier in the corpus."""
-    return remove_repeated_chunks(read_table(spark, data_dir, "documents"), run_dir(spark, "line_dedup"))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), run_dir(spark, "line_dedup"))

@@ -95,17 +95,35 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     own = [words(rng, 60) for _ in range(5)]
     rows = [(i, f"{text}\n{passage}\n{text[::-1]}") for i, text in enumerate(own)] + [(90, None), (91, ""), (92, "short\nshort\nshort")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(docs, run_dir(spark, "lines")).collect()}
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(docs, run_dir(spark, "lines")).collect()}
     assert got[0] == rows[0][1]
     assert all(got[i] == f"{own[i]}\n{own[i][::-1]}" for i in range(1, 5))
     assert (got[90], got[91], got[92]) == ("", "", "short\nshort\nshort")
 
 
-def test_chunks_join_to_the_text(spark):
+def test_passages_of_short_lines_go_from_first_to_last_line(spark):
+    import random
+
+    rng = random.Random(8)
+    line = lambda size: "".join(rng.choices("abcdefgh ", k=size))
+    rows, expected = [], {}
+    for i, sizes in enumerate([[55] * 6, [80] * 4, [30] * 30, [119, 5, 3], [3, 5, 119], [60, 0, 60]] * 3):
+        passage = [line(size) for size in sizes]
+        for doc_id in (2 * i, 2 * i + 1):
+            own = [[line(40) for _ in range(rng.randint(1, 5))] for _ in range(2)]
+            rows.append((doc_id, "\n".join(own[0] + passage + own[1])))
+            expected[doc_id] = "\n".join(own[0] + passage * (doc_id % 2 == 0) + own[1])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = line_dedup.remove_repeated_passages(docs, run_dir(spark, "short_lines"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
+
+
+def test_texts_without_repeats_come_back_unchanged(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     text = F.coalesce("text", F.lit(""))
-    chunks = line_dedup.with_line_chunks(docs, text, 3, 120).select("doc_id", F.array_join("chunks", "\n"))
-    assert rows_of(chunks) == rows_of(docs.select("doc_id", text))
+    # No passage is as long as this.
+    kept = line_dedup.remove_repeated_passages(docs, run_dir(spark, "unchanged"), min_chars=10_000_000)
+    assert rows_of(kept.select("doc_id", "text")) == rows_of(docs.select("doc_id", text))
 
 
 def test_raking_meets_every_marginal(spark):
@@ -146,6 +164,6 @@ def test_a_tiny_source_leaves_the_rest_of_the_mix_alone(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(empty, run_dir(spark, "e1")).count() == 0
-    assert line_dedup.remove_repeated_chunks(empty, run_dir(spark, "e2")).count() == 0
+    assert line_dedup.remove_repeated_passages(empty, run_dir(spark, "e2")).count() == 0
     assert mixing.mix_documents(empty, run_dir(spark, "e3")).count() == 0
     assert exact_dedup.DigestIndex(spark, "digests_of_nothing").add(empty, run_dir(spark, "e4")).count() == 0
