@@ -21,7 +21,8 @@ PIECE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint64)
+_AS_IS = np.arange(256, dtype=np.uint64)
+_LOWER = _AS_IS.copy()
 _LOWER[65:91] += 32
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -77,6 +78,11 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
     """
     data, offsets = text_buffer(texts)
     starts, ends = _word_bounds(~separators[data], offsets)
+    return span_hashes(data, starts, ends, _LOWER), np.searchsorted(starts, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray = _AS_IS) -> np.ndarray:
+    """64-bit hashes of ascending, disjoint byte spans; ``value`` says what each byte counts as."""
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
@@ -86,11 +92,11 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
         power, inverse = _power_tables(int(stop - base) + 1)
         with np.errstate(over="ignore"):
             sums = np.zeros(stop - base + 1, np.uint64)
-            np.cumsum((_LOWER[data[base:stop]] + np.uint64(1)) * power[: stop - base], out=sums[1:])
+            np.cumsum((value[data[base:stop]] + np.uint64(1)) * power[: stop - base], out=sums[1:])
             a, b = starts[done:upto] - base, ends[done:upto] - base
             hashes[done:upto] = (sums[b] - sums[a]) * inverse[a]
         done = upto
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def _word_bounds(word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,10 +12,8 @@ task needs memory for one segment or its longest document.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.llm.packing import pack_ids, unpack_ids
+from assayline.llm.word_ids import word_encoder
 from assayline.sources.tables import read_table
 from assayline.sources.workspace import run_dir
 
@@ -31,107 +30,6 @@ SEGMENT_SCHEMA = (
     "shard int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<int>, packed binary"
 )
 SEGMENT_TOKENS = 1 << 20
-# Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 700_000
-
-# White space other than the blank and the newline.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-# Punctuation after a word is a piece of its own; the apostrophe is not, as in "don't".
-_PUNCTUATION = ".,;:!?%&$*#\")]"
-_LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
-
-
-class WordEncoder:
-    """Encodes texts word by word, asking the tokenizer only once for each distinct word.
-
-    Byte-level BPE never merges over a single blank between two words: the
-    blank begins the second word. So the ids of a text are those of its words,
-    each with the blank or newline before it.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.codes: dict[str | tuple[str], int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        """Words to encode on their own; all but the first and those with a newline miss the blank before them."""
-        if "  " in text or "\n " in text or " \n" in text or "\n\n" in text or _OTHER_SPACE.search(text):
-            return _LONE_SPACE.split(text)
-        return text.replace("\n", " \n").split(" ")
-
-    def _remember(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-
-    def _ids_of(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of remembered words one after the other, and how many each has."""
-        start, count = self.ends[code], self.ends[code + 1] - self.ends[code]
-        upto = np.cumsum(count)
-        return self.ids[np.repeat(start - upto + count, count) + np.arange(count.sum())], count
-
-    def _learn(self, words: set) -> None:
-        """Remember new words. One that ends in punctuation is put together from its two parts."""
-        codes, composed, simple = self.codes, {}, set()
-        for word in words:
-            if isinstance(word, str) and word[:1] != "\n":
-                core = word.rstrip(_PUNCTUATION)
-                if core != word and core[-1:].isalpha():
-                    composed[word] = core, (word[len(core) :],)
-                    simple.update(part for part in composed[word] if part not in codes)
-                    continue
-            simple.add(word)
-        new = []
-        for word in simple:
-            codes[word] = len(codes)
-            new.append(word[0] if isinstance(word, tuple) else word if word[:1] == "\n" else " " + word)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self._remember(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
-        parts = np.fromiter((codes[part] for pair in composed.values() for part in pair), np.int64, 2 * len(composed))
-        for word in composed:
-            codes[word] = len(codes)
-        ids, lengths = self._ids_of(parts)
-        self._remember(ids, lengths.reshape(-1, 2).sum(axis=1))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts one after the other, and how many each text has."""
-        if len(self.codes) > REMEMBERED_WORDS:
-            self._forget()
-        words, sizes = [], []
-        for text in texts:
-            pieces = self.pieces(text)
-            # A first word has no blank before it, so a tuple keeps it apart from later ones.
-            pieces[0] = (pieces[0],)
-            words += pieces
-            sizes.append(len(pieces))
-        code = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.nonzero(code < 0)[0].tolist()
-        if unknown:
-            self._learn({words[i] for i in unknown})
-            code[unknown] = [self.codes[words[i]] for i in unknown]
-        ids, count = self._ids_of(code)
-        upto = np.concatenate([[0], np.cumsum(count)])
-        return ids, np.diff(upto[np.concatenate([[0], np.cumsum(sizes)])])
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per tokenizer and Python worker, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, out: str, end_id: int = 0) -> None:
@@ -145,7 +43,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, out: str, end_id: in
         tokenizer_json = f.read()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, written = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, written = word_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def segment() -> pa.RecordBatch:
@@ -167,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, out: str, end_id: in
             cuts = [0, *(np.nonzero(np.diff(group))[0] + 1), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 part = batch.slice(a, b - a)
-                ids, counts = encoder.encode(part.column("text").to_pylist())
+                ids, counts = encoder.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 held.append((part.column("doc_id").to_pylist(), counts + 1, np.insert(ids, ends, end_id)))
                 size += len(ids) + len(counts)

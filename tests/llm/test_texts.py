@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assayline.llm import decontamination, html_text, personal_data, quality, token_files, toxicity
+from assayline.llm import decontamination, html_text, personal_data, quality, token_files, toxicity, word_ids
 from assayline.llm.packing import pack_ids, unpack_ids
 from assayline.sources.workspace import run_dir
 from tests.llm.odd_rows import SCHEMA, documents, words
@@ -25,22 +25,38 @@ def test_packed_ids_come_back(ids):
     assert unpack_ids(pack_ids(np.array(ids, np.uint32))).tolist() == ids
 
 
-def _tokenizer():
+def _tokenizer(name="byte_bpe_50k.json"):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     return path, Tokenizer.from_file(path)
 
 
-def test_word_by_word_encoding_equals_whole_texts():
-    path, tokenizer = _tokenizer()
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_part_by_part_encoding_equals_whole_texts(name):
+    path, tokenizer = _tokenizer(name)
     with open(path, encoding="utf-8") as f:
-        encoder = token_files.WordEncoder(f.read())
+        encoder = word_ids.WordEncoder(f.read())
     rng = random.Random(2)
-    parts = ["word", "it's", "don't.", " ", "  ", "\n", "\t", "é", "12", "!?", "<|endoftext|>", "　", "a&&&", "'", "\x1c", "x."]
-    for _ in range(400):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
-        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    parts = ["word", "it's", "don't.", " ", "  ", "\n", "\t", "é", "12", "!?", "<|endoftext|>", "\u3000", "\xa0", "\x85", "a&&&", "'", "\x1c", "x."]
+    parts += ["É,", "×", "÷.", "\u0301", "=", "\u0338", "'S", "Σ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    ids, counts = encoder.encode(pa.array([*texts, None, "", "word" * 400_000]))
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts))):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert counts[-3:-1].tolist() == [0, 0]
+    assert encoder.encode(pa.array([], pa.string()))[1].tolist() == []
+
+
+def test_parts_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    path, tokenizer = _tokenizer()
+    with open(path, encoding="utf-8") as f:
+        encoder = word_ids.WordEncoder(f.read())
+    monkeypatch.setattr(word_ids, "span_hashes", lambda data, starts, ends: data[starts].astype(np.uint64))
+    texts = ["a b ab abc", "abc", "a", "aa", ""]
+    ids, counts = encoder.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts))):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_hold_every_document_in_order(spark):
