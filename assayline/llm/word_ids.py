@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from assayline.llm.hashing import SPACE, span_hashes, text_buffer, text_slices
 
 # Distinct parts of texts that a Python worker remembers.
-REMEMBERED_PARTS = 2_000_000
+REMEMBERED_PARTS = 1_500_000
 SLICE_BYTES = 1 << 20
 
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
@@ -71,10 +71,13 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[int, int] = {}
-        self.sizes = np.zeros(0, np.int64)
+        # Hashes in ascending order and the code of each; per code, the part's size in
+        # bytes and where its ids end. The first code is that of an empty part.
+        self.hashes = np.full(1, 2**64 - 1, np.uint64)
+        self.codes = np.zeros(1, np.int32)
+        self.sizes = np.zeros(1, np.int32)
         self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.ends = np.zeros(2, np.int64)
 
     def _encode_strings(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -84,14 +87,17 @@ class WordEncoder:
     def _codes_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The code of every part, learning new ones, and which parts share a hash with a part of another length."""
         hashes, first, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        codes = np.fromiter(map(self.codes.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
-        new = np.nonzero(codes < 0)[0]
+        # The last hash is the greatest there is, so every place lies inside.
+        place = np.searchsorted(self.hashes, hashes)
+        codes = self.codes[place]
+        new = np.nonzero(self.hashes[place] != hashes)[0]
         if len(new):
             a, b = starts[first[new]], ends[first[new]]
             ids, counts = self._encode_strings([data[i:j].tobytes().decode() for i, j in zip(a.tolist(), b.tolist())])
             codes[new] = len(self.codes) + np.arange(len(new))
-            self.codes.update(zip(hashes[new].tolist(), codes[new].tolist()))
-            self.sizes = np.concatenate([self.sizes, b - a])
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            self.codes = np.insert(self.codes, place[new], codes[new])
+            self.sizes = np.concatenate([self.sizes, (b - a).astype(np.int32)])
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
         codes = codes[inverse]
