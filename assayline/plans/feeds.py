@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from assayline.plans.gold import gold_pipeline
 from assayline.plans.silver_build import silver_pipeline
 from assayline.schemas import LANDED_SCHEMA, RECORD_FIELDS
 from assayline.sources.feed import RecordedFeed
-from assayline.sources.tables import read_parquet_or_empty, read_table
+from assayline.sources.steps import Steps
+from assayline.sources.tables import read_table
 from assayline.sources.workspace import run_dir
 
 PAGE_KEY = ["feed_id", "page_no"]
@@ -171,7 +171,7 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed read afresh from page 1 to its first short page, in waves."""
     served = _feed_pages(spark, data_dir)
     transport = RecordedFeed(served, _replies(spark, data_dir))
-    walked = ingest.walk(spark, _feeds(served), transport, run_dir(spark, "paged_scan"), replace=True)
+    walked = ingest.walk(_feeds(served), transport, Steps(spark, run_dir(spark, "paged_scan")))
     ok = walked.where(F.col("outcome") == "landed")
     return ok.select(
         *PAGE_KEY,
@@ -185,8 +185,8 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every feed from what has landed; fetch, validate and land the rest."""
     served = _feed_pages(spark, data_dir)
-    landed = _landed(spark, data_dir)
-    return ingest_run(spark, served.select("feed_id", "page_limit"), landed, RecordedFeed(served, _replies(spark, data_dir)), run_dir(spark, "ingest"), replace=True)["requests"]
+    transport = RecordedFeed(served, _replies(spark, data_dir))
+    return ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, run_dir(spark, "ingest"))["requests"]
 
 
 def landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,45 +228,44 @@ def check_page_sizes(feeds: DataFrame, landed: DataFrame) -> None:
         raise PageSizeChanged(f"feed {first[0]['feed_id']} landed pages with another page size")
 
 
+REQUEST_COLUMNS = [
+    *PAGE_KEY,
+    "page_offset",
+    "outcome",
+    "attempts",
+    "sleep_seconds",
+    "last_reply_kind",
+    "http_status",
+    "record_count",
+]
+
+
 def ingest_run(
-    spark: SparkSession, feeds: DataFrame, landed: DataFrame, transport, out: str, landed_sink: str | None = None, replace: bool = False
+    spark: SparkSession, feeds: DataFrame, landed: DataFrame, transport, out: str, landed_sink: str | None = None, restartable: bool = False
 ) -> dict:
     """One ingest run; returns the request report, feed status and landed table.
 
-    New pages are appended under ``landed_sink`` (default: the run folder),
-    and the returned landed table is ``landed`` plus this run's pages. The
-    pages already usable are computed once and stored before the walk.
+    New pages are appended to the Parquet table in the folder ``landed_sink``
+    (default: one in the run folder ``out``), which may be the one ``landed``
+    was read from. The returned landed table is ``landed`` plus this run's
+    pages. The pages already usable are computed once and stored before the
+    walk. With ``restartable``, a run that was cut off continues when it is
+    started again with the same folder: it requests no page again that it
+    stored, and still reports it.
     """
-    sink = landed_sink or f"{out}/landed"
+    steps = Steps(spark, f"{out}/steps", restartable)
     check_page_sizes(feeds, landed)
-    sinks.write_parquet(ingest.usable_landed(landed), f"{out}/usable", replace=replace)
-    known = spark.read.parquet(f"{out}/usable")
+    known = steps.table("usable", lambda: ingest.usable_landed(landed))
     feed_limits = feeds.groupBy("feed_id").agg(F.max("page_limit").alias("page_limit"))
-    sinks.write_parquet(page_ops.resume_from_usable(feed_limits, known), f"{out}/resume", replace=replace)
-    resume = spark.read.parquet(f"{out}/resume")
+    resume = steps.table("resume", lambda: page_ops.resume_from_usable(feed_limits, known))
     start = feed_limits.join(resume.where(~F.col("completed")).select("feed_id", F.col("page").alias("cursor")), "feed_id")
-    run_tag = uuid.uuid4().hex[:12]
-    walked = ingest.walk(
-        spark, start, transport, f"{out}/walk", known=known, landed_sink=sink, replace=replace, run_tag=run_tag
-    )
-    stored = walked.drop("body")
+    walked = ingest.walk(start, transport, steps, known, landed_sink=landed_sink or f"{out}/landed")
     done_before = resume.where(F.col("completed")).select("feed_id", F.col("page").alias("stop_page"), "completed")
-    sinks.write_parquet(ingest.feed_status(stored).unionByName(done_before), f"{out}/feed_status", replace=replace)
-    requests = stored.where(F.col("source") == "requested").select(
-        *PAGE_KEY,
-        "page_offset",
-        "outcome",
-        "attempts",
-        "sleep_seconds",
-        "last_reply_kind",
-        "http_status",
-        "record_count",
-    )
-    new_landed = read_parquet_or_empty(spark, f"{sink}/batch={run_tag}-*", LANDED_SCHEMA)
+    status = steps.table("feed_status", lambda: ingest.feed_status(walked.drop("body")).unionByName(done_before))
     return {
-        "requests": requests,
-        "status": spark.read.parquet(f"{out}/feed_status"),
-        "landed": landed.select(*LANDED_SCHEMA.fieldNames()).unionByName(new_landed.select(*LANDED_SCHEMA.fieldNames())),
+        "requests": walked.where(F.col("source") == "requested").select(*REQUEST_COLUMNS),
+        "status": status,
+        "landed": landed.select(*LANDED_SCHEMA.fieldNames()).unionByName(ingest.newly_landed(walked)),
     }
 
 
@@ -281,7 +280,7 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "feed_to_gold")
     served = _feed_pages(spark, data_dir)
     transport = RecordedFeed(served, _replies(spark, data_dir))
-    run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest", replace=True)
+    run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest")
     received = normalize_landed(spark, run["landed"], f"{out}/normalize", replace=True).select(*RECORD_FIELDS)
     sinks.write_parquet(received.distinct(), f"{out}/distinct")
     distinct = spark.read.parquet(f"{out}/distinct")

@@ -12,13 +12,16 @@ requested past a feed's end are never reported or landed.
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.pages import with_page_parse
 from assayline.operators.pages import page_validity
+from assayline.schemas import LANDED_SCHEMA
+from assayline.sources.steps import Steps
+from assayline.sources.tables import read_parquet_if_present
 
 PAGE_KEY = ["feed_id", "page_no"]
 
@@ -36,6 +39,7 @@ WALK_COLUMNS = [
     "http_status",
     "record_count",
     "body",
+    "landed_at",
     "stops",
 ]
 
@@ -71,6 +75,7 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) ->
         F.lit(None).cast("int").alias("http_status"),
         F.col("_known").cast("int").alias("record_count"),
         F.lit(None).cast("string").alias("body"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
         F.lit(None).cast("long").alias("total_count"),
     )
     requests = pages.where(F.col("_known").isNull()).select(*PAGE_KEY, "page_offset", "page_limit")
@@ -90,6 +95,7 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) ->
         F.col("http_status").cast("int"),
         F.when(ok, F.col("record_count")).cast("int").alias("record_count"),
         F.when(ok, F.col("body")).alias("body"),
+        F.when(ok, F.localtimestamp()).alias("landed_at"),
         F.when(ok, F.col("_env.page_meta.total_count")).alias("total_count"),
     )
     resolved = reused.unionByName(requested)
@@ -97,70 +103,76 @@ def _resolve_wave(open_feeds: DataFrame, transport, known: DataFrame | None) ->
     return resolved.withColumn("stops", stops)
 
 
+def _up_to_stop(pages: DataFrame, stop: DataFrame) -> DataFrame:
+    """Pages that don't lie past their feed's first stop."""
+    return pages.join(stop, "feed_id", "left").where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop"))).drop("_stop")
+
+
+def newly_landed(walked: DataFrame) -> DataFrame:
+    """The usable pages a walk fetched, as rows of the landed table."""
+    fetched = (F.col("source") == "requested") & (F.col("outcome") == "landed")
+    return walked.where(fetched).select(*LANDED_SCHEMA.fieldNames())
+
+
+def _append_landed(pages: DataFrame, sink: str, again: bool) -> None:
+    """Append pages to the landed table's folder; ``again`` leaves out those that an interrupted run appended."""
+    there = read_parquet_if_present(pages.sparkSession, sink) if again else None
+    if there is not None:
+        pages = pages.join(there.select(*PAGE_KEY, "landed_at"), [*PAGE_KEY, "landed_at"], "left_anti")
+    pages.write.mode("append").parquet(sink)
+
+
 def walk(
-    spark: SparkSession,
     feeds: DataFrame,
     transport,
-    work: str,
+    steps: Steps,
     known: DataFrame | None = None,
     first_wave: int = 8,
     landed_sink: str | None = None,
-    replace: bool = False,
-    run_tag: str | None = None,
 ) -> DataFrame:
     """Walk feeds (feed_id, page_limit[, cursor]) from ``cursor`` (default 1) to their first stop.
 
     ``known`` (feed_id, page_no, record_count) lists pages with a usable
     landed copy; they are reused without a request. With ``landed_sink``,
-    each wave appends its usable fetched pages up to the stop there, in a
-    ``batch=<run>-<wave>`` folder of its own, so runs never overwrite each
-    other. Intermediate tables go under ``work`` (replaced with ``replace``).
-    Returns one row per page up to and including each feed's stop.
+    each wave appends its usable fetched pages up to the stop to the Parquet
+    table in that folder. Waves are stored as ``steps``: with restartable
+    ones, a walk that was cut off goes on after its last stored wave, and each
+    page is landed once. Returns one row per page up to and including each
+    feed's stop.
     """
-    mode = "overwrite" if replace else "errorifexists"
-    run_tag = run_tag or uuid.uuid4().hex[:12]
     cursor = F.col("cursor") if "cursor" in feeds.columns else F.lit(1)
-    open_feeds = feeds.select(
+    following = feeds.select(
         "feed_id", "page_limit", cursor.cast("long").alias("cursor"), F.lit(first_wave).cast("long").alias("size")
     )
-    wave = 0
+    waves: list[DataFrame] = []
     while True:
+        number = len(waves)
         # The open feeds are written for every wave, so a wave's plan is as
         # short as the first one's.
-        open_feeds.write.mode(mode).parquet(f"{work}/open/wave={wave}")
-        open_feeds = spark.read.parquet(f"{work}/open/wave={wave}")
-        if open_feeds.isEmpty():
+        open_feeds = steps.table(f"open{number}", lambda: following)
+        finished = open_feeds.isEmpty()
+        if finished and waves:
+            break
+        stored = steps.table(f"wave{number}", lambda: _resolve_wave(open_feeds, transport, known))
+        waves.append(stored)
+        if finished:
             break
-        wave_path = f"{work}/walk/wave={wave}"
-        _resolve_wave(open_feeds, transport, known).write.mode(mode).parquet(wave_path)
-        stored = spark.read.parquet(wave_path)
         stop = stored.where("stops").groupBy("feed_id").agg(F.min("page_no").alias("_stop"))
         if landed_sink is not None:
-            new = (
-                stored.where((F.col("source") == "requested") & (F.col("outcome") == "landed"))
-                .join(stop, "feed_id", "left")
-                .where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
-                .select(*PAGE_KEY, "page_offset", "page_limit", F.localtimestamp().alias("landed_at"), "body")
-            )
-            new.write.mode("errorifexists").parquet(f"{landed_sink}/batch={run_tag}-{wave}")
+            _append_landed(newly_landed(_up_to_stop(stored, stop)), landed_sink, again=f"wave{number}" in steps.earlier)
         announced = stored.groupBy("feed_id").agg(F.max("total_count").alias("_total"))
         next_cursor = F.col("cursor") + F.col("size")
         # The short page that ends a feed of T records is page floor(T / limit) + 1.
         last_page = F.floor(F.col("_total") / F.col("page_limit")) + 1
         next_size = F.greatest(F.col("size") * 2, F.coalesce(last_page - next_cursor + 1, F.lit(0)))
-        open_feeds = (
+        following = (
             open_feeds.join(stop, "feed_id", "left_anti")
             .join(announced, "feed_id", "left")
             .select("feed_id", "page_limit", next_cursor.alias("cursor"), next_size.cast("long").alias("size"))
         )
-        wave += 1
-    if wave == 0:
-        # Nothing to walk: an empty result with the walk's columns.
-        return _resolve_wave(open_feeds, transport, known).join(open_feeds.select("feed_id"), "feed_id", "left_semi").select(*WALK_COLUMNS)
-    resolved = spark.read.parquet(f"{work}/walk")
+    resolved = reduce(DataFrame.unionByName, waves)
     stop = resolved.where("stops").groupBy("feed_id").agg(F.min("page_no").alias("_stop"))
-    kept = resolved.join(stop, "feed_id", "left").where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
-    return kept.select(*WALK_COLUMNS)
+    return _up_to_stop(resolved, stop).select(*WALK_COLUMNS)
 
 
 def usable_landed(landed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from assayline.plans import ingest
 from assayline.schemas import LANDED_SCHEMA
 from assayline.sources.files import NoInputFiles, read_page_files, read_record_files, read_record_pages
 from assayline.sources.http_feed import HttpFeed, Reply, fetch_with_retry, urllib_get
+from assayline.sources.steps import Steps
 from assayline.sources.workspace import run_dir
 
 
@@ -70,7 +71,7 @@ def test_http_feed_walk_lands_every_record_once(spark):
     feed = HttpFeed("http://feed.invalid/activity.json", get=get, sleep=lambda s: None)
     feeds = spark.createDataFrame([(1, limit)], "feed_id bigint, page_limit int")
     out = run_dir(spark, "http_walk")
-    walked = ingest.walk(spark, feeds, feed, f"{out}/walk", first_wave=2, landed_sink=f"{out}/landed")
+    walked = ingest.walk(feeds, feed, Steps(spark, f"{out}/walk"), first_wave=2, landed_sink=f"{out}/landed")
     pages = sorted((r["page_no"], r["record_count"]) for r in walked.collect())
     assert pages == [(1, 5), (2, 5), (3, 5), (4, 5), (5, 3)]
     landed = spark.read.parquet(f"{out}/landed")
@@ -180,7 +181,7 @@ def test_long_feed_completes_with_requests_in_several_tasks(spark):
     feed = HttpFeed("http://feed.invalid/activity.json", get=get, sleep=lambda s: None, parallel_requests=4)
     feeds = spark.createDataFrame([(1, limit)], "feed_id bigint, page_limit int")
     out = run_dir(spark, "long_feed")
-    walked = ingest.walk(spark, feeds, feed, f"{out}/walk", first_wave=1, landed_sink=f"{out}/landed")
+    walked = ingest.walk(feeds, feed, Steps(spark, f"{out}/walk"), first_wave=1, landed_sink=f"{out}/landed")
     assert walked.where("stops").select("page_no").collect() == [(total // limit + 1,)]
     records = page_ops.normalize(spark.read.parquet(f"{out}/landed")).select("activity_id", "document_id").collect()
     assert sorted(r[0] for r in records) == list(range(total))
