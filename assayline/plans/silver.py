@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assayline.functions.measures import out_of_range, presence_label, value_negative
 from assayline.operators import analytics, quality, sinks, snapshots
 from assayline.operators.ordering import top_rows
+from assayline.operators.similarity import similar_sets
 from assayline.plans.silver_build import to_silver
 from assayline.schemas import RECORD_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_VERSION
 from assayline.sources.tables import current_silver, read_silver, read_table, version_rows
@@ -153,6 +154,19 @@ def molecule_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 # Writes and read-backs ----------------------------------------------------------
 
 
+def similar_targets(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Pairs of targets measured with largely the same molecules."""
+    pairs = similar_sets(read_silver(spark, data_dir), "target_id", "molecule_id", threshold, run_dir(spark, "similar_targets"))
+    return pairs.select(
+        F.col("owner_a").alias("target_a"),
+        F.col("owner_b").alias("target_b"),
+        F.col("size_a").alias("molecules_a"),
+        F.col("size_b").alias("molecules_b"),
+        "shared",
+        "similarity",
+    )
+
+
 def reconcile(before: DataFrame, after: DataFrame, column: str = STATUS) -> DataFrame:
     """Counts per value on both sides; null matches null; absent counts 0."""
     b = analytics.value_counts(before, column).withColumnRenamed("rows", "rows_before")
@@ -374,3 +388,13 @@ SELECT molecule_id, len(t)::BIGINT AS targets, t[1].target_id AS best_target_id,
        t[2].mean AS next_avg, t[2].mean / t[1].mean AS selectivity
 FROM sorted WHERE len(t) > 1
 """
+
+SIMILAR_TARGETS_SQL = f"""
+WITH m AS (SELECT DISTINCT target_id, molecule_id FROM {SILVER_SQL}),
+n AS (SELECT target_id, count(*) AS size FROM m GROUP BY 1),
+s AS (SELECT a.target_id AS target_a, b.target_id AS target_b, count(*) AS shared
+      FROM m a JOIN m b ON a.molecule_id = b.molecule_id AND a.target_id < b.target_id GROUP BY 1, 2)
+SELECT target_a, target_b, na.size AS molecules_a, nb.size AS molecules_b, shared, shared / (na.size + nb.size - shared) AS similarity
+FROM s JOIN n na ON target_a = na.target_id JOIN n nb ON target_b = nb.target_id
+WHERE 10 * shared >= 3 * (na.size + nb.size - shared)
+"""
