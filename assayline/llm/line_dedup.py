@@ -18,29 +18,49 @@ from pyspark.sql import functions as F
 from assayline.sources.tables import read_table
 from assayline.sources.workspace import run_dir
 
-
-def line_runs(text: Column, min_chars: int) -> Column:
-    """For each line in turn, the shortest run of lines from it on with ``min_chars`` code points, while there is one."""
-    return F.regexp_extract_all(text, F.lit(rf"(?md)^(?=([\s\S]{{{min_chars},}}?$))"), F.lit(1))
+# Lines of a text that are handled together.
+BLOCK_LINES = 256
+
+
+def run_span(lengths: Column, min_chars: int) -> Column:
+    """How many of the first lines have ``min_chars`` code points, line breaks included; null if all have fewer."""
+    more = lambda run, length: F.struct((run["chars"] + length + 1).alias("chars"), (run["lines"] + 1).alias("lines"))
+    return F.aggregate(
+        lengths,
+        F.struct(F.lit(-1).alias("chars"), F.lit(0).alias("lines")),
+        lambda run, length: F.when(run["chars"] >= min_chars, run).otherwise(more(run, length)),
+        lambda run: F.when(run["chars"] >= min_chars, run["lines"]),
+    )
 
 
 def placed_runs(docs: DataFrame, text: Column, min_chars: int) -> DataFrame:
-    """Return doc_id, backward, start, span (both in lines) and digest of the runs from and up to every line."""
-
-    def describe(run: Column) -> Column:
-        span = F.length(run) - F.length(F.translate(run, "\n", "")) + 1
-        return F.struct(span.alias("span"), F.unhex(F.substring(F.sha2(run, 256), 1, 32)).alias("digest"))
-
-    def runs(text: Column) -> DataFrame:
-        described = F.transform(line_runs(text, min_chars), describe)
-        last = F.length(text) - F.length(F.translate(text, "\n", ""))
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), last.alias("last"), F.posexplode(described).alias("pos", "run"))
+    """Return doc_id, backward, start, span (both in lines) and digest of the runs from and up to every line.
 
-    forward = runs(text).select("doc_id", F.lit(False).alias("backward"), F.col("pos").alias("start"), "run.*")
+    Runs up to a line are those from it on in the text with its lines in
+    reverse order. Lines are handled in blocks, each with as many lines after
+    it as a run can have, so the time grows with the lines of a text and not
+    with their square.
+    """
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(text, "\n", -1).alias("lines"))
+    both = lines.select("doc_id", (F.size("lines") - 1).alias("last"), F.posexplode(F.array("lines", F.reverse("lines"))).alias("backward", "lines"))
+    blocks = both.select("*", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(BLOCK_LINES))).alias("begin"))
+    # Every line counts as one code point at least, its line break.
+    parts = blocks.select(
+        "doc_id", "last", "backward", "begin", F.slice("lines", F.col("begin") + 1, BLOCK_LINES + min_chars).alias("part")
+    ).withColumn("lengths", F.transform("part", F.length))
+    spans = F.transform(
+        F.slice("lengths", 1, BLOCK_LINES),
+        lambda _, at: F.struct(at.alias("at"), run_span(F.slice("lengths", at + 1, min_chars + 1), min_chars).alias("span")),
+    )
     # A run of one line is the same in both directions.
-    backward = runs(F.reverse(text)).where("run.span > 1")
-    start = F.col("last") - F.col("pos") - F.col("run.span") + 1
-    return forward.unionByName(backward.select("doc_id", F.lit(True).alias("backward"), start.alias("start"), "run.*"))
+    found = parts.withColumn("runs", F.filter(spans, lambda run: run["span"] > F.col("backward")))
+    digest = lambda run: F.unhex(F.substring(F.sha2(F.array_join(F.slice("part", run["at"] + 1, run["span"]), "\n"), 256), 1, 32))
+    described = F.transform("runs", lambda run: F.struct(run["at"].alias("at"), run["span"].alias("span"), digest(run).alias("digest")))
+    at, span = F.col("begin") + F.col("at"), F.col("span")
+    backward = F.col("backward") == 1
+    return found.select("doc_id", "last", "backward", "begin", F.inline(described)).select(
+        "doc_id", backward.alias("backward"), F.when(backward, F.col("last") - at - span + 1).otherwise(at).alias("start"), "span", "digest"
+    )
 
 
 def remove_repeated_passages(docs: DataFrame, work: str, min_chars: int = 120) -> DataFrame:
@@ -57,12 +77,16 @@ def remove_repeated_passages(docs: DataFrame, work: str, min_chars: int = 120) -
     text = F.coalesce(F.col("text"), F.lit(""))
     placed_runs(docs, text, min_chars).write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs")
-    repeated = (
+    (
         runs.groupBy("backward", "digest")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
         .where("n > 1")
         .select("backward", "digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+        .write.parquet(f"{work}/repeated")
     )
+    # Both sides are stored tables here: a passage that very many documents
+    # share is then a skewed join partition, which Spark splits.
+    repeated = spark.read.parquet(f"{work}/repeated")
     # A run that overlaps its own first occurrence is no repeat of it.
     later = (F.col("doc_id") != F.col("first_id")) | (F.col("start") >= F.col("first_start") + F.col("span"))
     gone = (

@@ -118,6 +118,39 @@ def test_passages_of_short_lines_go_from_first_to_last_line(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
 
 
+def _without_repeats(texts: dict[int, str], min_chars: int) -> dict[int, str]:
+    """Drop every line of a run of lines that is long enough and occurs earlier, looking at all runs."""
+    first, gone = {}, set()
+    for doc_id in sorted(texts):
+        lines = texts[doc_id].split("\n")
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = "\n".join(lines[a:b])
+                if len(run) >= min_chars:
+                    at = first.setdefault(run, (doc_id, a))
+                    if at[0] != doc_id or a >= at[1] + b - a:
+                        gone.update((doc_id, i) for i in range(a, b))
+    return {d: "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in texts.items()}
+
+
+def test_passages_equal_a_search_over_all_runs(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 5)
+    rng = random.Random(3)
+    texts = {i: "\n".join(rng.choice(["", "a", "é", "bc", "def", "x" * 12]) for _ in range(rng.randint(1, 14))) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = line_dedup.remove_repeated_passages(docs, run_dir(spark, "runs"), min_chars=9)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == _without_repeats(texts, 9)
+
+
+def test_a_text_of_very_many_lines(spark):
+    own = [f"line {i}" for i in range(40_000)]
+    rows = [(1, "\n".join(own)), (2, "\n".join(["begin", *own[:20_000], "end"]))]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), run_dir(spark, "many"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: "begin\nend"}
+
+
 def test_texts_without_repeats_come_back_unchanged(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     text = F.coalesce("text", F.lit(""))
