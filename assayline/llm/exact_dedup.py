@@ -40,15 +40,16 @@ class DigestIndex:
     """The distinct texts seen so far: digest, the document kept for it and its length.
 
     ``table`` names a catalog table, created on first use with ``buckets``
-    buckets. Adding the same batch again changes nothing, so a job that was
+    buckets, in the shared folder ``location`` or else in the warehouse. Adding the same batch again changes nothing, so a job that was
     cut off can simply be repeated.
     """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, table: str, buckets: int = 64, location: str | None = None):
         self.spark, self.table, self.buckets = spark, table, buckets
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({DIGEST} string, keep_id bigint, keep_chars int) "
             f"USING parquet CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {buckets} BUCKETS"
+            + (f" LOCATION '{location}'" if location else "")
         )
 
     def add(self, docs: DataFrame, work: str) -> DataFrame:
@@ -99,5 +100,6 @@ class DigestIndex:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are equal up to white space and mark the one that stays."""
-    index = DigestIndex(spark, run_table_name("text_digests"))
-    return index.add(read_table(spark, data_dir, "documents"), run_dir(spark, "exact_copies"))
+    work = run_dir(spark, "exact_copies")
+    index = DigestIndex(spark, run_table_name("text_digests"), location=f"{work}/index")
+    return index.add(read_table(spark, data_dir, "documents"), work)

@@ -11,21 +11,22 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int):
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int):
     """Up to ``rows`` documents of each class as a pandas frame (text, label), shuffled the same way every time.
 
     ``labels`` has doc_id and the 0/1 column ``label``; rows with a null in
-    either are left out. Texts are cut to ``max_chars`` for fitting, so the
-    driver holds at most 2 * rows * max_chars characters.
+    either are left out, as are documents without text. Texts are whole, so the
+    driver holds at most 2 * ``rows`` documents.
     """
-    known = labels.select(F.col("doc_id").alias("_labelled_id"), F.col(label).cast("int").alias("label")).dropna()
-    order = F.xxhash64("_labelled_id")
-    sample = [known.where(F.col("label") == c).orderBy(order, "_labelled_id").limit(rows) for c in (0, 1)]
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+    order = F.xxhash64("doc_id")
+    sample = [known.where(F.col("label") == c).orderBy(order, "doc_id").limit(rows) for c in (0, 1)]
     chosen = F.broadcast(sample[0].unionByName(sample[1]))
     return (
-        docs.join(chosen, F.col("doc_id") == F.col("_labelled_id"))
+        docs.select("doc_id", "text")
+        .join(chosen, "doc_id")
         .where(F.length("text") > 0)
-        .select(F.substring("text", 1, max_chars).alias("text"), "label", order.alias("order"))
+        .select("text", "label", order.alias("order"))
         .toPandas()
         .sort_values(["order", "text"], ignore_index=True)[["text", "label"]]
     )

@@ -1,11 +1,10 @@
 """Scoring text quality by compression.
 
-Two zstandard dictionaries are built, one from good and one from bad labelled
+Two zstandard dictionaries are trained, one on good and one on bad labelled
 texts. A text that the good dictionary compresses better than the bad one
-resembles the good texts. The difference of the two compressed sizes relative
-to their sum, with the two compression ratios and the text's length beside it,
-becomes a probability through a logistic curve fitted on labelled texts that
-built neither dictionary.
+resembles the good texts. The difference of the two compressed sizes, relative
+to their sum, becomes a probability through a logistic curve fitted on labelled
+texts that trained neither dictionary.
 """
 
 from __future__ import annotations
@@ -22,9 +21,11 @@ from pyspark.sql import functions as F
 from assayline.llm.labelled import fold_of, labelled_sample
 from assayline.sources.tables import read_table
 
-DICTIONARY_BYTES = 200 << 10
-# Texts are compressed in pieces, so that the dictionary matters throughout a long one.
-PIECE_BYTES = 1 << 10
+DICTIONARY_BYTES = 110 << 10
+# Dictionaries are trained on pieces of this length from all parts of the texts.
+TRAINING_CHARS = 2000
+# Texts are compressed in short pieces, so that the dictionary matters throughout a long one.
+PIECE_BYTES = 256
 HELD_OUT_FOLD, FOLDS = 1, 3
 
 
@@ -52,31 +53,29 @@ class CompressionClassifier:
         return [
             zstandard.ZstdCompressor(
                 level=3,
-                dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                dict_data=zstandard.ZstdCompressionDict(d),
                 write_content_size=False,
                 write_dict_id=False,
             )
             for d in (self.good, self.bad)
         ]
 
-    def features(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text: normalised size difference, both compression ratios, logarithm of the length."""
+    def difference(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Compressed size with the good dictionary less that with the bad one, as a percentage of their sum."""
         compressors, sizes = self._compressors(), []
         for text in texts:
             data = (text or "").encode()
             starts = range(0, len(data), PIECE_BYTES)
-            sizes.append(
-                [len(data) + 1] + [sum(len(c.compress(data[i : i + PIECE_BYTES])) for i in starts) for c in compressors]
-            )
-        n, good, bad = np.array(sizes, float).reshape(-1, 3).T
-        return np.column_stack([(good - bad) / np.maximum(good + bad, 1), good / n, bad / n, np.log(n) / 10])
+            sizes.append([sum(len(c.compress(data[i : i + PIECE_BYTES])) for i in starts) for c in compressors])
+        good, bad = np.array(sizes, float).reshape(-1, 2).T
+        return 100 * (good - bad) / np.maximum(good + bad, 1)
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is good; one half where the sample had only one class."""
-        x = self.features(texts)
+        x = self.difference(texts)
         if self.curve is None:
             return np.full(len(x), 0.5)
-        return 1 / (1 + np.exp(-np.clip(x @ self.curve[:-1] + self.curve[-1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(x * self.curve[0] + self.curve[1], -30, 30)))
 
 
 def fit_quality(sample) -> CompressionClassifier:
@@ -84,14 +83,17 @@ def fit_quality(sample) -> CompressionClassifier:
     build, hold = sample[sample.index % 3 != 0], sample[sample.index % 3 == 0]
 
     def dictionary(label: int) -> bytes:
-        # The starts of as many different texts as fit.
         texts = build.loc[build["label"] == label, "text"]
-        each = max(200, DICTIONARY_BYTES // max(1, len(texts)))
-        return b"\n".join(t[:each].encode() for t in texts)[:DICTIONARY_BYTES]
+        pieces = [t[i : i + TRAINING_CHARS].encode() for t in texts for i in range(0, len(t), TRAINING_CHARS)]
+        try:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+        except zstandard.ZstdError:
+            # Too little text to train on is a dictionary as it is.
+            return b"\n".join(pieces)
 
     model = CompressionClassifier(dictionary(1), dictionary(0))
     if hold["label"].nunique() == 2:
-        model.curve = logistic_fit(model.features(hold["text"]), hold["label"].to_numpy())
+        model.curve = logistic_fit(model.difference(hold["text"])[:, None], hold["label"].to_numpy())
     return model
 
 
@@ -108,11 +110,11 @@ def score_quality(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     return docs.withColumn("quality_score", score("text"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, sample_rows: int = 3000, max_chars: int = 20_000) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, sample_rows: int = 3000) -> DataFrame:
     """Score every document's quality; learn from ``sample_rows`` labelled texts per class outside one fold of three."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     learnt = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
-    model = fit_quality(labelled_sample(docs, learnt, "quality", sample_rows, max_chars))
+    model = fit_quality(labelled_sample(docs, learnt, "quality", sample_rows))
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id",
         (fold_of(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),

@@ -215,10 +215,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     return docs.withColumn(column, score("text"))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
-    """Fit on up to ``sample_rows`` labelled texts per class, outside one fold of four, cut to ``max_chars``."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> ToxicityModel:
+    """Fit on up to ``sample_rows`` labelled texts per class, outside one fold of four."""
     learnt = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
-    return fit_toxicity(labelled_sample(docs, learnt, "toxic", sample_rows, max_chars))
+    return fit_toxicity(labelled_sample(docs, learnt, "toxic", sample_rows))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

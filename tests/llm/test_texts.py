@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from assayline.llm import decontamination, html_text, personal_data, quality, token_files, toxicity, word_ids
+from assayline.llm import decontamination, html_text, labelled, personal_data, quality, token_files, toxicity, word_ids
 from assayline.llm.packing import pack_ids, unpack_ids
 from assayline.sources.workspace import run_dir
 from tests.llm.odd_rows import SCHEMA, documents, words
@@ -185,6 +186,14 @@ def test_classifiers_take_odd_texts_and_one_sided_samples(spark):
             assert 0 <= r["toxicity"] < toxicity.LIMIT and 0 <= r["quality_score"] <= 1
 
 
+def test_labelled_texts_are_whole_and_extra_columns_do_no_harm(spark):
+    docs = spark.createDataFrame(documents(), SCHEMA).withColumns({"label": F.lit("x"), "_labelled_id": F.lit(1), "order": F.lit(2)})
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"), F.lit("y").alias("text"))
+    sample = labelled.labelled_sample(docs, labels, "toxic", 100)
+    texts = {r[1] for r in documents() if r[0] is not None and r[1]}
+    assert set(sample["text"]) == texts and set(sample["label"]) == {0, 1}
+
+
 def test_scores_do_not_depend_on_how_texts_are_cut_into_blocks(monkeypatch):
     import pandas as pd
 
