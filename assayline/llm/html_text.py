@@ -4,7 +4,10 @@ A page is stripped of its markup and laid out as lines, one per block element,
 without the elements that never hold an article (menus, forms, scripts,
 notices, adverts, comments). Text lengths are summed over a sliding window of
 lines; where the sum surges an article begins, where it dives it ends, and the
-text between the two is kept. Pages that mark their article are read inside it.
+text between the two is kept. An article may have several such regions, so all
+that hold a fair share of the text stay. Where most of a page's text lies in
+elements marked as its article, lines elsewhere weigh nothing, and a region that
+touches such an element takes in all of it, down to its shortest line.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from assayline.sources.tables import read_table
 WINDOW = 2
 # A line belongs to a text region while its window holds this share of the page's fullest window.
 DIVE = 0.03
+# Regions stay that hold this share of the fullest region's text.
+FAIR_SHARE = 0.2
 
 _ARTICLE = {"article", "main"}
 _INLINE = set(
@@ -34,32 +39,49 @@ _SKIPPED = set(
     "script style noscript template iframe object svg canvas head title nav footer aside form button select "
     "textarea dialog menu".split()
 )
-# Words in an element's class, id or role that say it is no part of the article.
+# What an element's class, id or role calls it when it is no part of the article ...
 _SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|"
-    r"subscribe|sidebar|side|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|"
-    r"disqus|replies|share|sharing|social|related|recommended|search|login|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|sidebar|widget|menu|"
+    r"nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|"
+    r"recommended|search|login|contentinfo|complementary"
 )
+# ... with words after it that only say what kind of box it is ...
+_BOXES = set(
+    "area bar block box buttons container content form icons inner items left links list articles posts right section "
+    "signup slot text top bottom unit wrap wrapper".split()
+)
+# ... and before it such that say something else: a text with a header is no header.
+_NO_SUCH_BOX = {"with", "has", "no", "without", "article", "entry", "post"}
 # End tags that authors leave out: the elements one of these closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def _is_skipped_name(name: str) -> bool:
+    """Whether one of the names in a class, id or role attribute says that the element is no part of the article."""
+    for one in name.lower().split():
+        words = [w for w in re.split(r"[_-]+", one) if w and not w.isdigit()]
+        while len(words) > 1 and words[-1] in _BOXES:
+            words.pop()
+        if words and _SKIPPED_NAMES.fullmatch(words[-1]) and words[0] not in _NO_SUCH_BOX:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, length of its link text, and whether it lies in a marked article."""
+    """Collects a page's lines: text, length of its link text, and the number of the marked article it lies in, or 0."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool]] = []  # tag, whether it is skipped
-        self.skipped = self.links = self.articles = 0
+        self.skipped = self.links = self.articles = self.article = 0
         self.text: list[str] = []
         self.link_chars = 0
 
     def break_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.link_chars, self.articles > 0))
+            self.lines.append((text, self.link_chars, self.article if self.articles else 0))
         self.text, self.link_chars = [], 0
 
     def _leaves_out(self, tag: str, attrs) -> bool:
@@ -71,7 +93,7 @@ class _Lines(HTMLParser):
             return not self.articles
         named = [v for k, v in attrs if k in ("class", "id", "role") and v]
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        return hidden or any(_SKIPPED_NAMES.search(v) for v in named)
+        return hidden or any(_is_skipped_name(v) for v in named)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -86,7 +108,9 @@ class _Lines(HTMLParser):
         self.open.append((tag, skips))
         self.skipped += skips
         self.links += tag == "a"
-        self.articles += tag in _ARTICLE
+        if tag in _ARTICLE:
+            self.article += not self.articles
+            self.articles += 1
 
     def _close(self) -> None:
         tag, skips = self.open.pop()
@@ -116,19 +140,15 @@ class _Lines(HTMLParser):
                 self.link_chars += len(data)
 
 
-def text_region(lengths: np.ndarray, dive: float = DIVE) -> tuple[int, int]:
-    """The lines from surge to dive of the region that holds most text."""
-    if not len(lengths):
-        return 0, 0
+def text_regions(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """The regions of lines from surge to dive, without empty lines at their ends."""
+    if not lengths.any():
+        return []
     sums = np.convolve(lengths, np.ones(2 * WINDOW + 1))[WINDOW : WINDOW + len(lengths)]
-    full = np.concatenate([[False], (sums >= dive * sums.max()) & (sums > 0), [False]])
+    full = np.concatenate([[False], sums >= max(DIVE * sums.max(), 1), [False]])
     surges, dives = np.nonzero(full[1:] & ~full[:-1])[0], np.nonzero(full[:-1] & ~full[1:])[0]
-    if not len(surges):
-        return 0, 0
-    upto = np.concatenate([[0], np.cumsum(lengths)])
-    best = int(np.argmax(upto[dives] - upto[surges]))
-    held = np.nonzero(lengths[surges[best] : dives[best]])[0] + surges[best]
-    return int(held[0]), int(held[-1]) + 1
+    held = [surge + np.nonzero(lengths[surge:dive])[0] for surge, dive in zip(surges, dives)]
+    return [(int(lines[0]), int(lines[-1]) + 1) for lines in held if len(lines)]
 
 
 def main_text(html: str | None) -> str:
@@ -139,12 +159,18 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.break_line()
-    marked = any(inside for _, _, inside in page.lines)
-    counts = lambda text, links, inside: inside if marked else 2 * links < len(text)
-    lengths = np.array([len(line[0]) if counts(*line) else 0 for line in page.lines], float)
-    # In a marked article every line counts, however short.
-    start, end = text_region(lengths, 0.0 if marked else DIVE)
-    return "\n\n".join(line[0] for line in page.lines[start:end] if line[2] or not marked)
+    article = np.array([line[2] for line in page.lines], int)
+    # A line that is mostly links is no running text.
+    lengths = np.array([len(text) if 2 * links < len(text) else 0 for text, links, _ in page.lines], float)
+    marked = 2 * lengths[article > 0].sum() >= lengths.sum() and bool((article > 0).any())
+    if marked:
+        lengths = np.where(article > 0, [len(line[0]) for line in page.lines], 0).astype(float)
+    regions = [np.arange(start, end) for start, end in text_regions(lengths)]
+    if marked:
+        regions = [np.nonzero((article > 0) & np.isin(article, article[region]))[0] for region in regions]
+    sizes = [lengths[region].sum() for region in regions]
+    kept = {i for region, size in zip(regions, sizes) if size >= FAIR_SHARE * max(sizes) for i in region.tolist()}
+    return "\n\n".join(page.lines[i][0] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:

@@ -155,6 +155,32 @@ def test_main_text_of_a_page(tag):
     assert html_text.main_text(PAGE % (tag, tag)) == "\n\n".join(blocks)
 
 
+def _story(n: int, mark: str = "word") -> tuple[str, list[str]]:
+    blocks = [f"{mark} {i} " + "goes on with the story for a while " * 4 for i in range(n)]
+    return "".join(f"<div>{b}</div>" for b in blocks), [b.strip() for b in blocks]
+
+
+def test_a_long_story_counts_more_than_a_marked_teaser():
+    story, blocks = _story(12)
+    assert html_text.main_text(f"<article><p>Read this next</p></article>{'<p><a href=x>link</a></p>' * 6}{story}") == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("tag", ["article", "section"])
+def test_all_parts_of_an_article_stay(tag):
+    (one, first), (two, second) = _story(5, "one"), _story(8, "two")
+    between = "<p><a href=x>elsewhere</a></p>" * 7
+    page = f"<{tag}>{one}</{tag}>{between}<{tag}>{two}<p>End.</p></{tag}>"
+    assert html_text.main_text(page) == "\n\n".join([*first, *second, "End."])
+
+
+@pytest.mark.parametrize("name", ["side-by-side", "share-price", "search-engines", "with-header", "related-work", "article-header"])
+def test_names_that_only_resemble_page_furniture(name):
+    story, blocks = _story(4)
+    assert html_text.main_text(f'<div class="{name}">{story}</div>') == "\n\n".join(blocks)
+    for furniture in ("ad", "cookie-notice", "site-header", "share-buttons", "related-posts", "x comments_section", "ad-slot-3", "left-sidebar"):
+        assert html_text.main_text(f'{story}<div class="{furniture}">{story}</div>') == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "</p></p>", "<script>never closed", "<nav>only a menu</nav>"])
 def test_pages_without_an_article_have_no_text(page):
     assert html_text.main_text(page) == "" or page == "<"
