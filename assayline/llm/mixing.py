@@ -4,13 +4,14 @@ Tokens are summed per cell (source, language, topic). Iterative proportional
 fitting then rakes the cells' weights until each of the three marginals has
 its target share of a token budget, and documents are sampled with the
 probability that gives each cell its weight. A cell with fewer tokens than its
-weight asks for is kept whole, and the others make up for it. All steps work on the table of cells, which has at most
-one row per combination of the three values, except for one pass that measures
-the texts and one that samples them.
+weight asks for is kept whole, and the others make up for it. All steps work on
+the table of cells, which has at most one row per combination of the three
+values, except for one pass that measures the texts and one that samples them.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,10 @@ from assayline.sources.tables import read_table
 from assayline.sources.workspace import run_dir
 
 AXES = ("source", "lang", "topic")
+# Stated target shares: per axis, the share of each value that has one.
+Shares = dict[str, dict[str, float]]
+
+log = logging.getLogger(__name__)
 
 # Strings that tell a topic, tried in this order; other texts are "general".
 TOPICS = {
@@ -47,17 +52,35 @@ def estimate_tokens(text: Column) -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
-def tempered_targets(cells: DataFrame, axis: str, power: float) -> Column:
-    """Target share of a cell's value on one axis: its share of all tokens raised to ``power``, not normalised.
+def wanted_cells(cells: DataFrame, shares: Shares) -> DataFrame:
+    """The cells that the stated shares leave any room for."""
+    for axis, stated in shares.items():
+        if min(stated.values()) < 0 or sum(stated.values()) > 1 + 1e-9:
+            raise ValueError(f"shares of {axis} must lie between 0 and 1 and add up to at most 1")
+        none = [value for value, share in stated.items() if share == 0]
+        known = F.coalesce(F.col(axis).isin(list(stated)), F.lit(False))
+        rest = F.lit(sum(stated.values()) < 1 - 1e-9)
+        cells = cells.where((known | rest) & ~F.coalesce(F.col(axis).isin(none), F.lit(False)))
+    return cells
 
-    1 keeps the corpus as it is, 0 gives every value the same share.
-    """
-    return F.pow(F.sum("tokens").over(Window.partitionBy(axis)), F.lit(power))
 
+def value_goals(cells: DataFrame, axis: str, power: float, stated: dict[str, float]) -> DataFrame:
+    """Per value of an axis: its tokens (supply) and its target share (goal).
 
-def fill_level(cells: DataFrame, axis: str, power: float, budget: float) -> float:
-    """Factor by which the tempered targets of an axis add up to ``budget``, none counting for more tokens than its value has."""
+    Values without a stated share divide what the stated ones leave in
+    proportion to their tokens raised to ``power``: 1 keeps them as they are,
+    0 gives each the same share.
+    """
     values = cells.groupBy(axis).agg(F.sum("tokens").alias("supply")).withColumn("goal", F.pow("supply", F.lit(power)))
+    share = reduce(lambda found, item: found.when(F.col(axis) == item[0], item[1]), stated.items(), F.when(F.lit(False), 0.0))
+    values = values.withColumn("stated", share)
+    free = values.agg(F.sum(F.when(F.col("stated").isNull(), F.col("goal")))).first()[0] or 1.0
+    left = 1 - sum(stated.values())
+    return values.select(axis, "supply", F.coalesce("stated", F.col("goal") * F.lit(left / free)).alias("goal"))
+
+
+def fill_level(values: DataFrame, budget: float) -> float:
+    """Factor by which the goals of an axis add up to ``budget``, none counting for more tokens than its value has."""
     level = 0.0
     while True:
         short = F.col("goal") * F.lit(level) >= F.col("supply")
@@ -75,31 +98,32 @@ def rake(
     budget: float | None = None,
     tolerance: float = 0.01,
     sweeps: int = 4,
+    shares: Shares | None = None,
 ) -> DataFrame:
     """Fit ``weight`` so that every axis has its target shares of the weighted tokens.
 
-    ``cells`` has the axes and ``tokens``. With a ``budget``, at most the sum
+    ``cells`` has the axes and ``tokens``; ``powers`` and ``shares`` say what
+    the targets are (see :func:`value_goals`). With a ``budget``, at most the sum
     of ``tokens``, the weighted tokens add up to it and a weight over 1 counts
     as 1: what a cell or value lacks is shared out among the others. Sweeps
     over the axes run in groups of ``sweeps``, each written to ``work``, until
     no marginal is further than ``tolerance`` from its target, relative to it,
     or, where full cells keep the targets out of reach, until the weighted
-    tokens hardly move. Axis values are compared as they are; a null is a
+    tokens hardly move. How far the targets are then is logged. Axis values are compared as they are; a null is a
     value of its own.
     """
     spark = cells.sparkSession
     total = lambda column, axis: F.sum(column).over(Window.partitionBy(axis))
-    goals = {}
+    shares = shares or {}
+    cells = wanted_cells(cells, shares)
+    fitted = cells.select(*AXES, "tokens", F.lit(1.0).alias("weight"))
     for axis, power in powers.items():
-        goal = tempered_targets(cells, axis, power)
-        if budget is None:
-            # A value's goal is the same in all of its cells, so each value counts once.
-            goal /= F.lit(cells.groupBy(axis).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("goal")).agg(F.sum("goal")).first()[0])
-        else:
-            goal = F.least(goal * F.lit(fill_level(cells, axis, power, budget)), total("tokens", axis).cast("double"))
-        goals[f"goal_{axis}"] = goal
+        values = value_goals(cells, axis, power, shares.get(axis, {}))
+        # Without a budget, the goals add up to 1.
+        goal = F.col("goal") if budget is None else F.least(F.col("goal") * F.lit(fill_level(values, budget)), F.col("supply").cast("double"))
+        goals = values.select(F.col(axis).alias("_value"), goal.alias(f"goal_{axis}"))
+        fitted = fitted.join(goals, F.col(axis).eqNullSafe(F.col("_value"))).drop("_value")
     mass = F.col("tokens") * (F.col("weight") if budget is None else F.least("weight", F.lit(1.0)))
-    fitted = cells.select(*AXES, "tokens", F.lit(1.0).alias("weight"), *[goal.alias(name) for name, goal in goals.items()])
     step = 0
     while True:
         fitted = fitted.withColumn("before", mass)
@@ -113,7 +137,10 @@ def rake(
         *worst, moved = fitted.withColumns({f"sum_{a}": total(mass, a) for a in powers}).agg(*off, moved).first()
         step += 1
         settled = budget is not None and (moved or 0.0) <= tolerance / 100
-        if settled or max((x or 0.0) for x in worst) <= tolerance or step * sweeps >= 200:
+        distance = max((x or 0.0) for x in worst)
+        if settled or distance <= tolerance or step * sweeps >= 200:
+            if distance > tolerance:
+                log.warning("The mix misses a target share by %.1f %% of it, for lack of tokens", 100 * distance)
             return fitted.select(*AXES, "tokens", "weight")
 
 
@@ -124,14 +151,17 @@ def mix_documents(
     seed: int = 17,
     column: str = "mix",
     budget: int | None = None,
+    shares: Shares | None = None,
 ) -> DataFrame:
     """Sample documents so that sources, languages and topics come near their target shares of the tokens.
 
-    ``powers`` tempers each axis (see :func:`tempered_targets`). About
+    ``shares`` states target shares, such as ``{"source": {"web": 0.5, "code":
+    0.2}}``; ``powers`` tempers all other values of each axis (see
+    :func:`value_goals`). Values that are left no share are left out. About
     ``budget`` tokens are sampled, or TOKEN_SHARE of the corpus's without one.
     No document is repeated: a cell with a weight of 1 or more is kept whole,
-    and what it lacks comes from the others. The choice depends on doc_id, text and seed
-    alone. Returns the input's rows and columns plus ``column``, a struct of
+    and what it lacks comes from the others. The choice depends on doc_id, text
+    and seed alone. Returns the input's rows and columns plus ``column``, a struct of
     topic, tokens, weight and probability. Empty documents stay, with probability 1:
     they have no tokens to mix. Null sources and languages are values of
     their own.
@@ -145,8 +175,8 @@ def mix_documents(
         "tokens > 0"
     ).write.parquet(f"{work}/cells")
     cells = spark.read.parquet(f"{work}/cells")
-    supply = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = rake(cells, powers, f"{work}/rake", supply * TOKEN_SHARE if budget is None else min(budget, supply))
+    supply = wanted_cells(cells, shares or {}).agg(F.sum("tokens")).first()[0] or 0
+    cells = rake(cells, powers, f"{work}/rake", supply * TOKEN_SHARE if budget is None else min(budget, supply), shares=shares)
     chances = cells.select(
         *[F.col(axis).alias(f"_mix_{axis}") for axis in AXES],
         F.col("weight").alias("_mix_weight"),

@@ -182,6 +182,24 @@ def test_mixing_samples_repeatably_and_keeps_columns(spark):
     assert not rows_of(runs[0].drop("weights")) - rows_of(docs)
 
 
+def test_stated_shares_are_met(spark):
+    rows = [(i, "word " * (40 + i % 90), ["web", "web", "web", "code", "books", None][i % 6], "de" if i % 7 == 0 else "en") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    for source, left_out in (({"web": 0.3, "code": 0.3}, set()), ({"web": 0.6, "code": 0.4}, {"books", None}), ({"books": 0.0}, {"books"})):
+        shares = {"source": source, "lang": {"de": 0.25}}
+        tokens: Counter = Counter()
+        for r in mixing.mix_documents(docs, run_dir(spark, "shares"), budget=180_000, shares=shares).collect():
+            tokens[r["source"]] += r["mix"]["tokens"]
+            tokens["lang", r["lang"]] += r["mix"]["tokens"]
+        total = tokens["lang", "de"] + tokens["lang", "en"]
+        assert total == pytest.approx(180_000, rel=0.1)
+        assert tokens["lang", "de"] / total == pytest.approx(0.25, abs=0.03)
+        assert all(tokens[k] / total == pytest.approx(share, abs=0.03) for k, share in source.items())
+        assert not left_out & {k for k, n in tokens.items() if n}
+    with pytest.raises(ValueError, match="add up"):
+        mixing.mix_documents(docs, run_dir(spark, "shares"), shares={"source": {"web": 0.8, "code": 0.4}})
+
+
 def test_a_tiny_source_leaves_the_rest_of_the_mix_alone(spark):
     rows = [(i, "word " * 200, "abc"[i % 7 % 3], "en") for i in range(2000)]
     rare = [(5000, "one small text", "rare", "en")]
