@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayline.schemas import MEASURE_FIELDS
 
 # A number as the record checks accept it: optional sign, digits with an
 # optional decimal point and optional exponent, or NaN / inf / Infinity in
@@ -62,15 +61,6 @@ def presence_label(c: str | Column = "standard_value") -> Column:
     return F.when(_col(c).isNull(), F.lit("missing")).otherwise(F.lit("present"))
 
 
-def typed_measures(df, columns=MEASURE_FIELDS):
-    """Replace measurement text columns by their parsed doubles.
-
-    Meant for rows that passed the numeric checks; anything that does not
-    parse would become null rather than fail the job.
-    """
-    return df.withColumns({c: parse_number(c) for c in columns})
-
-
 def value_negative(v: Column) -> Column:
     """v < 0 under three-valued logic: null for null, false for NaN."""
     return v < F.lit(0.0)

@@ -240,12 +240,9 @@ def heavy_keys(df: DataFrame, key: str, share: float = 0.02) -> DataFrame:
     return counts.where(F.col("est_rows") >= F.lit(threshold))
 
 
-def gold_order(with_key_ties: bool = True) -> list[Column]:
+def gold_order() -> list[Column]:
     """Ascending mean (NaN after all numbers), then assay and target, nulls first."""
-    order = [F.col("avg_standard_value").asc()]
-    if with_key_ties:
-        order += [F.col("assay_id").asc_nulls_first(), F.col("target_id").asc_nulls_first()]
-    return order
+    return [F.col("avg_standard_value").asc(), F.col("assay_id").asc_nulls_first(), F.col("target_id").asc_nulls_first()]
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

@@ -57,11 +57,6 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", replac
     df.write.format(fmt).mode(_mode(replace)).option("path", path).saveAsTable(name)
 
 
-def write_at(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> None:
-    """Write a dataset of any source format to a path."""
-    df.write.format(fmt).mode(_mode(replace)).save(path)
-
-
 def create_table_if_absent(spark: SparkSession, name: str, path: str, query: str, fmt: str = "parquet") -> None:
     """CREATE TABLE IF NOT EXISTS ... AS query: an existing table is left as it is."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}' AS {query}")

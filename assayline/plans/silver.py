@@ -190,6 +190,14 @@ def reconcile_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(labelled, spark.table(name))
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables have the same columns and types and every row equally often, in any order."""
+    if [(f.name, f.dataType) for f in one.schema] != [(f.name, f.dataType) for f in other.schema]:
+        return False
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_more")).where("_more <> 0").isEmpty()
+
+
 def silver_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save Silver by path and by name; read it back three ways."""
     silver = read_silver(spark, data_dir)
@@ -203,9 +211,8 @@ def silver_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sql": spark.sql(f"SELECT * FROM parquet.`{path}`"),
         "name": spark.table(name),
     }
-    expected = silver.count()
     for how, df in reads.items():
-        if df.columns != list(SILVER_COLUMNS) or df.count() != expected:
+        if not same_rows(silver, df):
             raise RuntimeError(f"Silver read back by {how} does not match what was written")
     return reads["name"]
 

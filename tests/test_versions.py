@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.operators.similarity import similar_sets
-from assayline.plans import gold, versions
+from assayline.plans import gold, silver, versions
 from assayline.schemas import SILVER_COLUMNS, SNAPSHOT_VERSION
 from assayline.sources.workspace import run_dir, run_table_name
 from tests.compare import diff, rows_of, same_rows
@@ -92,3 +92,11 @@ def test_similar_sets_equal_all_pairs(spark):
         assert got == {
             (a, b): (len(x), len(y), len(x & y)) for a, x in sets.items() for b, y in sets.items() if a < b and len(x & y) >= threshold * len(x | y) - 1e-9
         }
+
+
+def test_same_rows_compares_types_and_repeats(spark):
+    table = lambda rows, kind="double": spark.createDataFrame(rows, f"a string, b {kind}")
+    rows = [("x", 1.0), ("x", 1.0), (None, float("nan"))]
+    assert silver.same_rows(table(rows), table(rows[::-1]))
+    assert not silver.same_rows(table(rows), table([rows[0], rows[2], rows[2]]))
+    assert not silver.same_rows(table(rows), table(rows, "float"))
