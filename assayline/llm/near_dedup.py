@@ -1,13 +1,18 @@
 """Finding near-duplicate documents with an LSH forest over MinHash signatures.
 
-A document is the set of its word shingles, sketched as one byte from each of
-48 MinHash functions. Documents with equal sets are merged first, so a text
+A document is the set of its word shingles, sketched as two bytes from each of
+48 MinHash functions. Sketches are compared by the first of each two. Documents with equal sets are merged first, so a text
 copied a million times costs as much as one. The sketches are then sorted in
 16 orders, each beginning with other bytes. Similar sets share long prefixes
 and end up next to each other; where many sketches begin alike the order
 simply depends on later bytes, so the depth adapts to each region and no
 bucket can overflow. Neighbours whose sketches agree well enough are candidates.
 
+Documents that share a template without being duplicates begin alike in most of
+these orders, and fill the places between true pairs. So the sketches are sorted
+in 16 more orders, in which each one begins with values that few documents have.
+What two documents share beyond the template then brings them together.
+
 Hundreds of edited copies of one text lie closer to that text than to each
 other, yet only a few of them can be its neighbours. So in every region of an
 order the document that agrees best with its neighbours is also a candidate for
@@ -39,6 +44,11 @@ ORDERS = 16
 REACH = 3
 # Bytes that neighbours must share at the start.
 MIN_PREFIX = 2
+# Orders that begin with rare values, and how many of these each sketch is sorted by.
+RARE_ORDERS = 16
+RARE_VALUES = 4
+# Each place's values are counted by this many of their bits, so the counts never take more than 2 MB.
+COUNTED_BITS = 12
 
 _SHINGLE_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -72,15 +82,21 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), sizes
 
 
+def _rows_of_bytes(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
 def _sketch(texts: pa.Array, words: int) -> dict[str, pa.Array]:
     flat, sizes = shingle_sets(texts, words)
     begins = (np.cumsum(sizes) - sizes)[sizes > 0]
-    sketch = np.zeros((len(texts), HASHES), np.uint8)
+    sketch, second = np.zeros((2, len(texts), HASHES), np.uint8)
     digest = np.zeros((2, len(texts)), np.uint64)
     if len(begins):
         with np.errstate(over="ignore"):
             for j, factor in enumerate(_FACTORS):
-                sketch[sizes > 0, j] = mix(np.minimum.reduceat(flat * factor, begins)) & np.uint64(255)
+                least = mix(np.minimum.reduceat(flat * factor, begins))
+                sketch[sizes > 0, j] = least & np.uint64(255)
+                second[sizes > 0, j] = least >> np.uint64(56)
             # Sums over a set do not depend on its order.
             digest[0, sizes > 0] = np.add.reduceat(flat, begins)
             digest[1, sizes > 0] = np.add.reduceat(mix(flat), begins)
@@ -88,12 +104,13 @@ def _sketch(texts: pa.Array, words: int) -> dict[str, pa.Array]:
         "n_shingles": pa.array(sizes),
         "set1": pa.array(digest[0].view(np.int64)),
         "set2": pa.array(digest[1].view(np.int64)),
-        "sketch": pa.array([row.tobytes() for row in sketch], pa.binary()),
+        "sketch": _rows_of_bytes(sketch),
+        "second": _rows_of_bytes(second),
     }
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, a digest of the shingle set (set1, set2) and its sketch."""
+    """Per row of ``docs``: doc_id, n_shingles, a digest of the shingle set (set1, set2) and its sketch (sketch, second)."""
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +120,7 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"doc_id": ids} | _sketch(part, words))
                 done += len(part)
 
-    schema = "doc_id bigint, n_shingles bigint, set1 bigint, set2 bigint, sketch binary"
+    schema = "doc_id bigint, n_shingles bigint, set1 bigint, set2 bigint, sketch binary, second binary"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketches, schema)
 
 
@@ -128,8 +145,8 @@ def _pairs_that_fit(one, other, percent: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x, pa.int64()) for x in (a, b, agree[fits])], names=["a", "b", "agree"])
 
 
-def _bytes_of(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
+def _bytes_of(column: pa.Array, width: int = HASHES) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
 def _turned(order, length: int):
@@ -137,33 +154,34 @@ def _turned(order, length: int):
     return F.substring(F.concat("sketch", "sketch"), order * (HASHES // ORDERS) + 1, F.lit(length))
 
 
-def neighbour_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, agree) of neighbours in the sorted orders that may be ``percent`` similar.
+def _sorted_neighbours(keys: DataFrame, width: int, shared: int, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of neighbours among sorted keys that may be ``percent`` similar.
 
-    ``sets`` has rep, n_shingles and sketch. A pair cut apart by a partition's
-    border in one order is together in others.
+    ``keys`` has order, key (``width`` bytes that end with the sketch's, in any
+    order), rep and n_shingles; neighbours must have the first ``shared`` bytes
+    in common. A pair cut apart by a partition's border in one order is
+    together in others.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, rep, size = np.zeros((3, 0), np.int64)
-        key = np.zeros((0, HASHES), np.uint8)
+        key = np.zeros((0, width), np.uint8)
         for batch in batches:
             fresh = len(order)
             columns = [batch.column(c).to_numpy() for c in ("order", "rep", "n_shingles")]
             order, rep, size = (np.append(x, y) for x, y in zip((order, rep, size), columns))
-            key = np.concatenate([key, _bytes_of(batch.column("key"))])
+            key = np.concatenate([key, _bytes_of(batch.column("key"), width)])
             for step in range(1, REACH + 1):
                 # Pairs that end in this batch.
                 j = np.arange(max(fresh, step), len(order))
                 i = j - step
-                near = (order[i] == order[j]) & (key[i, :MIN_PREFIX] == key[j, :MIN_PREFIX]).all(axis=1)
+                near = (order[i] == order[j]) & (key[i, :shared] == key[j, :shared]).all(axis=1)
                 i, j = i[near], j[near]
-                yield _pairs_that_fit((rep[i], size[i], key[i]), (rep[j], size[j], key[j]), percent)
+                yield _pairs_that_fit((rep[i], size[i], key[i, -HASHES:]), (rep[j], size[j], key[j, -HASHES:]), percent)
             order, rep, size, key = order[-REACH:], rep[-REACH:], size[-REACH:], key[-REACH:]
 
     return (
-        sets.select("rep", "n_shingles", "sketch", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
-        .select(F.col("order").cast("long"), _turned(F.col("order"), HASHES).alias("key"), "rep", "n_shingles")
+        keys.select("order", "key", "rep", "n_shingles")
         .repartitionByRange("order", "key", "rep")
         .sortWithinPartitions("order", "key", "rep")
         .mapInArrow(neighbours, "a bigint, b bigint, agree bigint")
@@ -171,6 +189,74 @@ def neighbour_candidates(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def neighbour_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of neighbours in the sorted orders that may be ``percent`` similar.
+
+    ``sets`` has rep, n_shingles and sketch.
+    """
+    orders = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ORDERS - 1).cast("long"))).alias("order")
+    keys = sets.select("rep", "n_shingles", "sketch", orders).withColumn("key", _turned(F.col("order"), HASHES))
+    return _sorted_neighbours(keys, HASHES, MIN_PREFIX, percent)
+
+
+def _values_of(batch: pa.RecordBatch) -> np.ndarray:
+    """Per sketch its 48 values of 16 bits, each with its place above them."""
+    first, second = (_bytes_of(batch.column(c)).astype(np.int64) for c in ("sketch", "second"))
+    return np.arange(HASHES) << 16 | second << 8 | first
+
+
+def _counted(values: np.ndarray) -> np.ndarray:
+    return (values >> 16) << COUNTED_BITS | values & ((1 << COUNTED_BITS) - 1)
+
+
+def value_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets have each value in each place of their sketch, by ``COUNTED_BITS`` of the value."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(HASHES << COUNTED_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(_counted(_values_of(batch)).ravel(), minlength=len(total))
+        found = np.nonzero(total)[0]
+        yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["value", "n"])
+
+    parts = sets.select("sketch", "second").mapInArrow(counts, "value bigint, n bigint")
+    table = parts.groupBy("value").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(HASHES << COUNTED_BITS, np.int64)
+    total[table["value"].to_numpy()] = table["n"].to_numpy()
+    return total
+
+
+def rare_neighbour_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of neighbours in orders that begin with rare values.
+
+    Every order draws values from each sketch, rare ones with a higher chance,
+    by a hash of the value, so that two sketches draw the same where they agree.
+    """
+    seen = sets.sparkSession.sparkContext.broadcast(value_counts(sets))
+    width = 3 * RARE_VALUES + HASHES
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _values_of(batch)
+            times = seen.value[_counted(values)]
+            for order in range(RARE_ORDERS):
+                # The smallest of exponential variables is each one with a chance that falls with its factor.
+                draw = (mix(values.view(np.uint64) + np.uint64((order + 1) << 32)) >> np.uint64(11)) + np.uint64(1)
+                wait = -np.log(draw * 2.0**-53) * times
+                drawn = np.take_along_axis(values, np.argsort(wait, axis=1)[:, :RARE_VALUES], axis=1)
+                begin = drawn.astype(">u4").view(np.uint8).reshape(-1, RARE_VALUES, 4)[:, :, 1:]
+                key = np.hstack([begin.reshape(len(values), -1), _bytes_of(batch.column("sketch"))])
+                yield pa.record_batch(
+                    [pa.array(np.full(len(values), order)), _rows_of_bytes(key), batch.column("rep"), batch.column("n_shingles")],
+                    names=["order", "key", "rep", "n_shingles"],
+                )
+
+    sorted_by = sets.select("rep", "n_shingles", "sketch", "second").mapInArrow(
+        keys, "order bigint, key binary, rep bigint, n_shingles bigint"
+    )
+    return _sorted_neighbours(sorted_by, width, 3, percent)
+
+
 def centre_candidates(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, agree) of every document in ``pairs`` with the centre of each region it lies in.
 
@@ -252,11 +338,12 @@ def near_duplicates(docs: DataFrame, work: str, words: int = 5, percent: int = 8
     sets = stored(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set1", "set2")
-        .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "second")]),
         "sets",
     )
     near = stored(neighbour_candidates(sets, percent), "neighbours")
-    pairs = stored(near.union(centre_candidates(sets, near, percent)).distinct(), "pairs")
+    rare = stored(rare_neighbour_candidates(sets, percent), "rare_neighbours")
+    pairs = stored(near.union(rare).union(centre_candidates(sets, near, percent)).distinct(), "pairs")
 
     # The most similar candidate on either side of each id.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("end"), F.struct("agree", "a", "b").alias("pair"))

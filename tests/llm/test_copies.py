@@ -81,6 +81,25 @@ def test_copies_linked_only_through_their_original(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == expected
 
 
+def test_pairs_in_a_crowd_that_shares_a_template(spark):
+    import random
+
+    # 12,000 texts that are 65 % alike through a template; the first 1,000 form pairs that are 87 % alike.
+    rng = random.Random(5)
+    template = " ".join(f"t{i}" for i in range(120))
+    own = lambda n: " ".join(f"w{rng.getrandbits(40)}" for _ in range(n))
+    rows = [(i, f"{template} {own(30)}") for i in range(12_000)]
+    for i in range(0, 1_000, 2):
+        shared = own(22)
+        rows[i], rows[i + 1] = ((j, f"{template} {shared} {own(8)}") for j in (i, i + 1))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_dedup.near_duplicates(docs, run_dir(spark, "crowd"), words=3, percent=85).collect()
+    linked = {(r["doc_id"], r["component_id"]) for r in got if not r["kept"]}
+    pairs = {(i + 1, i) for i in range(0, 1_000, 2)}
+    assert linked <= pairs
+    assert len(linked) >= 0.99 * len(pairs)
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 300)] + [(500, 400), (400, 450)]
     found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"), run_dir(spark, "chain"))
