@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.functions.measures import is_measurement, parse_number, upper_type
 from assayline.functions.pages import with_page_parse
 from assayline.operators import pages as page_ops
 from assayline.operators import quality, retry, sinks
@@ -269,6 +270,42 @@ def ingest_run(
     }
 
 
+def flag_records(received: DataFrame, out: str) -> DataFrame:
+    """Records equal in all fields once, each with the first rule it breaks or a null reason; written under ``out``."""
+    spark = received.sparkSession
+    sinks.write_parquet(received.distinct(), f"{out}/distinct")
+    sinks.write_parquet(quality.quarantine_reasons(spark.read.parquet(f"{out}/distinct")), f"{out}/flagged")
+    return spark.read.parquet(f"{out}/flagged")
+
+
+# What can become of a record, in the order in which one of several copies decides.
+FATES = ["bad_value", "bad_log_potency", "missing_id", "duplicate_id", "in_gold", "silver_only", "not_landed"]
+
+
+def record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every record that the feeds serve ended: not landed, set aside with a reason, in Silver only, or in Gold."""
+    return trace_records(_feed_pages(spark, data_dir), _landed(spark, data_dir), run_dir(spark, "record_fates"))
+
+
+def trace_records(served: DataFrame, landed: DataFrame, out: str) -> DataFrame:
+    """(feed_id, activity_id, fate) for each id in the usable bodies of ``served``.
+
+    The landed records of an id decide, whichever feed brought them. Of the
+    reasons of several records of one id, the first in ``FATES`` counts.
+    """
+    usable = with_page_parse(served, records=False).where("valid")
+    ids = usable.select("feed_id", F.explode("_env.activities.activity_id").alias("activity_id"))
+    ids = ids.where(F.col("activity_id").isNotNull()).distinct()
+
+    flagged = flag_records(page_ops.normalize(page_ops.latest_copy(landed)).select(*RECORD_FIELDS), out)
+    measured = is_measurement(upper_type(), parse_number("standard_value"), F.col("standard_units"), "IC50", "nM")
+    fate = F.coalesce("reason", F.when(measured, "in_gold").otherwise("silver_only"))
+    first = F.min(F.array_position(F.array(*map(F.lit, FATES)), fate)).cast("int").alias("place")
+    fates = flagged.groupBy("activity_id").agg(first)
+    named = F.coalesce(F.element_at(F.array(*map(F.lit, FATES)), F.col("place")), F.lit("not_landed"))
+    return ids.join(fates, "activity_id", "left").select("feed_id", "activity_id", named.alias("fate"))
+
+
 def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, normalise, clean, gate and type Silver, then write Gold, as one refresh; returns Gold.
 
@@ -282,14 +319,11 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     transport = RecordedFeed(served, _replies(spark, data_dir))
     run = ingest_run(spark, served.select("feed_id", "page_limit"), _landed(spark, data_dir), transport, f"{out}/ingest")
     received = normalize_landed(spark, run["landed"], f"{out}/normalize", replace=True).select(*RECORD_FIELDS)
-    sinks.write_parquet(received.distinct(), f"{out}/distinct")
-    distinct = spark.read.parquet(f"{out}/distinct")
-    sinks.write_parquet(quality.quarantine_reasons(distinct), f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged")
+    flagged = flag_records(received, out)
     quarantined = flagged.where(F.col("reason").isNotNull())
     sinks.write_parquet(quarantined, f"{out}/quarantine")
 
-    counts = [("repeats_dropped", received.count() - distinct.count()), ("quarantined", quarantined.count())]
+    counts = [("repeats_dropped", received.count() - flagged.count()), ("quarantined", quarantined.count())]
     sinks.write_parquet(spark.createDataFrame(counts, "step string, records bigint"), f"{out}/report")
     log.info("Refresh: %d repeated records dropped, %d quarantined", counts[0][1], counts[1][1])
 

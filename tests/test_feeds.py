@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from assayline.operators import pages as page_ops
 from assayline.plans import feeds
+from assayline.schemas import LANDED_SCHEMA
 from assayline.sources.workspace import run_dir
 from tests import brute
 from tests.compare import rows_of
@@ -197,3 +199,65 @@ def test_feed_to_gold_reaches_gold_and_repeats(spark, data_root):
     assert gold.columns == ["assay_id", "target_id", "molecule_ids", "count_distinct_mol_id", "avg_standard_value"]
     assert gold.count() == gold.select("assay_id", "target_id").distinct().count() > 0
     assert rows_of(feeds.feed_to_gold(spark, f"{data_root}/sf0.01")) == rows_of(gold)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_every_served_record_has_one_fate(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    got = feeds.record_fates(spark, d).collect()
+    served = {
+        (r["feed_id"], int(a["activity_id"]))
+        for r in _rows(d, "feed_pages")
+        if brute.usable(r["body"])
+        for a in brute.parse(r["body"])["activities"]
+        if isinstance(a, dict) and isinstance(a.get("activity_id"), brute._Int)
+    }
+    assert Counter((r["feed_id"], r["activity_id"]) for r in got) == Counter(served)
+    landed = {row[3] for row in brute.normalize(_rows(d, "landed_pages"))}
+    assert all((r["fate"] == "not_landed") == (r["activity_id"] not in landed) for r in got)
+
+
+def test_fates_by_rule(spark):
+    def record(i, value="5", kind="ic50", molecule="M1", potency=None):
+        fields = {"activity_id": i, "molecule_id": molecule, "target_id": "T", "assay_id": "A", "standard_type": kind,
+                  "standard_value": value, "standard_units": "nM", "log_potency": potency}
+        return {k: v for k, v in fields.items() if v is not None}
+
+    records = [record(1), record(2, kind="Ki"), record(3, value="five"), record(4, potency="high"), record(5, molecule=None),
+               record(6), record(6, value="7"), record(7), record(7, value="x"), record(1)]
+    body = lambda rows: json.dumps({"page_meta": {}, "activities": rows})
+    served = [(1, 1, body([record(i) for i in range(1, 9)])), (2, 1, body([record(1), {"activity_id": None}])), (2, 2, "{")]
+    first, second = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    landed = [(9, 1, 0, 5, first, body([record(8)])), (9, 1, 0, 5, second, body(records))] * 2
+    got = feeds.trace_records(
+        spark.createDataFrame(served, "feed_id bigint, page_no bigint, body string"),
+        spark.createDataFrame(landed, LANDED_SCHEMA),
+        run_dir(spark, "fates"),
+    )
+    fates = ["in_gold", "silver_only", "bad_value", "bad_log_potency", "missing_id", "duplicate_id", "bad_value", "not_landed"]
+    assert sorted(tuple(r) for r in got.collect()) == [*((1, i, f) for i, f in enumerate(fates, 1)), (2, 1, "in_gold")]
+
+
+def test_copies_of_a_page(spark):
+    time = lambda day: dt.datetime(2026, 1, day)
+    body = lambda n: json.dumps({"activities": [{"activity_id": i} for i in range(n)]})
+    rows = [
+        (1, 1, 0, 5, time(1), body(1)),
+        (1, 2, 5, 5, time(1), body(5)),
+        (1, 2, 5, 5, time(2), body(3)),
+        # The same time: the greatest body counts, and of usable ones for the number of records.
+        (1, 3, 10, 5, time(2), body(2)),
+        (1, 3, 10, 5, time(2), body(0)),
+        (1, 3, 10, 5, time(2), "{not json"),
+        (1, 3, 10, 5, time(1), "zzz"),
+        (1, 4, 15, 5, None, body(1)),
+        (1, 4, 15, 5, None, None),
+        (None, 1, 0, 5, time(1), body(1)),
+        (None, 1, 0, 5, time(1), body(1)),
+    ]
+    landed = spark.createDataFrame(rows, LANDED_SCHEMA)
+    kept = [rows[0], rows[2], max(rows[3:6], key=lambda r: r[5]), rows[7], rows[9]]
+    assert Counter(map(tuple, page_ops.latest_copy(landed).collect())) == Counter(kept)
+    usable = {(r["feed_id"], r["page_no"]): r["record_count"] for r in page_ops.page_validity(landed).collect()}
+    tied = max((body(n), n) for n in (0, 2))[1]
+    assert usable == {(1, 1): 1, (1, 2): 3, (1, 3): tied, (1, 4): 1, (None, 1): 1}
