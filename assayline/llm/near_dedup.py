@@ -20,7 +20,10 @@ all others of the region.
 
 Links are confirmed on the full shingle sets. Each document's most similar
 candidates are tried first; what they connect needs no further comparison, and
-all other candidates between different groups are then tried as well.
+all other candidates between different groups are then tried as well. A document
+that is still outside a group it has a candidate in may be linked with only a few
+of many members. These are the least edited ones, so it is tried with the members
+closest to what most of the group agree on.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline.llm.components import connected_components
@@ -49,6 +52,10 @@ RARE_ORDERS = 16
 RARE_VALUES = 4
 # Each place's values are counted by this many of their bits, so the counts never take more than 2 MB.
 COUNTED_BITS = 12
+# Least edited members of a group that each document beside the group is tried with.
+ORIGINALS = 16
+# Up to so many ids are sent to every task to pick their texts, so that the other texts stay where they are.
+SENT_IDS = 4_000_000
 
 _SHINGLE_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -257,12 +264,10 @@ def rare_neighbour_candidates(sets: DataFrame, percent: int) -> DataFrame:
     return _sorted_neighbours(sorted_by, width, 3, percent)
 
 
-def centre_candidates(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, agree) of every document in ``pairs`` with the centre of each region it lies in.
+def _centres_that_fit(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of each row's document and centre that may be ``percent`` similar.
 
-    A region is what begins alike in one order, its depth growing with the
-    logarithm of the number of documents; its centre has the highest mean
-    agreement with its neighbours.
+    ``members`` has rep, n_shingles and sketch, and the same of the centre as centre_rep and so on.
     """
 
     def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,6 +278,17 @@ def centre_candidates(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFr
             )
             yield _pairs_that_fit(one, other, percent)
 
+    columns = [f"{x}{c}" for x in ("", "centre_") for c in ("rep", "n_shingles", "sketch")]
+    return members.select(*columns).mapInArrow(fitting, "a bigint, b bigint, agree bigint").distinct()
+
+
+def centre_candidates(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of every document in ``pairs`` with the centre of each region it lies in.
+
+    A region is what begins alike in one order, its depth growing with the
+    logarithm of the number of documents; its centre has the highest mean
+    agreement with its neighbours.
+    """
     ends = pairs.select(F.explode(F.array("a", "b")).alias("rep"), "agree")
     members = sets.join(ends.groupBy("rep").agg(F.avg("agree").alias("mean")), "rep")
     depth = 1 + math.ceil(math.log(max(2, sets.count()), 256))
@@ -281,17 +297,51 @@ def centre_candidates(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFr
     )
     centre = F.max_by(F.struct("rep", "n_shingles", "sketch"), F.struct("mean", -F.col("rep")))
     centres = regions.groupBy("order", "begin").agg(centre.alias("c"), F.count(F.lit(1)).alias("n")).where(f"n > {REACH}")
-    return (
-        regions.join(centres, ["order", "begin"])
-        .select("rep", "n_shingles", "sketch", *[F.col(f"c.{c}").alias(f"centre_{c}") for c in ("rep", "n_shingles", "sketch")])
-        .mapInArrow(fitting, "a bigint, b bigint, agree bigint")
-        .distinct()
+    centre_of = [F.col(f"c.{c}").alias(f"centre_{c}") for c in ("rep", "n_shingles", "sketch")]
+    return _centres_that_fit(
+        regions.join(centres, ["order", "begin"]).select("rep", "n_shingles", "sketch", *centre_of), percent
     )
 
 
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different ``groups`` (node, root), with these as group_a and group_b."""
+    for end in ("a", "b"):
+        group = groups.select(F.col("node").alias(end), F.col("root").alias(f"group_{end}"))
+        pairs = pairs.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs.where("group_a != group_b")
+
+
+def original_candidates(sets: DataFrame, pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, agree) of documents with the least edited members of the groups beside them.
+
+    ``pairs`` tells which documents are beside a group. Each place of a sketch
+    has the original's value in most members, so those that agree best with
+    the most frequent values are closest to the original.
+    """
+    byte = lambda sketch, place: F.hex(F.substring(sketch, place, 1))
+    places = range(1, HASHES + 1)
+    members = sets.join(groups.withColumnRenamed("node", "rep"), "rep").select("root", "rep", "n_shingles", "sketch")
+    usual = members.groupBy("root").agg(
+        F.count(F.lit(1)).alias("n"), F.unhex(F.concat(*[F.mode(byte("sketch", i), True) for i in places])).alias("usual")
+    )
+    agree = sum((byte("sketch", i) == byte("usual", i)).cast("int") for i in places)
+    best = Window.partitionBy("root").orderBy(F.col("agree").desc(), "centre_rep")
+    originals = (
+        members.join(usual.where(f"n > {REACH}"), "root")
+        .select("root", *[F.col(c).alias(f"centre_{c}") for c in ("rep", "n_shingles", "sketch")], agree.alias("agree"))
+        .withColumn("place", F.row_number().over(best))
+        .where(f"place <= {ORIGINALS}")
+    )
+    ends = F.inline(F.array(*[F.struct(F.col(x).alias("rep"), F.col(f"group_{y}").alias("root")) for x, y in ("ab", "ba")]))
+    beside = between_groups(pairs, groups).select(ends).distinct()
+    return _centres_that_fit(beside.join(originals, "root").join(sets, "rep"), percent)
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     # One text per id, should rows repeat.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
 
@@ -353,17 +403,16 @@ def near_duplicates(docs: DataFrame, work: str, words: int = 5, percent: int = 8
     links = stored(confirm_links(first, docs, words, percent), "links/round=0")
     groups = connected_components(links, f"{work}/groups0")
 
-    group_of = lambda end: groups.select(F.col("node").alias(end), F.col("root").alias(f"group_{end}"))
-    rest = (
-        pairs.join(first, ["a", "b"], "left_anti")
-        .join(group_of("a"), "a", "left")
-        .join(group_of("b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    )
-    rest = stored(rest.select("a", "b"), "rest")
+    rest = stored(between_groups(pairs.join(first, ["a", "b"], "left_anti"), groups).select("a", "b"), "rest")
     more = stored(confirm_links(rest, docs, words, percent), "links/round=1")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), f"{work}/groups1")
+        links = links.unionByName(more)
+        groups = connected_components(links, f"{work}/groups1")
+
+    originals = original_candidates(sets, pairs, groups, percent).join(pairs, ["a", "b"], "left_anti")
+    last = stored(confirm_links(stored(originals, "originals"), docs, words, percent), "links/round=2")
+    if not last.isEmpty():
+        groups = connected_components(links.unionByName(last), f"{work}/groups2")
 
     of_set = sets.select("set1", "set2", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     of_set = stored(of_set.select("set1", "set2", F.coalesce("root", "rep").alias("group")), "of_set")

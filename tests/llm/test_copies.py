@@ -81,6 +81,26 @@ def test_copies_linked_only_through_their_original(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == expected
 
 
+def test_documents_beside_a_group_are_tried_with_its_original(spark):
+    import random
+
+    # Text 50, 40 copies of it with four edits each, and one with eight, which is linked with the original alone.
+    rng = random.Random(3)
+    original = [f"w{rng.getrandbits(40)}" for _ in range(300)]
+    rows = [(50, " ".join(original))]
+    for i, edits in [(i, 4) for i in range(40)] + [(99, 8)]:
+        text = list(original)
+        for place in rng.sample(range(5, 295, 4), edits):
+            text[place] = f"edit{i}x{place}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = near_dedup.sketch_documents(docs, 3).withColumnRenamed("doc_id", "rep")
+    groups = spark.createDataFrame([(i, 0) for i, _ in rows if i != 99], "node bigint, root bigint")
+    pairs = spark.createDataFrame([(7, 99, 35)], "a bigint, b bigint, agree bigint")
+    tried = near_dedup.original_candidates(sets, pairs, groups, 85)
+    assert {tuple(r) for r in near_dedup.confirm_links(tried, docs, 3, 85).collect()} == {(50, 99)}
+
+
 def test_pairs_in_a_crowd_that_shares_a_template(spark):
     import random
 
