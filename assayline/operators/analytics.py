@@ -6,6 +6,8 @@ large share of the rows is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,27 +39,13 @@ def type_frequencies(records: DataFrame) -> DataFrame:
     return ranked_counts(records, upper_type("standard_type"), "standard_type")
 
 
-def _stack_columns(totals: DataFrame, fields, values: dict) -> DataFrame:
-    """One row per column from a single-row frame: position plus the named values."""
-    return totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("position"), *[F.col(f"{p}{i}").alias(n) for n, p in values.items()])
-                    for i, _ in enumerate(fields)
-                ]
-            )
-        ).alias("m")
-    ).select("m.*")
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: position, name, SQL type, rows, nulls and exact distinct values.
 
-    Nulls and the row count come from one plain aggregate. Distinct counts
-    come from a second aggregate of distinct counts only: Spark expands each
-    row once per column (keeping each column's own type) and removes repeats
-    with a partial aggregate before the shuffle.
+    Nulls and the row count come from one plain aggregate. Distinct values are
+    counted column by column, each from a scan of that column alone, so a task
+    never holds more than one column's values; repeats are removed with a
+    partial aggregate before the shuffle.
     """
     fields = df.schema.fields
     counts = df.agg(
@@ -80,8 +68,13 @@ def table_profile(df: DataFrame) -> DataFrame:
             )
         ).alias("m")
     ).select("m.*")
-    distinct = df.agg(*[F.count_distinct(F.col(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)])
-    per_column = _stack_columns(distinct, fields, {"distinct_values": "_d"})
+    per_column = reduce(
+        DataFrame.unionByName,
+        [
+            df.agg(F.count_distinct(F.col(f.name)).alias("distinct_values")).withColumn("position", F.lit(i + 1))
+            for i, f in enumerate(fields)
+        ],
+    )
     # Both sides hold one row per column.
     out = meta.join(F.broadcast(per_column), "position")
     return out.select(

@@ -135,3 +135,15 @@ def test_potency_by_target_counts_and_median(spark, data_root):
         assert math.isclose(got[t]["mean_log_potency"], sum(vals) / len(vals), rel_tol=1e-9)
         rank = vals.index(got[t]["median_log_potency"]) + 1
         assert abs(rank - math.ceil(0.5 * len(vals))) <= max(1, 0.01 * len(vals)) + vals.count(got[t]["median_log_potency"])
+
+
+def test_profile_holds_one_column_at_a_time(spark):
+    rows = [(1, "a", 0.5), (1, "A", None), (2, None, 0.5), (None, "a", float("nan"))]
+    profile = analytics.table_profile(spark.createDataFrame(rows, "id bigint, kind string, value double"))
+    assert {tuple(r) for r in profile.collect()} == {
+        (1, "id", "bigint", 4, 1, 2),
+        (2, "kind", "string", 4, 1, 2),
+        (3, "value", "double", 4, 1, 2),
+    }
+    # Rows are not repeated for every column.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
