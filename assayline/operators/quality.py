silver_merge: parse measurements once and merge from the stored batch

Symptom: Merging 3.0 million received records read 22.0 million rows and took 1184 CPU seconds per GB.
Evidence: Flagged records were written in full only to be read back twice, their measurements were parsed again for Silver, and the history was searched twice for its latest version.
Fix: Parsed measurements are stored with the de-duplicated batch; the quarantine and the merge both read that table, and the append reuses the latest version already found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 1047 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.80 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6466 -> 4590 s, shuffle 25.12 -> 25.12 GB, spill 1.37 -> 1.44 GB, read 32.42 -> 23.23 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1352 -> 820 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.74 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -72,8 +72,11 @@ PARSED = {c: f"_{c}_num" for c in MEASURE_FIELDS}
 
 
 def with_parsed(df: DataFrame, columns=MEASURE_FIELDS) -> DataFrame:
-    """Add each measurement parsed once, so rules that test it share one parse."""
-    return df.withColumns({PARSED[c]: parse_number(c) for c in columns})
+    """Add each measurement parsed once, so rules that test it share one parse.
+
+    Parsed columns that ``df`` already has are kept as they are.
+    """
+    return df.withColumns({PARSED[c]: parse_number(c) for c in columns if PARSED[c] not in df.columns})
 
 
 def _parsed(column: str) -> Column:
@@ -253,8 +256,9 @@ def quarantine_reasons(
     """Every row with the first rule it breaks, or a null reason when clean.
 
     Repeated keys are computed once and written to the run folder, so Spark
-    knows their size when it picks the join. With ``keep_parsed`` the parsed measurement columns
-    of :func:`with_parsed` are kept as well.
+    knows their size when it picks the join. Measurements already parsed by
+    :func:`with_parsed` are not parsed again. With ``keep_parsed`` the parsed
+    measurement columns are kept as well.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, 'repeated_keys')}/keys"
@@ -268,5 +272,6 @@ def quarantine_reasons(
         .when(any_null(REQUIRED_IDS), F.lit("missing_id"))
         .when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("duplicate_id"))
     )
-    kept = [PARSED[c] for c in MEASURE_FIELDS] if keep_parsed else []
-    return flagged.select(*df.columns, reason.alias("reason"), *kept)
+    parsed = [PARSED[c] for c in MEASURE_FIELDS]
+    columns = [c for c in df.columns if c not in parsed]
+    return flagged.select(*columns, reason.alias("reason"), *(parsed if keep_parsed else []))

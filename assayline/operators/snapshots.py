@@ -46,9 +46,13 @@ class SnapshotTable:
             raise ValueError("the snapshot table holds no version")
         return int(row["v"]), row["t"]
 
-    def append(self, rows: DataFrame) -> int:
-        """Write ``rows`` as version greatest + 1, timed after every earlier write."""
-        version, last = self.latest()
+    def append(self, rows: DataFrame, latest: tuple[int, dt.datetime] | None = None) -> int:
+        """Write ``rows`` as version greatest + 1, timed after every earlier write.
+
+        ``latest`` is what :meth:`latest` returned, if nothing was appended
+        since; the history is then not read again.
+        """
+        version, last = latest or self.latest()
         # Clock times of the session's zone throughout, as text so that no
         # other zone gets between.
         after_last = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 0.000001 SECOND")

@@ -267,21 +267,22 @@ def merge_silver(spark: SparkSession, table: snapshots.SnapshotTable, batch: Dat
     whose id is known replaces the whole row. Returns the merged rows with
     ``change``: added, replaced or kept.
     """
-    flagged_path, merged_path = f"{out}/flagged", f"{out}/merged"
-    sinks.write_parquet(batch.select(*RECORD_FIELDS).distinct(), f"{out}/distinct")
-    sinks.write_parquet(quality.quarantine_reasons(spark.read.parquet(f"{out}/distinct")), flagged_path)
-    flagged = spark.read.parquet(flagged_path)
-    sinks.write_parquet(flagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    merged_path = f"{out}/merged"
+    # Measurements are parsed as the batch is stored; both the quarantine and the merge read them from there.
+    sinks.write_parquet(quality.with_parsed(batch.select(*RECORD_FIELDS).distinct()), f"{out}/distinct")
+    flagged = quality.quarantine_reasons(spark.read.parquet(f"{out}/distinct"), keep_parsed=True)
+    quarantined = flagged.where(F.col("reason").isNotNull()).select(*RECORD_FIELDS, "reason")
+    sinks.write_parquet(quarantined, f"{out}/quarantine")
 
     new = to_silver(flagged.where(F.col("reason").isNull()))
-    version, _ = table.latest()
+    latest = table.latest()
     as_row = lambda df, name: df.select("activity_id", F.struct(*SILVER_COLUMNS).alias(name))
-    both = as_row(version_rows(table.read(), version), "old").join(as_row(new, "new"), "activity_id", "full_outer")
+    both = as_row(version_rows(table.read(), latest[0]), "old").join(as_row(new, "new"), "activity_id", "full_outer")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept").otherwise("replaced")
     merged = both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
     sinks.write_parquet(merged, merged_path)
     stored = spark.read.parquet(merged_path)
-    table.append(stored)
+    table.append(stored, latest)
     return stored
 
 
