silver_merge: write the merged rows once

Symptom: Every merge wrote the whole of Silver twice and read it back in between: 18.6 million rows read for 3.0 million received records.
Evidence: The merged rows went to a table of their own, which was then copied into the new snapshot version only to leave out the kind of change.
Fix: The join writes the new version directly. The version stores the kind of change beside the table's columns, and reading the table leaves it out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 1047 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.80 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6466 -> 4590 s, shuffle 25.12 -> 25.12 GB, spill 1.37 -> 1.44 GB, read 32.42 -> 23.23 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1352 -> 820 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.74 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -46,17 +46,19 @@ class SnapshotTable:
             raise ValueError("the snapshot table holds no version")
         return int(row["v"]), row["t"]
 
-    def append(self, rows: DataFrame, latest: tuple[int, dt.datetime] | None = None) -> int:
+    def append(self, rows: DataFrame, latest: tuple[int, dt.datetime] | None = None, also=()) -> int:
         """Write ``rows`` as version greatest + 1, timed after every earlier write.
 
         ``latest`` is what :meth:`latest` returned, if nothing was appended
-        since; the history is then not read again.
+        since; the history is then not read again. Columns named in ``also``
+        are stored beside the table's own: :meth:`appended` returns them,
+        :meth:`read` leaves them out.
         """
         version, last = latest or self.latest()
         # Clock times of the session's zone throughout, as text so that no
         # other zone gets between.
         after_last = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 0.000001 SECOND")
-        new = rows.select(*self.columns).withColumns(
+        new = rows.select(*self.columns, *also).withColumns(
             {
                 SNAPSHOT_VERSION: F.lit(version + 1).cast("long"),
                 SNAPSHOT_TIME: F.greatest(F.localtimestamp(), after_last),
@@ -65,6 +67,10 @@ class SnapshotTable:
         new.write.mode("append").partitionBy(SNAPSHOT_VERSION).parquet(self.path)
         return version + 1
 
+    def appended(self, version: int, also=()) -> DataFrame:
+        """Rows of a version written by :meth:`append`, with the further columns stored for it."""
+        return self.spark.read.parquet(f"{self.path}/{SNAPSHOT_VERSION}={version}").select(*self.columns, *also)
+
     def as_of(self, version: int) -> DataFrame:
         return as_of(self.read(), version)
 

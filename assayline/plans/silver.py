@@ -265,9 +265,8 @@ def merge_silver(spark: SparkSession, table: snapshots.SnapshotTable, batch: Dat
     ``batch`` holds records as received. Equal ones count once, and those
     that break a rule go to ``out``/quarantine with their reason. A record
     whose id is known replaces the whole row. Returns the merged rows with
-    ``change``: added, replaced or kept.
+    ``change``: added, replaced or kept, which the new version stores as well.
     """
-    merged_path = f"{out}/merged"
     # Measurements are parsed as the batch is stored; both the quarantine and the merge read them from there.
     sinks.write_parquet(quality.with_parsed(batch.select(*RECORD_FIELDS).distinct()), f"{out}/distinct")
     flagged = quality.quarantine_reasons(spark.read.parquet(f"{out}/distinct"), keep_parsed=True)
@@ -280,10 +279,8 @@ def merge_silver(spark: SparkSession, table: snapshots.SnapshotTable, batch: Dat
     both = as_row(version_rows(table.read(), latest[0]), "old").join(as_row(new, "new"), "activity_id", "full_outer")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept").otherwise("replaced")
     merged = both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
-    sinks.write_parquet(merged, merged_path)
-    stored = spark.read.parquet(merged_path)
-    table.append(stored, latest)
-    return stored
+    version = table.append(merged, latest, also=["change"])
+    return table.appended(version, also=["change"])
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views by name) --------

@@ -82,6 +82,15 @@ def test_merge_reads_the_history_for_its_latest_version_once(merged):
     assert merged[3] == 1
 
 
+def test_merged_rows_are_written_once_and_later_versions_may_lack_the_change(spark, merged):
+    out, table, rows, _ = merged
+    assert set(rows.inputFiles()) == set(spark.read.parquet(f"{out}/appended").inputFiles())
+    again = table.append(rows)
+    assert "change" not in table.read().columns
+    assert repr(sorted(table.appended(again).collect())) == repr(sorted(rows.select(*SILVER_COLUMNS).collect()))
+    assert table.as_of(5).count() == table.as_of(again).count() == 4
+
+
 def test_parsed_measurements_are_not_parsed_again(spark):
     parsed = quality.with_parsed(spark.createDataFrame(BATCH, RECORD_SCHEMA)).localCheckpoint()
     flagged = quality.quarantine_reasons(parsed, keep_parsed=True)
